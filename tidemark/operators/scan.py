@@ -125,3 +125,31 @@ def drop_adjacent_copies(df: DataFrame, part: Sequence[str], order: Sequence[str
     return (df.withColumn("_prev", prev)
               .where(F.col("_prev").isNull() | (F.col("_prev") != F.col(col)))
               .drop("_prev"))
+
+
+def preceding_rows_aggregate(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[str | Column],
+                             value: Column, preceding: int, out: str, kind: str = "max") -> DataFrame:
+    """``kind`` of ``value`` over each row and the ``preceding`` rows before it per key.
+
+    Rows deep inside a chunk use a local ``rowsBetween(-preceding, 0)`` frame.
+    Only the first ``preceding`` rows of a chunk need rows of earlier chunks:
+    the first and last ``preceding`` rows of every chunk form a thin
+    subsequence (at most ``2 * preceding`` rows per chunk) in which those rows'
+    true predecessors are again their immediate predecessors, so the frame is
+    evaluated there per key and joined back.
+    """
+    part = [*keys, chunk]
+    w = Window.partitionBy(*part).orderBy(*order)
+    agg = _AGG[kind]
+    local = (df.withColumn("_v", value)
+               .withColumn("_pos", F.row_number().over(w))
+               .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*part)))
+               .withColumn("_local", agg("_v").over(w.rowsBetween(-preceding, 0))))
+    edge = local.where((F.col("_pos") <= preceding) | (F.col("_pos") > F.col("_n") - preceding))
+    we = Window.partitionBy(*keys).orderBy(chunk, *order).rowsBetween(-preceding, 0)
+    fixed = (edge.withColumn("_edge", agg("_v").over(we))
+                 .where(F.col("_pos") <= preceding)
+                 .select(*part, "_pos", "_edge"))
+    return (local.join(fixed, on=[*part, "_pos"], how="left")
+                 .withColumn(out, F.when(F.col("_pos") <= preceding, F.col("_edge")).otherwise(F.col("_local")))
+                 .drop("_v", "_pos", "_n", "_local", "_edge"))

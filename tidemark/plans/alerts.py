@@ -167,3 +167,58 @@ SELECT user_id, event_id, ingest_time, CAST(streak AS INTEGER) AS streak,
        '[ALERT SYSTEM] userId=' || user_id || ', 이상행동 ' || CAST(streak AS VARCHAR) || '회 감지! 알람 전송' AS notification
 FROM s WHERE abn AND streak >= 3
 """
+
+_STREAKS = """
+WITH ev AS (
+  SELECT DISTINCT ON (event_id) * FROM user_events WHERE user_id IS NOT NULL
+), pos AS (
+  SELECT *, coalesce(is_abnormal, false) AS abn,
+         row_number() OVER (PARTITION BY user_id ORDER BY ingest_time, event_id) AS n
+  FROM ev
+), s AS (
+  SELECT *, n - coalesce(max(CASE WHEN NOT abn THEN n END) OVER (
+           PARTITION BY user_id ORDER BY ingest_time, event_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS streak
+  FROM pos
+)"""
+
+EVENT_TIME_STREAK_ALERTS_SQL = """
+WITH ev AS (
+  SELECT DISTINCT ON (event_id) * FROM user_events WHERE user_id IS NOT NULL AND event_time IS NOT NULL
+), pos AS (
+  SELECT *, coalesce(is_abnormal, false) AS abn,
+         row_number() OVER (PARTITION BY user_id ORDER BY event_time, event_id) AS n FROM ev
+), s AS (
+  SELECT *, n - coalesce(max(CASE WHEN NOT abn THEN n END) OVER (
+           PARTITION BY user_id ORDER BY event_time, event_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS streak FROM pos
+)
+SELECT user_id, event_id, event_time, CAST(streak AS INTEGER) AS streak FROM s WHERE abn AND streak >= 3
+"""
+
+STATE_SNAPSHOT_SQL = _STREAKS + """
+SELECT user_id, CAST(arg_max(streak, n) AS INTEGER) AS abnormal_count, arg_max(event_id, n) AS last_event_id
+FROM s GROUP BY user_id
+"""
+
+LONGEST_STREAK_SQL = _STREAKS + """
+SELECT user_id, count(*) AS events, count(*) FILTER (WHERE is_abnormal) AS abnormal_events,
+       count(*) FILTER (WHERE is_abnormal IS NULL) AS unknown_flags, CAST(max(streak) AS INTEGER) AS longest_streak,
+       count(*) FILTER (WHERE streak >= 3) AS alerts
+FROM s GROUP BY user_id
+"""
+
+DAILY_ALERT_SUMMARY_SQL = _STREAKS + """
+SELECT user_id, CAST(floor(epoch_us(ingest_time) / 86400000000)::BIGINT * INTERVAL 1 DAY + DATE '1970-01-01' AS DATE) AS day,
+       count(*) AS alerts, CAST(max(streak) AS INTEGER) AS max_streak, min(ingest_time) AS first_alert_at
+FROM s WHERE abn AND streak >= 3 GROUP BY ALL
+"""
+
+ABNORMAL_CHANGELOG_SQL = """
+WITH ev AS (SELECT DISTINCT ON (event_id) * FROM user_events WHERE user_id IS NOT NULL),
+c AS (SELECT *, count(*) FILTER (WHERE is_abnormal) OVER (PARTITION BY user_id ORDER BY ingest_time, event_id
+                 ROWS UNBOUNDED PRECEDING) AS cnt FROM ev)
+SELECT event_id, '+I' AS op, user_id, cnt AS abnormal_count FROM c WHERE is_abnormal AND cnt = 1
+UNION ALL SELECT event_id, '-U', user_id, cnt - 1 FROM c WHERE is_abnormal AND cnt > 1
+UNION ALL SELECT event_id, '+U', user_id, cnt FROM c WHERE is_abnormal AND cnt > 1
+"""
