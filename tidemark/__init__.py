@@ -8,3 +8,11 @@ Structured Streaming so that Catalyst plans the work and it scales out.
 """
 
 __version__ = "0.1.0"
+
+import sys
+
+from pyspark import cloudpickle
+
+# Ship this package's functions (pandas UDFs, stateful processors) to Python
+# workers by value, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

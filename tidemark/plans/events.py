@@ -18,6 +18,7 @@ from tidemark.operators.windows import (micros_to_ts, sliding_windows, tumbling_
                                         with_sessions, with_watermark)
 from tidemark.plans.alerts import utc_date
 from tidemark.session import run_dir
+from tidemark.sources.files import read_text_rows, write_text_rows
 from tidemark.sources.tables import read_table
 
 CHUNK_WIDTH = "1 hour"
@@ -42,17 +43,6 @@ def count_distinct_events(df: DataFrame, keys: list[str]) -> DataFrame:
               .groupBy(*keys).agg(F.count(F.lit(1)).alias("events")))
 
 
-def write_text_rows(df: DataFrame, path: str, max_records_per_file: int = 100_000) -> None:
-    """Write rows as JSON text lines to part files that roll every ``max_records_per_file`` rows."""
-    (df.select(F.to_json(F.struct(*df.columns)).alias("value"))
-       .write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file).text(path))
-
-
-def read_text_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read back rows written by :func:`write_text_rows`."""
-    return spark.read.text(path).select(F.from_json("value", schema).alias("r")).select("r.*")
-
-
 def event_tumbling_count(spark: SparkSession, sf_dir: str, size: str = "1 day") -> DataFrame:
     """Distinct events per user and tumbling event-time window, written as rolling text files."""
     ev = timed_events(user_events(spark, sf_dir)).select(
