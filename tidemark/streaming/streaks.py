@@ -62,7 +62,7 @@ class StreakAlertProcessor(StatefulProcessor):
             batch = batch[newer]
         if batch.empty:
             return
-        flags = batch["is_abnormal"].fillna(False).astype(bool).to_numpy()
+        flags = batch["is_abnormal"].astype("boolean").fillna(False).to_numpy(dtype=bool)
         streak = streaks_after(flags, int(count))
         tail = batch.iloc[-1]
         self.state.update((int(streak[-1]), int(tail["_us"]), int(tail["event_id"])))
