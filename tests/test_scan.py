@@ -76,7 +76,7 @@ def test_streaks_fixture(spark):
     rows = [(u, i * 10 + n, {"A": True, "N": False, "?": None}[ch])
             for i, (u, s) in enumerate(seqs.items()) for n, ch in enumerate(s)]
     df = spark.createDataFrame(rows, "user STRING, seq BIGINT, abnormal BOOLEAN")
-    out = with_streaks(df, "user", ["seq"], F.col("abnormal"), F.floor(F.col("seq") / 2))
+    out = with_streaks(df, "user", ["seq"], F.col("abnormal"), F.floor(F.col("seq") / 2), keep=["abnormal"])
     alerts = sorted((r.user, r.seq % 10 + 1, r.streak) for r in out.collect() if r.abnormal and r.streak >= 3)
     assert alerts == [("user1", 3, 3), ("user1", 4, 4), ("user3", 4, 3)]
     final = {}

@@ -46,16 +46,26 @@ def duration_micros(width: str) -> int:
     return int(float(amount) * _UNIT_SECONDS[unit.lower().rstrip("s")] * 1_000_000)
 
 
+def floor_div(x: Column, divisor: int) -> Column:
+    """Floor division of a BIGINT by a positive constant.
+
+    The dividend is first made an exact multiple of the divisor, so the
+    quotient is exact for magnitudes below 2**53 (any epoch microsecond).
+    """
+    d = F.lit(divisor).cast("bigint")
+    return ((x - F.pmod(x, d)) / d).cast("bigint")
+
+
 def time_chunk(ts: str | Column, width: str) -> Column:
     """Chunk number of a timestamp: whole ``width`` intervals since the epoch (UTC)."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_micros(c) / F.lit(duration_micros(width)))
+    return floor_div(F.unix_micros(c), duration_micros(width))
 
 
 def seq_chunk(seq: str | Column, width: int) -> Column:
     """Chunk number of an ascending sequence number: ranges of ``width`` values."""
     c = F.col(seq) if isinstance(seq, str) else seq
-    return F.floor(c / F.lit(width))
+    return floor_div(c.cast("bigint"), width)
 
 
 def prefix_aggregate(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[str | Column],
@@ -66,8 +76,14 @@ def prefix_aggregate(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequ
     ``min`` or ``last`` (the last non-NULL value).  With ``inclusive`` the
     current row is part of its own aggregate; without it only earlier rows are.
     A ``sum`` over no non-NULL value is NULL, a ``count`` 0.
+
+    The chunk summaries are aggregated from the same rows as the result and
+    read every input column (through ``_z``, always 0), so the optimizer keeps
+    both branches' inputs identical and Spark shuffles the input once.
+    Callers should pass only the columns they need.
     """
     part = [*keys, chunk]
+    zero = (F.min(F.xxhash64(*df.columns)) * F.lit(0)).alias("_z")
     w = Window.partitionBy(*part).orderBy(*order)
     frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     local = df
@@ -84,7 +100,7 @@ def prefix_aggregate(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequ
             summary_aggs.append(F.max_by(F.when(keep, expr), F.when(keep, F.struct(*order))).alias(f"_s_{name}"))
         else:
             summary_aggs.append(_AGG[kind](expr).alias(f"_s_{name}"))
-    summary = local.groupBy(*part).agg(*summary_aggs)
+    summary = local.groupBy(*part).agg(*summary_aggs, zero)
     wc = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = []
     for name, kind, _ in specs:
@@ -95,7 +111,7 @@ def prefix_aggregate(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequ
             carry_cols.append(F.sum(s).over(wc).alias(f"_c_{name}"))
         else:
             carry_cols.append(_AGG[kind](s).over(wc).alias(f"_c_{name}"))
-    carry = summary.select(*part, *carry_cols)
+    carry = summary.select(*part, *carry_cols, "_z")
 
     out = local.join(carry, on=part, how="left")
     for name, kind, _ in specs:
@@ -110,8 +126,8 @@ def prefix_aggregate(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequ
             value = F.least(lv, cv)
         else:
             value = F.coalesce(lv, cv)
-        out = out.withColumn(name, value)
-    return out.drop(*[c for n, _, _ in specs for c in (f"_l_{n}", f"_c_{n}")])
+        out = out.withColumn(name, F.when(F.col("_z") == 0, value))
+    return out.drop("_z", *[c for n, _, _ in specs for c in (f"_l_{n}", f"_c_{n}")])
 
 
 def drop_adjacent_copies(df: DataFrame, part: Sequence[str], order: Sequence[str | Column], col: str) -> DataFrame:

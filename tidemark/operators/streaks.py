@@ -19,19 +19,27 @@ from pyspark.sql import functions as F
 
 
 def with_streaks(df: DataFrame, key: str, order: Sequence[str], flag: Column, chunk: Column,
-                 dedup_on: str | None = None, out: str = "streak") -> DataFrame:
-    """Add the consecutive-flag counter ``out`` (INT) to every row.
+                 dedup_on: str | None = None, keep: Sequence[str] = (), out: str = "streak") -> DataFrame:
+    """Rows ``key, *order, dedup_on, *keep`` with the consecutive-flag counter ``out`` (INT).
 
     ``key`` must not be NULL; a NULL ``flag`` counts as unflagged.  ``chunk``
     must not decrease along ``order`` (a bucket of the leading order column).
     With ``dedup_on``, rows repeating the previous row's value of that column
     are dropped as redelivered copies; copies must agree on ``key`` and
     ``order`` so they sort next to each other.
+
+    The per-chunk summary is aggregated from the same projected rows as the
+    result (every column is referenced), so both branches can share one
+    shuffle of the input instead of shuffling it twice.
     """
     part = [key, "_chunk"]
     w = Window.partitionBy(*part).orderBy(*order)
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = df.withColumn("_chunk", chunk).withColumn("_flag", F.coalesce(flag, F.lit(False)))
+    cols = list(dict.fromkeys([key, *order, *([dedup_on] if dedup_on else []), *keep]))
+    rows = df.select(*cols, chunk.alias("_chunk"), F.coalesce(flag, F.lit(False)).alias("_flag"))
+    # Zero, but it reads every projected column: the optimizer cannot prune this
+    # branch differently from the result branch, so the two share one exchange.
+    every = F.min(F.xxhash64(*rows.columns)) * F.lit(0)
     if dedup_on:
         rows = (rows.withColumn("_prev", F.lag(dedup_on).over(w))
                     .where(F.col("_prev").isNull() | (F.col("_prev") != F.col(dedup_on)))
@@ -39,7 +47,7 @@ def with_streaks(df: DataFrame, key: str, order: Sequence[str], flag: Column, ch
     rows = (rows.withColumn("_pos", F.row_number().over(w))
                 .withColumn("_reset", F.max(F.when(~F.col("_flag"), F.col("_pos"))).over(run)))
 
-    per_chunk = rows.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"),
+    per_chunk = rows.groupBy(*part).agg((F.count(F.lit(1)) + every).alias("_n"),
                                         F.max(F.when(~F.col("_flag"), F.col("_pos"))).alias("_last_reset"))
     wc = Window.partitionBy(key).orderBy("_chunk")
     before = wc.rowsBetween(Window.unboundedPreceding, -1)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import duration_micros, prefix_aggregate
+from tidemark.operators.scan import duration_micros, floor_div, prefix_aggregate
 
 
 def _c(col: str | Column) -> Column:
@@ -27,20 +27,20 @@ def micros_to_ts(us: Column) -> Column:
 def tumbling_start(ts: str | Column, size: str) -> Column:
     """Start of the ``size`` window holding ``ts``."""
     w = duration_micros(size)
-    return micros_to_ts(F.floor(F.unix_micros(_c(ts)) / F.lit(w)) * F.lit(w))
+    return micros_to_ts(floor_div(F.unix_micros(_c(ts)), w) * F.lit(w))
 
 
 def tumbling_end(ts: str | Column, size: str) -> Column:
     w = duration_micros(size)
-    return micros_to_ts((F.floor(F.unix_micros(_c(ts)) / F.lit(w)) + 1) * F.lit(w))
+    return micros_to_ts((floor_div(F.unix_micros(_c(ts)), w) + 1) * F.lit(w))
 
 
 def sliding_windows(ts: str | Column, size: str, slide: str) -> Column:
     """Array of the starts of every ``size`` window, starting each ``slide``, that holds ``ts``."""
     size_us, slide_us = duration_micros(size), duration_micros(slide)
     t = F.unix_micros(_c(ts))
-    last = F.floor(t / F.lit(slide_us)) * F.lit(slide_us)
-    first = F.floor((t - F.lit(size_us)) / F.lit(slide_us)) * F.lit(slide_us) + F.lit(slide_us)
+    last = floor_div(t, slide_us) * F.lit(slide_us)
+    first = floor_div(t - F.lit(size_us), slide_us) * F.lit(slide_us) + F.lit(slide_us)
     return F.transform(F.sequence(first, last, F.lit(slide_us)), lambda s: micros_to_ts(s))
 
 

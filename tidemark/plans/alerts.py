@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import drop_adjacent_copies, prefix_aggregate, time_chunk
+from tidemark.operators.scan import drop_adjacent_copies, floor_div, prefix_aggregate, time_chunk
 from tidemark.operators.streaks import with_streaks
 from tidemark.session import run_dir
 from tidemark.sources.tables import read_table
@@ -42,11 +42,12 @@ def notification_message(user: Column, streak: Column) -> Column:
 def utc_date(ts: str | Column) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
+    return F.date_from_unix_date(floor_div(F.unix_micros(c), 86_400_000_000).cast("int"))
 
 
 def streak_rows(events: DataFrame, order: list[str] | None = None, chunk_width: str = CHUNK_WIDTH) -> DataFrame:
-    """Every distinct event of a known user with its consecutive-abnormal counter ``streak``.
+    """``user_id, event_id, is_abnormal`` and the order columns of every distinct event of a
+    known user, with its consecutive-abnormal counter ``streak``.
 
     Events are ordered per user by ``order`` (arrival order by default); rows
     with a NULL user or a NULL leading order column are left out, and
@@ -55,7 +56,7 @@ def streak_rows(events: DataFrame, order: list[str] | None = None, chunk_width:
     order = order or ARRIVAL
     rows = events.where(F.col("user_id").isNotNull() & F.col(order[0]).isNotNull())
     return with_streaks(rows, "user_id", order, F.col("is_abnormal"), time_chunk(order[0], chunk_width),
-                        dedup_on="event_id")
+                        dedup_on="event_id", keep=["is_abnormal"])
 
 
 def streak_alerts(events: DataFrame, threshold: int = 3, chunk_width: str = CHUNK_WIDTH) -> DataFrame:
@@ -128,7 +129,8 @@ def daily_alert_summary(spark: SparkSession, sf_dir: str, threshold: int = 3) ->
 def abnormal_changelog(events: DataFrame, chunk_width: str = CHUNK_WIDTH) -> DataFrame:
     """Changelog of each user's running abnormal count: ``+I`` first, then ``-U``/``+U`` pairs."""
     rows = (events.where(F.col("user_id").isNotNull())
-                  .withColumn("_chunk", time_chunk("ingest_time", chunk_width)))
+                  .select("event_id", "user_id", "is_abnormal", "ingest_time",
+                          time_chunk("ingest_time", chunk_width).alias("_chunk")))
     rows = drop_adjacent_copies(rows, ["user_id", "_chunk"], ARRIVAL, "event_id")
     counted = prefix_aggregate(rows, ["user_id"], "_chunk", ARRIVAL,
                                [("abnormal_count", "count", F.when(F.col("is_abnormal"), 1))])

@@ -65,7 +65,8 @@ def event_sliding_count(spark: SparkSession, sf_dir: str, size: str = "5 days",
 
 
 def _sessions(events: DataFrame, gap: str | None, gap_us: Column | None) -> DataFrame:
-    ev = events.withColumn("_chunk", time_chunk("event_time", CHUNK_WIDTH))
+    ev = events.select("user_id", "event_id", "event_time", "event_type",
+                       time_chunk("event_time", CHUNK_WIDTH).alias("_chunk"))
     s = with_sessions(ev, ["user_id"], "_chunk", "event_time", ["event_time", "event_id"], gap=gap, gap_us=gap_us)
     return (s.groupBy("user_id", "session_start", "event_id").agg(F.max("_reach").alias("_reach"))
              .groupBy("user_id", "session_start")
@@ -118,7 +119,7 @@ def event_window_process(spark: SparkSession, sf_dir: str, size: str = "1 day")
 def late_user_events(spark: SparkSession, sf_dir: str, delay: str = "1 hour", size: str = "1 day") -> DataFrame:
     """Events whose window had closed (end at or before the watermark) when they arrived."""
     ev = (user_events(spark, sf_dir).where(F.col("event_time").isNotNull())
-          .withColumn("_chunk", time_chunk("ingest_time", CHUNK_WIDTH)))
+          .select("event_id", "user_id", "event_time", "ingest_time", time_chunk("ingest_time", CHUNK_WIDTH).alias("_chunk")))
     arrival = ["ingest_time", "event_id"]
     ev = drop_adjacent_copies(ev, ["_chunk"], arrival, "event_id")
     wm = with_watermark(ev, "_chunk", arrival, "event_time", delay)

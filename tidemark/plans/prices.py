@@ -10,12 +10,13 @@ combine map-side before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tidemark.operators.scan import (duration_micros, preceding_rows_aggregate, prefix_aggregate, seq_chunk,
+from tidemark.operators.scan import (duration_micros, floor_div, preceding_rows_aggregate, prefix_aggregate, seq_chunk,
                                      time_chunk)
 from tidemark.operators.windows import (micros_to_ts, sliding_windows, tumbling_end, tumbling_start,
                                         with_sessions, with_watermark)
@@ -63,7 +64,8 @@ def price_sliding_sum(spark: SparkSession, sf_dir: str, size: str = "5 hours", s
 
 def price_session_sum(spark: SparkSession, sf_dir: str, gap: str = "1 hour") -> DataFrame:
     """Per account, sessions closed by ``gap`` without a tick, with their price sum and tick count."""
-    t = timed_ticks(spark, sf_dir).withColumn("_chunk", time_chunk("ts", CHUNK_WIDTH))
+    t = timed_ticks(spark, sf_dir).select("name", "ts", "tick_id", "price_d",
+                                          time_chunk("ts", CHUNK_WIDTH).alias("_chunk"))
     s = with_sessions(t, ["name"], "_chunk", "ts", EVENT_ORDER, gap=gap)
     return (s.groupBy("name", "session_start")
              .agg(micros_to_ts(F.max("_reach")).alias("session_end"),
@@ -72,36 +74,38 @@ def price_session_sum(spark: SparkSession, sf_dir: str, gap: str = "1 hour") ->
 
 def price_over_max(spark: SparkSession, sf_dir: str, preceding: int = 2) -> DataFrame:
     """For every tick, the highest price among it and the account's ``preceding`` earlier ticks."""
-    t = timed_ticks(spark, sf_dir).withColumn("_chunk", time_chunk("ts", CHUNK_WIDTH))
+    t = timed_ticks(spark, sf_dir).select("tick_id", "name", "ts", "price",
+                                          time_chunk("ts", CHUNK_WIDTH).alias("_chunk"))
     out = preceding_rows_aggregate(t, ["name"], "_chunk", EVENT_ORDER, F.col("price"), preceding, "max_price")
     return out.select("tick_id", "name", "ts", "max_price")
 
 
-@F.pandas_udf(T.DoubleType())
-def vector_sum(prices: pd.Series) -> float:
-    """Vectorised partial aggregate: sum of the non-NULL prices of a group (NaN when none)."""
-    return prices.astype("float64").sum(min_count=1)
+PARTIAL_SCHEMA = "name STRING, w_start TIMESTAMP, w_end TIMESTAMP, s DOUBLE, n BIGINT"
 
 
-@F.pandas_udf(T.LongType())
-def vector_count(prices: pd.Series) -> int:
-    """Vectorised partial aggregate: number of non-NULL prices of a group."""
-    return int(prices.count())
+def vector_partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Vectorised partial aggregate: per Arrow batch, sum and count of non-NULL prices by group."""
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        g = pdf.groupby(["name", "w_start", "w_end"], dropna=False, sort=False)["price_d"]
+        part = g.agg(s="sum", n="count").reset_index()
+        part.loc[part["n"] == 0, "s"] = None
+        yield part[["name", "w_start", "w_end", "s", "n"]]
 
 
-def price_window_mean(spark: SparkSession, sf_dir: str, size: str = "1 hour", salt_buckets: int = 16) -> DataFrame:
-    """Mean price per account and tumbling window from vectorised (pandas) aggregates.
+def price_window_mean(spark: SparkSession, sf_dir: str, size: str = "1 hour") -> DataFrame:
+    """Mean price per account and tumbling window from a vectorised (pandas) partial aggregate.
 
-    A grouped pandas aggregate receives its whole group in one Python worker,
-    so the group is first split by a salt; each slice yields a vectorised sum
-    and count, and the slices are merged natively into the mean.
+    Each Arrow batch is reduced in pandas to one ``(sum, count)`` per group it
+    holds (the map-side half of the aggregate); the partials are merged by
+    Spark's native aggregate after the shuffle, so a hot account's window is
+    never gathered in one Python worker.
     """
     t = (timed_ticks(spark, sf_dir)
-         .withColumn("w_start", tumbling_start("ts", size)).withColumn("w_end", tumbling_end("ts", size))
-         .withColumn("_salt", F.pmod(F.xxhash64("tick_id"), F.lit(salt_buckets))))
-    parts = t.groupBy("name", "w_start", "w_end", "_salt").agg(vector_sum("price_d").alias("s"),
-                                                                 vector_count("price_d").alias("n"))
-    parts = parts.withColumn("s", F.when(~F.isnan("s"), F.col("s")))
+         .select("name", tumbling_start("ts", size).alias("w_start"), tumbling_end("ts", size).alias("w_end"),
+                 "price_d"))
+    parts = t.mapInPandas(vector_partials, PARTIAL_SCHEMA)
     merged = parts.groupBy("name", "w_start", "w_end").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
     mean = F.when(F.col("n") > 0, F.col("s") / F.col("n")).cast("float")
     return merged.select("name", mean.alias("mean_price"), "w_start", "w_end")
@@ -109,9 +113,9 @@ def price_window_mean(spark: SparkSession, sf_dir: str, size: str = "1 hour", sa
 
 def price_count_window_sum(spark: SparkSession, sf_dir: str, n: int = 2, tick_chunk: int = TICK_CHUNK) -> DataFrame:
     """Sum of every ``n`` consecutive ticks of an account in arrival order; an incomplete last window never fires."""
-    t = ticks(spark, sf_dir).withColumn("_chunk", seq_chunk("tick_id", tick_chunk))
+    t = ticks(spark, sf_dir).select("name", "tick_id", "price", seq_chunk("tick_id", tick_chunk).alias("_chunk"))
     counted = prefix_aggregate(t, ["name"], "_chunk", ["tick_id"], [("_pos", "count", F.lit(1))])
-    w = counted.withColumn("window_no", F.floor((F.col("_pos") - 1) / n).cast("bigint"))
+    w = counted.withColumn("window_no", floor_div(F.col("_pos") - 1, n))
     return (w.groupBy("name", "window_no")
              .agg(F.count(F.lit(1)).alias("_rows"), F.max("tick_id").alias("last_tick_id"),
                   F.sum(F.col("price").cast("double")).alias("total_price"))
@@ -120,7 +124,8 @@ def price_count_window_sum(spark: SparkSession, sf_dir: str, n: int = 2, tick_ch
 
 def price_running_sum_ttl(spark: SparkSession, sf_dir: str, ttl: str = "1 hour") -> DataFrame:
     """Each account's running price sum that expires after ``ttl`` of event time without a tick."""
-    t = timed_ticks(spark, sf_dir).withColumn("_chunk", time_chunk("ts", CHUNK_WIDTH))
+    t = timed_ticks(spark, sf_dir).select("tick_id", "name", "ts", "price_d",
+                                          time_chunk("ts", CHUNK_WIDTH).alias("_chunk"))
     prev = prefix_aggregate(t, ["name"], "_chunk", EVENT_ORDER, [("_prev", "last", F.unix_micros("ts"))], inclusive=False)
     start = F.col("_prev").isNull() | (F.unix_micros("ts") - F.col("_prev") >= F.lit(duration_micros(ttl)))
     runs = prefix_aggregate(prev.withColumn("_start", start), ["name"], "_chunk", EVENT_ORDER,
@@ -141,7 +146,7 @@ def price_event_time_timer(spark: SparkSession, sf_dir: str, delay: str = "2 min
     prices = t.select("name", us.alias("_t"), F.lit(0).alias("_kind"), "price_d")
     timers = (t.select("name", (us + F.lit(duration_micros(delay))).alias("_t")).distinct()
                .select("name", "_t", F.lit(1).alias("_kind"), F.lit(None).cast("double").alias("price_d")))
-    both = prices.unionByName(timers).withColumn("_chunk", F.floor(F.col("_t") / F.lit(duration_micros(CHUNK_WIDTH))))
+    both = prices.unionByName(timers).withColumn("_chunk", floor_div(F.col("_t"), duration_micros(CHUNK_WIDTH)))
     summed = prefix_aggregate(both, ["name"], "_chunk", ["_t", "_kind"], [("total", "sum", F.col("price_d"))])
     return (summed.where(F.col("_kind") == 1)
                   .select("name", micros_to_ts(F.col("_t")).alias("timer"), F.coalesce("total", F.lit(0.0)).alias("total")))
@@ -150,7 +155,8 @@ def price_event_time_timer(spark: SparkSession, sf_dir: str, delay: str = "2 min
 def late_price_ticks(spark: SparkSession, sf_dir: str, delay: str = "10 minutes", size: str = "1 hour",
                      tick_chunk: int = TICK_CHUNK) -> DataFrame:
     """Ticks whose window had closed (end at or before the watermark) when they arrived, in tick_id order."""
-    t = ticks(spark, sf_dir).where(F.col("ts").isNotNull()).withColumn("_chunk", seq_chunk("tick_id", tick_chunk))
+    t = (ticks(spark, sf_dir).where(F.col("ts").isNotNull())
+         .select("tick_id", "name", "ts", seq_chunk("tick_id", tick_chunk).alias("_chunk")))
     wm = with_watermark(t, "_chunk", ["tick_id"], "ts", delay)
     return (wm.withColumn("window_end", tumbling_end("ts", size)).where(F.col("window_end") <= F.col("watermark"))
               .select("tick_id", "name", "ts", "window_end", "watermark"))

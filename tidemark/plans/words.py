@@ -103,7 +103,7 @@ def rolling_word_reduce(spark: SparkSession, sf_dir: str, gen_chunk: int = GEN_C
     """For every generated id in order, the running count of its word; written as rolling text files."""
     ids = read_table(spark, sf_dir, "word_ids")
     words = words_of_ids(ids, read_table(spark, sf_dir, "word_dictionary"))
-    keyed = words.withColumn("_key", null_safe_key("word")).withColumn("_chunk", seq_chunk("gen_id", gen_chunk))
+    keyed = words.select("gen_id", "word", null_safe_key("word").alias("_key"), seq_chunk("gen_id", gen_chunk).alias("_chunk"))
     counted = prefix_aggregate(keyed, ["_key"], "_chunk", ["gen_id"], [("count", "count", F.lit(1))])
     out = run_dir(spark, "rolling_word_reduce")
     write_text_rows(counted.select("gen_id", "word", "count"), out)
