@@ -51,25 +51,29 @@ class StreakAlertProcessor(StatefulProcessor):
         self.state = handle.getValueState("streak", STATE_SCHEMA)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True)
-        batch["_us"] = pd.to_datetime(batch["ingest_time"]).astype("datetime64[us]").astype("int64")
-        batch = batch.sort_values(["_us", "event_id"]).drop_duplicates("event_id")
-        count, last_us, last_id = 0, None, None
+        frames = list(rows)
+        batch = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        us = pd.to_datetime(batch["ingest_time"]).to_numpy("datetime64[us]").astype(np.int64)
+        ids = batch["event_id"].to_numpy(np.int64)
+        order = np.lexsort((ids, us))
+        us, ids = us[order], ids[order]
+        fresh = np.ones(len(ids), dtype=bool)
+        fresh[1:] = ids[1:] != ids[:-1]
+        count = 0
         if self.state.exists():
             count, last_us, last_id = self.state.get()
-        if last_us is not None:
-            newer = (batch["_us"] > last_us) | ((batch["_us"] == last_us) & (batch["event_id"] > last_id))
-            batch = batch[newer]
-        if batch.empty:
+            fresh &= (us > last_us) | ((us == last_us) & (ids > last_id))
+        if not fresh.any():
             return
-        flags = batch["is_abnormal"].astype("boolean").fillna(False).to_numpy(dtype=bool)
+        order, us, ids = order[fresh], us[fresh], ids[fresh]
+        flags = np.array([f is True for f in batch["is_abnormal"].to_numpy(dtype=object)[order]], dtype=bool)
         streak = streaks_after(flags, int(count))
-        tail = batch.iloc[-1]
-        self.state.update((int(streak[-1]), int(tail["_us"]), int(tail["event_id"])))
+        self.state.update((int(streak[-1]), int(us[-1]), int(ids[-1])))
         hit = flags & (streak >= self.threshold)
-        out = batch.loc[hit, ["user_id", "event_id", "ingest_time"]].copy()
-        out["streak"] = streak[hit].astype("int32")
-        yield out
+        if hit.any():
+            out = batch.iloc[order[hit]][["user_id", "event_id", "ingest_time"]].reset_index(drop=True)
+            out["streak"] = streak[hit].astype("int32")
+            yield out
 
     def close(self) -> None:
         pass
