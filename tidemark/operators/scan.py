@@ -77,13 +77,11 @@ def prefix_aggregate(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequ
     current row is part of its own aggregate; without it only earlier rows are.
     A ``sum`` over no non-NULL value is NULL, a ``count`` 0.
 
-    The chunk summaries are aggregated from the same rows as the result and
-    read every input column (through ``_z``, always 0), so the optimizer keeps
-    both branches' inputs identical and Spark shuffles the input once.
-    Callers should pass only the columns they need.
+    The chunk summaries need no window, so Spark computes them with a partial
+    aggregate before their (small) shuffle; only the result branch shuffles
+    the rows themselves.
     """
     part = [*keys, chunk]
-    zero = (F.min(F.xxhash64(*df.columns)) * F.lit(0)).alias("_z")
     w = Window.partitionBy(*part).orderBy(*order)
     frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     local = df
@@ -100,7 +98,7 @@ def prefix_aggregate(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequ
             summary_aggs.append(F.max_by(F.when(keep, expr), F.when(keep, F.struct(*order))).alias(f"_s_{name}"))
         else:
             summary_aggs.append(_AGG[kind](expr).alias(f"_s_{name}"))
-    summary = local.groupBy(*part).agg(*summary_aggs, zero)
+    summary = df.groupBy(*part).agg(*summary_aggs)
     wc = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = []
     for name, kind, _ in specs:
@@ -111,7 +109,7 @@ def prefix_aggregate(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequ
             carry_cols.append(F.sum(s).over(wc).alias(f"_c_{name}"))
         else:
             carry_cols.append(_AGG[kind](s).over(wc).alias(f"_c_{name}"))
-    carry = summary.select(*part, *carry_cols, "_z")
+    carry = summary.select(*part, *carry_cols)
 
     out = local.join(carry, on=part, how="left")
     for name, kind, _ in specs:
@@ -126,8 +124,8 @@ def prefix_aggregate(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequ
             value = F.least(lv, cv)
         else:
             value = F.coalesce(lv, cv)
-        out = out.withColumn(name, F.when(F.col("_z") == 0, value))
-    return out.drop("_z", *[c for n, _, _ in specs for c in (f"_l_{n}", f"_c_{n}")])
+        out = out.withColumn(name, value)
+    return out.drop(*[c for n, _, _ in specs for c in (f"_l_{n}", f"_c_{n}")])
 
 
 def drop_adjacent_copies(df: DataFrame, part: Sequence[str], order: Sequence[str | Column], col: str) -> DataFrame:
