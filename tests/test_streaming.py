@@ -82,3 +82,48 @@ def test_rate_generator_follows_tables(spark, sf):
     gen = jobs.datagen_rate_stream(spark, sf)
     assert gen.count() == read_table(spark, sf, "word_ids").count()
     assert gen.where((F.col("word_id") < 0) | (F.col("word_id") > 17)).count() == 0
+
+
+def test_stream_state_snapshot_equals_batch(spark, folder, tmp_path):
+    from tidemark.plans.alerts import streak_state_snapshot
+    from tidemark.streaming.streaks import read_streak_state
+    q = start_streak_alerts(stream_table(spark, folder, "user_events"), f"{tmp_path}/s", f"{tmp_path}/c",
+                            available_now=True)
+    assert q.awaitTermination(600)
+    got = sorted(tuple(r) for r in read_streak_state(spark, f"{tmp_path}/c").collect())
+    want = sorted(tuple(r) for r in streak_state_snapshot(spark, folder).select(
+        "user_id", "abnormal_count", "last_event_id").collect())
+    assert got == want
+
+
+def test_country_stats_stream_equals_batch(spark, folder):
+    from tidemark.plans.contacts import country_contact_stats
+    got = sorted((tuple(r) for r in jobs.country_contact_stats_stream(spark, folder).collect()), key=repr)
+    want = sorted((tuple(r) for r in country_contact_stats(spark, folder).select("country", "cnt", "max_tel").collect()),
+                  key=repr)
+    assert got == want
+
+
+def test_window_streams_equal_batch_after_input_ends(spark, sf, tmp_path):
+    from tidemark.plans.events import event_session_count, event_tumbling_count
+    from tidemark.streaming.aggregates import session_counts_stream, window_counts_stream
+    events = read_table(spark, sf, "user_events").where("user_id IS NOT NULL AND event_time IS NOT NULL")
+    events = events.dropDuplicates(["event_id"])
+    landing = f"{tmp_path}/in"
+    events.write.parquet(f"{landing}/a")
+    # a closing row far in the future moves the watermark past every real window
+    events.limit(1).withColumn("user_id", F.lit("__end__")).withColumn(
+        "event_time", F.lit("2100-01-01 00:00:00").cast("timestamp")).write.parquet(f"{landing}/b")
+    src = spark.readStream.schema(SCHEMAS["user_events"]).option("recursiveFileLookup", "true") \
+        .option("maxFilesPerTrigger", 1).parquet(landing)
+    for name, agg, batch in [
+        ("tumble", window_counts_stream(src, ["user_id"], "event_time", "1 day", delay="1 hour"),
+         event_tumbling_count(spark, sf).select("user_id", "window_start", "window_end", "events")),
+        ("session", session_counts_stream(src, ["user_id"], "event_time", "6 hours", delay="1 hour"),
+         event_session_count(spark, sf).select("user_id", "session_start", "session_end", "events")),
+    ]:
+        out = f"{tmp_path}/{name}"
+        run_available(agg.writeStream.format("parquet").option("path", out)
+                      .option("checkpointLocation", f"{out}-ckpt").outputMode("append"))
+        got = sorted(tuple(r) for r in spark.read.parquet(out).where("user_id != '__end__'").collect())
+        assert got == sorted(tuple(r) for r in batch.collect())

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.lookup import lookup
 from tidemark.session import run_dir
 from tidemark.sources.tables import SCHEMAS, read_table, stream_table
+from tidemark.streaming.aggregates import latest_values, run_updating_aggregate
 from tidemark.streaming.runner import run_available
 
 RECORD_TOPICS = ["acct-events.json", "acct-events.csv", "acct-events.avro"]
@@ -98,20 +99,22 @@ def streaming_word_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     out = run_dir(spark, "streaming_word_count")
     counts = word_stream_counts(stream_table(spark, sf_dir, "word_ids"), read_table(spark, sf_dir, "word_dictionary"))
+    run_updating_aggregate(counts, f"{out}/changes", f"{out}/checkpoint")
+    return latest_values(spark, f"{out}/changes", ["word"])
+
+
+def country_stats_stream(contacts: DataFrame) -> DataFrame:
+    """Per-country contact count with a tel and largest tel, updated as contacts arrive."""
+    from tidemark.plans.contacts import country_tel
+    return country_tel(contacts).groupBy("country").agg(F.count("tel").alias("cnt"), F.max("tel").alias("max_tel"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        event = F.to_json(F.struct(F.array(F.struct("word", "count")).alias("data"), F.lit("UPSERT").alias("type")),
-                          {"ignoreNullFields": "false"})
-        (batch.select(F.lit(batch_id).alias("batch_id"), event.alias("event"))
-              .write.mode("overwrite").parquet(f"{out}/changes/batch={batch_id}"))
 
-    run_available(counts.writeStream.outputMode("update").foreachBatch(write)
-                  .option("checkpointLocation", f"{out}/checkpoint"))
-    changes = spark.read.parquet(f"{out}/changes").select(
-        "batch_id", F.from_json("event", "data ARRAY<STRUCT<word: STRING, count: BIGINT>>, type STRING")["data"][0]
-        .alias("d"))
-    latest = changes.groupBy(F.col("d.word").alias("word")).agg(F.max_by("d.count", "batch_id").alias("count"))
-    return latest
+def country_contact_stats_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The per-country stats as an updating stream over the contacts; returns the final rows."""
+    out = run_dir(spark, "country_contact_stats_stream")
+    run_updating_aggregate(country_stats_stream(stream_table(spark, sf_dir, "contacts")), f"{out}/changes",
+                           f"{out}/checkpoint")
+    return latest_values(spark, f"{out}/changes", ["country"])
 
 
 def rate_word_ids(spark: SparkSession, rows_per_batch: int, rows_per_second: int, dictionary_size: int) -> DataFrame:
@@ -137,3 +140,16 @@ def datagen_rate_stream(spark: SparkSession, sf_dir: str, rows_per_second: int =
               .option("path", f"{out}/table").option("checkpointLocation", f"{out}/checkpoint"))
     run_available(writer)
     return spark.read.schema("gen_id BIGINT, gen_time TIMESTAMP, word_id INT").parquet(f"{out}/table")
+
+
+def streak_state_stream_snapshot(spark: SparkSession, sf_dir: str, threshold: int = 3) -> DataFrame:
+    """Run the alert stream over user_events, then export every user's counter from its state store."""
+    from tidemark.streaming.streaks import read_streak_state, start_streak_alerts
+    out = run_dir(spark, "streak_state_stream_snapshot")
+    query = start_streak_alerts(stream_table(spark, sf_dir, "user_events"), f"{out}/alerts", f"{out}/checkpoint",
+                                threshold, available_now=True)
+    query.awaitTermination(900)
+    if query.isActive:
+        query.stop()
+        raise TimeoutError("streak alert stream did not finish")
+    return read_streak_state(spark, f"{out}/checkpoint")

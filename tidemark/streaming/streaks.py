@@ -99,3 +99,14 @@ def start_streak_alerts(events: DataFrame, sink: str, checkpoint: str, threshold
     if available_now:
         return writer.trigger(availableNow=True).start()
     return writer.trigger(processingTime=trigger_interval).start()
+
+
+def read_streak_state(spark, checkpoint: str) -> DataFrame:
+    """The per-user counters held in the alert stream's state store, as a table.
+
+    Reads the committed state of the latest micro-batch from ``checkpoint``:
+    ``user_id, abnormal_count, last_event_id``.
+    """
+    state = spark.read.format("statestore").option("stateVarName", "streak").load(checkpoint)
+    return state.select(F.col("key.user_id").alias("user_id"), F.col("value.abnormal_count").alias("abnormal_count"),
+                        F.col("value.last_event_id").alias("last_event_id"))
