@@ -40,3 +40,15 @@ def test_job_matches_reference_sql(spark, data_dir, folder, job, sql):
     got = spark_rows(job(spark, path), columns)
     assert len(got) == len(expected)
     assert got == expected
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_with_tiny_chunks_matches_reference_sql(spark, data_dir, job, sql):
+    # a handful of rows per chunk exercises the carry between chunks everywhere
+    path = f"{data_dir}/sf0.01"
+    spark.conf.set("spark.tidemark.chunkRows", "3")
+    try:
+        columns, expected = duckdb_rows(sql, path)
+        assert spark_rows(job(spark, path), columns) == expected
+    finally:
+        spark.conf.unset("spark.tidemark.chunkRows")

@@ -62,6 +62,41 @@ def time_chunk(ts: str | Column, width: str) -> Column:
     return floor_div(F.unix_micros(c), duration_micros(width))
 
 
+# Rows a chunk of the hottest key should hold at most, and the share of all
+# rows one key is assumed to be able to hold.
+# The session setting CHUNK_ROWS_CONF overrides the row target.
+CHUNK_ROWS = 2_000_000
+CHUNK_ROWS_CONF = "spark.tidemark.chunkRows"
+HOT_SHARE = 1 / 3
+
+
+def chunk_width(df: DataFrame, col: Column, target_rows: int | None = None, hot_share: float = HOT_SHARE) -> int:
+    """Width of chunks of the numeric ``col`` so the hottest key's chunk holds about ``target_rows``.
+
+    One aggregate pass over ``col`` gives the row count and the value range;
+    a key holding ``hot_share`` of the rows at an even rate then has about
+    ``target_rows`` rows per chunk.  Small tables get one chunk per key.
+    """
+    if target_rows is None:
+        target_rows = int(df.sparkSession.conf.get(CHUNK_ROWS_CONF, str(CHUNK_ROWS)))
+    stats = df.agg(F.count(col).alias("n"), F.min(col).alias("lo"), F.max(col).alias("hi")).first()
+    if not stats or not stats["n"] or stats["lo"] is None:
+        return 1
+    span = int(stats["hi"]) - int(stats["lo"]) + 1
+    return max(1, int(span * target_rows / max(1.0, stats["n"] * hot_share)) + 1)
+
+
+def auto_time_chunk(df: DataFrame, ts: str, target_rows: int | None = None) -> Column:
+    """Chunk number of timestamp column ``ts`` with a width sized by :func:`chunk_width`."""
+    micros = F.unix_micros(F.col(ts))
+    return floor_div(micros, chunk_width(df, micros, target_rows))
+
+
+def auto_seq_chunk(df: DataFrame, seq: str, target_rows: int | None = None) -> Column:
+    """Chunk number of an ascending sequence column with a width sized by :func:`chunk_width`."""
+    return floor_div(F.col(seq).cast("bigint"), chunk_width(df, F.col(seq).cast("bigint"), target_rows))
+
+
 def seq_chunk(seq: str | Column, width: int) -> Column:
     """Chunk number of an ascending sequence number: ranges of ``width`` values."""
     c = F.col(seq) if isinstance(seq, str) else seq

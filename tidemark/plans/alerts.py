@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import drop_adjacent_copies, floor_div, prefix_aggregate, time_chunk
+from tidemark.operators.scan import auto_time_chunk, drop_adjacent_copies, floor_div, prefix_aggregate
 from tidemark.operators.streaks import with_streaks
 from tidemark.session import run_dir
 from tidemark.sources.tables import read_table
@@ -28,7 +28,6 @@ NOTIFY_MIDDLE = ", 이상행동 "
 NOTIFY_SUFFIX = "회 감지! 알람 전송"
 
 ARRIVAL = ["ingest_time", "event_id"]
-CHUNK_WIDTH = "1 hour"
 
 
 def alert_message(user: Column, streak: Column) -> Column:
@@ -45,7 +44,7 @@ def utc_date(ts: str | Column) -> Column:
     return F.date_from_unix_date(floor_div(F.unix_micros(c), 86_400_000_000).cast("int"))
 
 
-def streak_rows(events: DataFrame, order: list[str] | None = None, chunk_width: str = CHUNK_WIDTH) -> DataFrame:
+def streak_rows(events: DataFrame, order: list[str] | None = None, chunk_rows: int | None = None) -> DataFrame:
     """``user_id, event_id, is_abnormal`` and the order columns of every distinct event of a
     known user, with its consecutive-abnormal counter ``streak``.
 
@@ -55,13 +54,13 @@ def streak_rows(events: DataFrame, order: list[str] | None = None, chunk_width:
     """
     order = order or ARRIVAL
     rows = events.where(F.col("user_id").isNotNull() & F.col(order[0]).isNotNull())
-    return with_streaks(rows, "user_id", order, F.col("is_abnormal"), time_chunk(order[0], chunk_width),
+    return with_streaks(rows, "user_id", order, F.col("is_abnormal"), auto_time_chunk(rows, order[0], chunk_rows),
                         dedup_on="event_id", keep=["is_abnormal"])
 
 
-def streak_alerts(events: DataFrame, threshold: int = 3, chunk_width: str = CHUNK_WIDTH) -> DataFrame:
+def streak_alerts(events: DataFrame, threshold: int = 3, chunk_rows: int | None = None) -> DataFrame:
     """One row per abnormal event whose counter is at least ``threshold``, with both messages."""
-    s = streak_rows(events, chunk_width=chunk_width)
+    s = streak_rows(events, chunk_rows=chunk_rows)
     alerts = s.where(F.coalesce(F.col("is_abnormal"), F.lit(False)) & (F.col("streak") >= threshold))
     return alerts.select(
         "user_id", "event_id", "ingest_time", "streak",
@@ -126,11 +125,10 @@ def daily_alert_summary(spark: SparkSession, sf_dir: str, threshold: int = 3) ->
                        F.min("ingest_time").alias("first_alert_at")))
 
 
-def abnormal_changelog(events: DataFrame, chunk_width: str = CHUNK_WIDTH) -> DataFrame:
+def abnormal_changelog(events: DataFrame, chunk_rows: int | None = None) -> DataFrame:
     """Changelog of each user's running abnormal count: ``+I`` first, then ``-U``/``+U`` pairs."""
-    rows = (events.where(F.col("user_id").isNotNull())
-                  .select("event_id", "user_id", "is_abnormal", "ingest_time",
-                          time_chunk("ingest_time", chunk_width).alias("_chunk")))
+    rows = events.where(F.col("user_id").isNotNull()).select("event_id", "user_id", "is_abnormal", "ingest_time")
+    rows = rows.withColumn("_chunk", auto_time_chunk(rows, "ingest_time", chunk_rows))
     rows = drop_adjacent_copies(rows, ["user_id", "_chunk"], ARRIVAL, "event_id")
     counted = prefix_aggregate(rows, ["user_id"], "_chunk", ARRIVAL,
                                [("abnormal_count", "count", F.when(F.col("is_abnormal"), 1))])

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import json as J
-from tidemark.operators.scan import drop_adjacent_copies, duration_micros, time_chunk
+from tidemark.operators.scan import auto_time_chunk, drop_adjacent_copies, duration_micros
 from tidemark.operators.windows import (micros_to_ts, sliding_windows, tumbling_end, tumbling_start,
                                         with_sessions, with_watermark)
 from tidemark.plans.alerts import utc_date
@@ -21,7 +21,6 @@ from tidemark.session import run_dir
 from tidemark.sources.files import read_text_rows, write_text_rows
 from tidemark.sources.tables import read_table
 
-CHUNK_WIDTH = "1 hour"
 
 
 def user_events(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -65,8 +64,8 @@ def event_sliding_count(spark: SparkSession, sf_dir: str, size: str = "5 days",
 
 
 def _sessions(events: DataFrame, gap: str | None, gap_us: Column | None) -> DataFrame:
-    ev = events.select("user_id", "event_id", "event_time", "event_type",
-                       time_chunk("event_time", CHUNK_WIDTH).alias("_chunk"))
+    ev = events.select("user_id", "event_id", "event_time", "event_type")
+    ev = ev.withColumn("_chunk", auto_time_chunk(ev, "event_time"))
     s = with_sessions(ev, ["user_id"], "_chunk", "event_time", ["event_time", "event_id"], gap=gap, gap_us=gap_us)
     return (s.groupBy("user_id", "session_start", "event_id").agg(F.max("_reach").alias("_reach"))
              .groupBy("user_id", "session_start")
@@ -119,7 +118,8 @@ def event_window_process(spark: SparkSession, sf_dir: str, size: str = "1 day")
 def late_user_events(spark: SparkSession, sf_dir: str, delay: str = "1 hour", size: str = "1 day") -> DataFrame:
     """Events whose window had closed (end at or before the watermark) when they arrived."""
     ev = (user_events(spark, sf_dir).where(F.col("event_time").isNotNull())
-          .select("event_id", "user_id", "event_time", "ingest_time", time_chunk("ingest_time", CHUNK_WIDTH).alias("_chunk")))
+          .select("event_id", "user_id", "event_time", "ingest_time"))
+    ev = ev.withColumn("_chunk", auto_time_chunk(ev, "ingest_time"))
     arrival = ["ingest_time", "event_id"]
     ev = drop_adjacent_copies(ev, ["_chunk"], arrival, "event_id")
     wm = with_watermark(ev, "_chunk", arrival, "event_time", delay)

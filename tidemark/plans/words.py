@@ -12,18 +12,16 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import tokens
 from tidemark.operators.lookup import lookup
-from tidemark.operators.scan import null_safe_key, prefix_aggregate, seq_chunk
+from tidemark.operators.scan import auto_seq_chunk, null_safe_key, prefix_aggregate
 from tidemark.session import run_dir
 from tidemark.sources.files import read_text_rows, write_text_rows
 from tidemark.sources.sinks import declare_table
 from tidemark.sources.tables import read_table
 
-LINE_CHUNK = 1_000_000
 # CSV options of line tables: every value quoted with doubled inner quotes,
 # nothing trimmed, an empty line stays empty, records may span lines.
 LINE_CSV_OPTIONS = {"escape": '"', "quoteAll": "true", "ignoreLeadingWhiteSpace": "false",
                     "ignoreTrailingWhiteSpace": "false", "nullValue": "\\N", "emptyValue": "", "multiLine": "true"}
-GEN_CHUNK = 1_000_000
 
 
 def word_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -51,13 +49,14 @@ def token_occurrences(lines: DataFrame) -> DataFrame:
                  .select("line_id", (F.col("p") + 1).cast("int").alias("pos"), "word"))
 
 
-def word_count_changelog(lines: DataFrame, line_chunk: int = LINE_CHUNK) -> DataFrame:
+def word_count_changelog(lines: DataFrame) -> DataFrame:
     """Changes of the running word counts in ``(line_id, pos)`` order.
 
     A word's first occurrence is ``INSERT`` with count 1; each later one is a
     ``DELETE`` of the previous count and an ``INSERT`` of the new one.
     """
-    occ = token_occurrences(lines).withColumn("_chunk", seq_chunk("line_id", line_chunk))
+    occ = token_occurrences(lines)
+    occ = occ.withColumn("_chunk", auto_seq_chunk(occ, "line_id"))
     counted = prefix_aggregate(occ, ["word"], "_chunk", ["line_id", "pos"], [("cnt", "count", F.lit(1))])
     c = F.col("cnt")
 
@@ -99,11 +98,12 @@ def words_of_ids(word_ids: DataFrame, dictionary: DataFrame) -> DataFrame:
     return lookup(word_ids, dictionary, "word_id", "word")
 
 
-def rolling_word_reduce(spark: SparkSession, sf_dir: str, gen_chunk: int = GEN_CHUNK) -> DataFrame:
+def rolling_word_reduce(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every generated id in order, the running count of its word; written as rolling text files."""
     ids = read_table(spark, sf_dir, "word_ids")
     words = words_of_ids(ids, read_table(spark, sf_dir, "word_dictionary"))
-    keyed = words.select("gen_id", "word", null_safe_key("word").alias("_key"), seq_chunk("gen_id", gen_chunk).alias("_chunk"))
+    keyed = words.select("gen_id", "word", null_safe_key("word").alias("_key"))
+    keyed = keyed.withColumn("_chunk", auto_seq_chunk(keyed, "gen_id"))
     counted = prefix_aggregate(keyed, ["_key"], "_chunk", ["gen_id"], [("count", "count", F.lit(1))])
     out = run_dir(spark, "rolling_word_reduce")
     write_text_rows(counted.select("gen_id", "word", "count"), out)

@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import prefix_aggregate, seq_chunk
+from tidemark.operators.scan import auto_seq_chunk, prefix_aggregate
 from tidemark.sources.tables import SCHEMAS
 
 LOG_SCHEMA = SCHEMAS["topic_messages"]
 
 
 def to_log(df: DataFrame, topic: str, key: Column, value: Column, order: str, partitions: int,
-           order_chunk: int = 1_000_000, partition: Column | None = None) -> DataFrame:
+           partition: Column | None = None) -> DataFrame:
     """Messages of ``df`` for ``topic``: partition by key hash (or ``partition``), offsets in ``order``.
 
     ``order`` is an ascending numeric column; offsets are a chunked running
@@ -29,7 +29,7 @@ def to_log(df: DataFrame, topic: str, key: Column, value: Column, order: str, pa
     msgs = df.select(F.lit(topic).alias("topic"), part.alias("partition"), key.cast("string").alias("msg_key"),
                      value.cast("binary").alias("value"), F.col(order).alias("_order"),
                      F.current_timestamp().alias("publish_time"))
-    msgs = msgs.withColumn("_chunk", seq_chunk("_order", order_chunk))
+    msgs = msgs.withColumn("_chunk", auto_seq_chunk(msgs, "_order"))
     numbered = prefix_aggregate(msgs, ["topic", "partition"], "_chunk", ["_order"], [("_n", "count", F.lit(1))])
     return numbered.select("topic", "partition", (F.col("_n") - 1).alias("offset"), "msg_key", "value", "publish_time")
 
