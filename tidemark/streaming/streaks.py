@@ -60,8 +60,9 @@ class StreakAlertProcessor(StatefulProcessor):
         fresh = np.ones(len(ids), dtype=bool)
         fresh[1:] = ids[1:] != ids[:-1]
         count = 0
-        if self.state.exists():
-            count, last_us, last_id = self.state.get()
+        stored = self.state.get()
+        if stored is not None:
+            count, last_us, last_id = stored
             fresh &= (us > last_us) | ((us == last_us) & (ids > last_id))
         if not fresh.any():
             return
