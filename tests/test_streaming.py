@@ -127,3 +127,29 @@ def test_window_streams_equal_batch_after_input_ends(spark, sf, tmp_path):
                       .option("checkpointLocation", f"{out}-ckpt").outputMode("append"))
         got = sorted(tuple(r) for r in spark.read.parquet(out).where("user_id != '__end__'").collect())
         assert got == sorted(tuple(r) for r in batch.collect())
+
+
+def test_dynamic_gap_session_stream_equals_batch(spark, sf, tmp_path):
+    from tidemark.plans.events import event_session_dynamic_gap
+    from tidemark.streaming.aggregates import session_counts_stream
+    events = (read_table(spark, sf, "user_events")
+              .where("user_id IS NOT NULL AND event_time IS NOT NULL AND event_type IS NOT NULL")
+              .dropDuplicates(["event_id"]))
+    landing = f"{tmp_path}/in"
+    events.write.parquet(f"{landing}/a")
+    events.limit(1).withColumn("user_id", F.lit("__end__")).withColumn(
+        "event_time", F.lit("2100-01-01 00:00:00").cast("timestamp")).write.parquet(f"{landing}/b")
+    src = spark.readStream.schema(SCHEMAS["user_events"]).option("recursiveFileLookup", "true") \
+        .option("maxFilesPerTrigger", 1).parquet(landing)
+    hours = (F.when(F.col("event_type") == "api_call", 2).when(F.col("event_type") == "login", 3)
+              .when(F.col("event_type") == "payment", 4)
+              .when(F.col("event_type").isin("logout", "password_reset"), 5).otherwise(1))
+    gap = F.concat(hours.cast("string"), F.lit(" hours"))
+    out = f"{tmp_path}/dyn"
+    run_available(session_counts_stream(src, ["user_id"], "event_time", gap, delay="1 hour")
+                  .writeStream.format("parquet").option("path", out)
+                  .option("checkpointLocation", f"{out}-ckpt").outputMode("append"))
+    got = sorted(tuple(r) for r in spark.read.parquet(out).where("user_id != '__end__'").collect())
+    want = sorted(tuple(r) for r in event_session_dynamic_gap(spark, sf).select(
+        "user_id", "session_start", "session_end", "events").collect())
+    assert got == want

@@ -53,9 +53,14 @@ def window_counts_stream(events: DataFrame, keys: Sequence[str], ts: str, size:
                           *[a for a in ["events", "total"] if a == "events" or value is not None]))
 
 
-def session_counts_stream(events: DataFrame, keys: Sequence[str], ts: str, gap: str,
+def session_counts_stream(events: DataFrame, keys: Sequence[str], ts: str, gap: str | Column,
                           delay: str = "0 seconds") -> DataFrame:
-    """Rows per key and session of a stream; a session closes after ``gap`` without a row."""
+    """Rows per key and session of a stream; a session closes after ``gap`` without a row.
+
+    ``gap`` may be a column of per-row gaps (a duration string per row), so
+    each event keeps its session open for its own gap; sessions that touch
+    are merged.
+    """
     s = F.session_window(ts, gap)
     return (events.withWatermark(ts, delay).groupBy(*keys, s.alias("s")).agg(F.count(F.lit(1)).alias("events"))
                   .select(*keys, F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),

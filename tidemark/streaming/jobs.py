@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.lookup import lookup
 from tidemark.session import run_dir
+from tidemark.sources.generators import field
 from tidemark.sources.tables import SCHEMAS, read_table, stream_table
 from tidemark.streaming.aggregates import latest_values, run_updating_aggregate
 from tidemark.streaming.runner import run_available
@@ -122,7 +123,7 @@ def rate_word_ids(spark: SparkSession, rows_per_batch: int, rows_per_second: int
     millis = max(1, int(1000 * rows_per_batch / rows_per_second))
     rate = (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", rows_per_batch)
             .option("advanceMillisPerBatch", millis).load())
-    word = F.pmod(F.xxhash64("value"), F.lit(dictionary_size)).cast("int")
+    word = field({"kind": "int", "min": 0, "max": dictionary_size - 1}, "word_ids.word_id", "value").cast("int")
     return rate.select((F.col("value") + 1).alias("gen_id"), F.col("timestamp").alias("gen_time"), word.alias("word_id"))
 
 
