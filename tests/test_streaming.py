@@ -153,3 +153,14 @@ def test_dynamic_gap_session_stream_equals_batch(spark, sf, tmp_path):
     want = sorted(tuple(r) for r in event_session_dynamic_gap(spark, sf).select(
         "user_id", "session_start", "session_end", "events").collect())
     assert got == want
+
+
+def test_fan_out_stream_equals_batch_and_replays_cleanly(spark, folder, tmp_path):
+    from tidemark.plans.notes import notes_multi_sink
+    routes = {"first": F.col("id") <= 100_000, "second": F.coalesce(F.col("data").contains("Stream"), F.lit(False))}
+    for _ in range(2):
+        jobs.start_fan_out(stream_table(spark, folder, "notes", max_files_per_trigger=1), routes,
+                           f"{tmp_path}/out", f"{tmp_path}/ckpt")
+    got = sorted(((r.sink, r.id, r.data) for r in spark.read.parquet(f"{tmp_path}/out").collect()), key=repr)
+    want = sorted(((r.sink, r.id, r.data) for r in notes_multi_sink(spark, folder).collect()), key=repr)
+    assert got == want

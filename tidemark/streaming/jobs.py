@@ -154,3 +154,20 @@ def streak_state_stream_snapshot(spark: SparkSession, sf_dir: str, threshold: in
         query.stop()
         raise TimeoutError("streak alert stream did not finish")
     return read_streak_state(spark, f"{out}/checkpoint")
+
+
+def start_fan_out(stream: DataFrame, routes: dict, out: str, checkpoint: str, available_now: bool = True):
+    """Route each micro-batch of ``stream`` to every sink whose predicate holds, in one write.
+
+    Rows of batch ``b`` land in ``out/sink=<name>/batch=<b>``; a replayed batch
+    overwrites its own folders, so a retry never doubles rows.
+    """
+    from tidemark.plans.notes import fan_out
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (fan_out(batch, routes).withColumn("batch", F.lit(batch_id))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("sink", "batch").parquet(out))
+
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return run_available(writer) if available_now else writer.start()
