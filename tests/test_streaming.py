@@ -164,3 +164,17 @@ def test_fan_out_stream_equals_batch_and_replays_cleanly(spark, folder, tmp_path
     got = sorted(((r.sink, r.id, r.data) for r in spark.read.parquet(f"{tmp_path}/out").collect()), key=repr)
     want = sorted(((r.sink, r.id, r.data) for r in notes_multi_sink(spark, folder).collect()), key=repr)
     assert got == want
+
+
+def test_alert_outbox_stream_equals_batch(spark, sf, tmp_path):
+    from tidemark.streaming.streaks import start_streak_alerts_with_outbox
+    for _ in range(2):
+        q = start_streak_alerts_with_outbox(stream_table(spark, sf, "user_events"), f"{tmp_path}/o",
+                                            f"{tmp_path}/c", available_now=True)
+        assert q.awaitTermination(600)
+    alerts = spark.read.parquet(f"{tmp_path}/o/alerts").drop("batch")
+    outbox = spark.read.parquet(f"{tmp_path}/o/outbox").drop("batch")
+    want = streak_alerts(read_table(spark, sf, "user_events"))
+    assert sorted(tuple(r) for r in alerts.collect()) == sorted(tuple(r) for r in want.collect())
+    assert sorted(tuple(r) for r in outbox.collect()) == sorted(
+        tuple(r) for r in want.select("user_id", "event_id", "notification").collect())

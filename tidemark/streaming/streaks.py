@@ -111,3 +111,32 @@ def read_streak_state(spark, checkpoint: str) -> DataFrame:
     state = spark.read.format("statestore").option("stateVarName", "streak").load(checkpoint)
     return state.select(F.col("key.user_id").alias("user_id"), F.col("value.abnormal_count").alias("abnormal_count"),
                         F.col("value.last_event_id").alias("last_event_id"))
+
+
+def start_streak_alerts_with_outbox(events: DataFrame, out: str, checkpoint: str, threshold: int = 3,
+                                    trigger_interval: str | None = "10 seconds", available_now: bool = False
+                                    ) -> StreamingQuery:
+    """The alert stream with both renderings: alert rows with messages, and a notification outbox.
+
+    Each micro-batch writes ``out/alerts/batch=<id>`` and
+    ``out/outbox/batch=<id>`` (one notification per ``(user_id, event_id)``);
+    a batch replayed after a failure overwrites its own folders, so no
+    notification is sent twice.
+    """
+    from tidemark.plans.alerts import alert_message, notification_message
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rendered = batch.select(
+            "user_id", "event_id", "ingest_time", "streak",
+            alert_message(F.col("user_id"), F.col("streak")).alias("message"),
+            notification_message(F.col("user_id"), F.col("streak")).alias("notification"))
+        rendered.write.mode("overwrite").parquet(f"{out}/alerts/batch={batch_id}")
+        (batch.sparkSession.read.parquet(f"{out}/alerts/batch={batch_id}")
+            .select("user_id", "event_id", "notification")
+            .write.mode("overwrite").parquet(f"{out}/outbox/batch={batch_id}"))
+
+    writer = (streak_alert_stream(events, threshold).writeStream.foreachBatch(write)
+              .option("checkpointLocation", checkpoint))
+    if available_now:
+        return writer.trigger(availableNow=True).start()
+    return writer.trigger(processingTime=trigger_interval).start()
