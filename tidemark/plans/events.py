@@ -107,9 +107,12 @@ def event_window_process(spark: SparkSession, sf_dir: str, size: str = "1 day")
         "user_id", "event_id", "event_time", "event_type",
         tumbling_start("event_time", size).alias("window_start"),
         tumbling_end("event_time", size).alias("window_end"))
+    window = ["user_id", "window_start", "window_end"]
+    per_event = ev.groupBy(*window, "event_id").agg(F.first("event_time").alias("event_time"),
+                                                     F.first("event_type", ignorenulls=True).alias("event_type"))
     order = F.struct("event_time", "event_id")
-    return (ev.groupBy("user_id", "window_start", "window_end").agg(
-        F.count_distinct("event_id").alias("events"),
+    return (per_event.groupBy(*window).agg(
+        F.count(F.lit(1)).alias("events"),
         F.min_by("event_id", order).alias("first_event_id"),
         F.max_by("event_id", order).alias("last_event_id"),
         F.array_sort(F.collect_set("event_type")).alias("event_types")))
@@ -167,17 +170,22 @@ def user_event_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def event_attrs_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Agent, address and retry count from each distinct event's JSON attributes."""
-    ev = user_events(spark, sf_dir).select("event_id", "attrs").dropDuplicates(["event_id"])
-    doc = J.parse("attrs")
-    ev = ev.withColumn("_doc", doc).withColumn("_obj", J.is_object("attrs", F.col("_doc")))
+    """Agent, address and retry count from each distinct event's JSON attributes.
+
+    Attributes are parsed before the shuffle, so only the small extracted
+    fields (not the raw JSON, which can run to kilobytes) move when copies
+    are removed.
+    """
+    ev = user_events(spark, sf_dir).select("event_id", "attrs")
+    ev = ev.withColumn("_doc", J.parse("attrs")).withColumn("_obj", J.is_object("attrs", F.col("_doc")))
     d, o = F.col("_doc"), F.col("_obj")
     has_trace = F.when(d.isNotNull(), o & F.try_variant_get(d, "$.trace", "variant").isNotNull())
-    return ev.select("event_id",
-                     J.string(d, "$.agent", o).alias("agent"),
-                     J.string(d, "$.ip", o).alias("ip"),
-                     J.integer(d, "$.retry", o).alias("retry"),
-                     has_trace.alias("has_trace"))
+    fields = ev.select("event_id",
+                       J.string(d, "$.agent", o).alias("agent"),
+                       J.string(d, "$.ip", o).alias("ip"),
+                       J.integer(d, "$.retry", o).alias("retry"),
+                       has_trace.alias("has_trace"))
+    return fields.dropDuplicates(["event_id"])
 
 
 # Reference SQL (DuckDB dialect) for the jobs above, over views named like the tables.
