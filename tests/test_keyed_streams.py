@@ -43,3 +43,17 @@ def test_timer_stream_equals_batch(spark, sf, tmp_path):
     want = sorted((r.name, r.timer, round(r.total, 3)) for r in P.price_event_time_timer(spark, sf).collect())
     assert len(got) == len(want)
     assert got == want
+
+
+def test_abnormal_changelog_stream_equals_batch(spark, sf, tmp_path):
+    from tidemark.plans.alerts import abnormal_changelog
+    from tidemark.streaming.keyed import abnormal_changelog_stream
+    events = read_table(spark, sf, "user_events")
+    cut = events.select(F.percentile_approx(F.unix_micros("ingest_time"), 0.5)).first()[0]
+    events.where(F.unix_micros("ingest_time") <= cut).write.parquet(f"{tmp_path}/in/a")
+    events.where(F.unix_micros("ingest_time") > cut).write.parquet(f"{tmp_path}/in/b")
+    src = spark.readStream.schema(SCHEMAS["user_events"]).option("recursiveFileLookup", "true") \
+        .option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/in")
+    _run(abnormal_changelog_stream(src), f"{tmp_path}/out")
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{tmp_path}/out").collect())
+    assert got == sorted(tuple(r) for r in abnormal_changelog(events).collect())

@@ -150,3 +150,58 @@ def event_time_timer_stream(ticks: DataFrame, delay: str = "2 minutes", watermar
                  .withWatermark("ts", watermark).groupBy("name")
                  .transformWithStateInPandas(EventTimeTimerProcessor(duration_micros(delay)), TIMER_SCHEMA,
                                              "append", "EventTime"))
+
+
+CHANGELOG_SCHEMA = StructType([StructField("event_id", LongType()), StructField("op", StringType()),
+                               StructField("user_id", StringType()), StructField("abnormal_count", LongType())])
+COUNT_STATE_SCHEMA = StructType([StructField("count", LongType()), StructField("last_us", LongType()),
+                                 StructField("last_id", LongType())])
+
+
+class AbnormalChangelogProcessor(StatefulProcessor):
+    """Per user, the running abnormal count as change rows: ``+I`` first, then ``-U``/``+U`` pairs.
+
+    Rows at or before the last applied arrival position are copies or
+    replays and change nothing.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("count", COUNT_STATE_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = _batch(rows)
+        us = pd.to_datetime(batch["ingest_time"]).to_numpy("datetime64[us]").astype(np.int64)
+        ids = batch["event_id"].to_numpy(np.int64)
+        order = np.lexsort((ids, us))
+        us, ids = us[order], ids[order]
+        fresh = np.ones(len(ids), dtype=bool)
+        fresh[1:] = ids[1:] != ids[:-1]
+        stored = self.state.get()
+        count = 0
+        if stored is not None:
+            count, last_us, last_id = stored
+            fresh &= (us > last_us) | ((us == last_us) & (ids > last_id))
+        if not fresh.any():
+            return
+        order, us, ids = order[fresh], us[fresh], ids[fresh]
+        flags = np.array([f is True for f in batch["is_abnormal"].to_numpy(dtype=object)[order]], dtype=bool)
+        out = []
+        for event_id in ids[flags]:
+            count += 1
+            if count == 1:
+                out.append((int(event_id), "+I", key[0], 1))
+            else:
+                out += [(int(event_id), "-U", key[0], count - 1), (int(event_id), "+U", key[0], count)]
+        self.state.update((int(count), int(us[-1]), int(ids[-1])))
+        if out:
+            yield pd.DataFrame(out, columns=CHANGELOG_SCHEMA.fieldNames())
+
+    def close(self) -> None:
+        pass
+
+
+def abnormal_changelog_stream(events: DataFrame) -> DataFrame:
+    """Streaming changelog of each user's running abnormal-event count, in arrival order."""
+    return (events.where(F.col("user_id").isNotNull()).select("user_id", "event_id", "ingest_time", "is_abnormal")
+                  .groupBy("user_id")
+                  .transformWithStateInPandas(AbnormalChangelogProcessor(), CHANGELOG_SCHEMA, "append", "None"))
