@@ -18,6 +18,19 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 
+def _arm(handle: StatefulProcessorHandle, at_us: int) -> None:
+    """Keep exactly one event-time timer per key, at the millisecond at or after ``at_us``.
+
+    When it fires, every pending item the watermark has passed is handled
+    and the timer is re-armed for the earliest item left.
+    """
+    at_ms = -(-int(at_us) // 1000)
+    for t in handle.listTimers():
+        if t != at_ms:
+            handle.deleteTimer(t)
+    handle.registerTimer(at_ms)
+
+
 def _batch(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
     frames = list(rows)
     return frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
@@ -84,7 +97,7 @@ class EventTimeTimerProcessor(StatefulProcessor):
     folds them into the running total, so the state holds only rows newer
     than the last fired timer.  Spark's timers have millisecond precision, so
     the exact (microsecond) timer times are kept in state and each is served
-    by a timer registered at the next millisecond.
+    when the key's single armed timer fires (see :func:`_arm`).
     """
 
     def __init__(self, delay_us: int) -> None:
@@ -102,16 +115,19 @@ class EventTimeTimerProcessor(StatefulProcessor):
         prices = batch["price"].astype("float64").to_numpy()
         known = {t for (t,) in self.pending.get()}
         new = sorted({int(t) + self.delay_us for t in us} - known)
-        for t in new:
-            self.handle.registerTimer(-(-t // 1000))
         if new:
             self.pending.appendList([(t,) for t in new])
+            _arm(self.handle, min([*known, *new]))
         self.buffer.appendList([(int(t), None if np.isnan(p) else float(p)) for t, p in zip(us, prices)])
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        limit_us = expiredTimerInfo.getExpiryTimeInMs() * 1000
-        due = sorted(t for (t,) in self.pending.get() if t <= limit_us)
+        limit_us = max(expiredTimerInfo.getExpiryTimeInMs(), timerValues.getCurrentWatermarkInMs()) * 1000
+        pending = [t for (t,) in self.pending.get()]
+        due = sorted(t for t in pending if t <= limit_us)
+        later = [t for t in pending if t > limit_us]
+        if later:
+            _arm(self.handle, min(later))
         if not due:
             return
         stored = self.folded.get()
@@ -124,7 +140,7 @@ class EventTimeTimerProcessor(StatefulProcessor):
                 i += 1
             out.append((key[0], pd.Timestamp(t, unit="us"), total))
         self._put(self.buffer, rows[i:])
-        self._put(self.pending, [(t,) for (t,) in self.pending.get() if t > limit_us])
+        self._put(self.pending, [(t,) for t in later])
         self.folded.update((total,))
         yield pd.DataFrame(out, columns=TIMER_SCHEMA.fieldNames())
 
@@ -205,3 +221,78 @@ def abnormal_changelog_stream(events: DataFrame) -> DataFrame:
     return (events.where(F.col("user_id").isNotNull()).select("user_id", "event_id", "ingest_time", "is_abnormal")
                   .groupBy("user_id")
                   .transformWithStateInPandas(AbnormalChangelogProcessor(), CHANGELOG_SCHEMA, "append", "None"))
+
+
+OVER_SCHEMA = StructType([StructField("tick_id", LongType()), StructField("name", StringType()),
+                          StructField("ts", TimestampType()), StructField("max_price", DoubleType())])
+ROW_BUFFER_SCHEMA = StructType([StructField("ts_us", LongType()), StructField("tick_id", LongType()),
+                                StructField("price", DoubleType())])
+TAIL_SCHEMA = StructType([StructField("prev1", DoubleType()), StructField("prev2", DoubleType()),
+                          StructField("seen", LongType())])
+
+
+class OrderedFrameMaxProcessor(StatefulProcessor):
+    """Per key, in event-time order, the max of each row and the ``preceding`` rows before it.
+
+    Rows wait in state until the watermark passes their time, then are
+    released in ``(ts, tick_id)`` order; the state keeps only the last
+    ``preceding`` prices released.
+    """
+
+    def __init__(self, preceding: int = 2) -> None:
+        if preceding != 2:
+            raise ValueError("the state keeps exactly two preceding prices")
+        self.preceding = preceding
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.buffer = handle.getListState("rows", ROW_BUFFER_SCHEMA)
+        self.tail = handle.getValueState("tail", TAIL_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = _batch(rows)
+        us = pd.to_datetime(batch["ts"]).to_numpy("datetime64[us]").astype(np.int64)
+        prices = batch["price"].astype("float64").to_numpy()
+        waiting = [r[0] for r in self.buffer.get()]
+        _arm(self.handle, int(min([*waiting, *us.tolist()])))
+        self.buffer.appendList([(int(t), int(i), None if np.isnan(p) else float(p))
+                                for t, i, p in zip(us, batch["tick_id"].to_numpy(np.int64), prices)])
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        limit_us = max(expiredTimerInfo.getExpiryTimeInMs(), timerValues.getCurrentWatermarkInMs()) * 1000
+        rows = sorted(self.buffer.get())
+        ready = [r for r in rows if r[0] <= limit_us]
+        if len(ready) < len(rows):
+            _arm(self.handle, rows[len(ready)][0])
+        if not ready:
+            return
+        stored = self.tail.get()
+        prev1, prev2, seen = stored if stored is not None else (None, None, 0)
+        out = []
+        for t, tick_id, price in ready:
+            window = [p for p in (price, prev1, prev2) if p is not None]
+            out.append((tick_id, key[0], pd.Timestamp(t, unit="us"), max(window) if window else None))
+            prev1, prev2, seen = price, prev1, seen + 1
+        rest = rows[len(ready):]
+        if rest:
+            self.buffer.put(rest)
+        else:
+            self.buffer.clear()
+        self.tail.update((prev1, prev2, seen))
+        yield pd.DataFrame(out, columns=OVER_SCHEMA.fieldNames())
+
+    def close(self) -> None:
+        pass
+
+
+def over_max_stream(ticks: DataFrame, watermark: str = "0 seconds") -> DataFrame:
+    """Streaming max over each tick and its account's two preceding ticks in event-time order.
+
+    A tick is emitted once the watermark passes it; ``watermark`` must cover
+    the source's disorder or late ticks are dropped.  ``max_price`` is widened
+    to double.
+    """
+    return (ticks.where(F.col("ts").isNotNull()).select("name", "ts", "tick_id", F.col("price").cast("double"))
+                 .withWatermark("ts", watermark).groupBy("name")
+                 .transformWithStateInPandas(OrderedFrameMaxProcessor(), OVER_SCHEMA, "append", "EventTime"))
