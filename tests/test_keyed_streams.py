@@ -74,3 +74,18 @@ def test_over_max_stream_equals_batch(spark, sf, tmp_path):
     want = sorted((r.tick_id, None if r.max_price is None else round(r.max_price, 3))
                   for r in P.price_over_max(spark, sf).collect())
     assert got == want
+
+
+def test_running_sum_ttl_stream_equals_batch(spark, sf, tmp_path):
+    from tidemark.streaming.keyed import running_sum_ttl_stream
+    ticks = read_table(spark, sf, "price_ticks").where("ts IS NOT NULL")
+    ticks.write.parquet(f"{tmp_path}/in/a")
+    ticks.limit(1).withColumn("name", F.lit("__end__")).withColumn("tick_id", F.lit(-1).cast("bigint")).withColumn(
+        "ts", F.lit("2100-01-01 00:00:00").cast("timestamp")).write.parquet(f"{tmp_path}/in/b")
+    src = spark.readStream.schema(SCHEMAS["price_ticks"]).option("recursiveFileLookup", "true") \
+        .option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/in")
+    _run(running_sum_ttl_stream(src, watermark="7 hours"), f"{tmp_path}/out")
+    got = sorted((r.tick_id, round(r.running_sum, 3)) for r in
+                 spark.read.parquet(f"{tmp_path}/out").where("name != '__end__'").collect())
+    want = sorted((r.tick_id, round(r.running_sum, 3)) for r in P.price_running_sum_ttl(spark, sf).collect())
+    assert got == want

@@ -225,29 +225,29 @@ def abnormal_changelog_stream(events: DataFrame) -> DataFrame:
 
 OVER_SCHEMA = StructType([StructField("tick_id", LongType()), StructField("name", StringType()),
                           StructField("ts", TimestampType()), StructField("max_price", DoubleType())])
+TTL_SCHEMA = StructType([StructField("tick_id", LongType()), StructField("name", StringType()),
+                         StructField("ts", TimestampType()), StructField("running_sum", DoubleType())])
 ROW_BUFFER_SCHEMA = StructType([StructField("ts_us", LongType()), StructField("tick_id", LongType()),
                                 StructField("price", DoubleType())])
-TAIL_SCHEMA = StructType([StructField("prev1", DoubleType()), StructField("prev2", DoubleType()),
-                          StructField("seen", LongType())])
+CARRY_SCHEMA = StructType([StructField("a", DoubleType()), StructField("b", DoubleType()),
+                           StructField("t", LongType())])
 
 
-class OrderedFrameMaxProcessor(StatefulProcessor):
-    """Per key, in event-time order, the max of each row and the ``preceding`` rows before it.
+class EventOrderProcessor(StatefulProcessor):
+    """Releases a key's rows in event-time order ``(ts, tick_id)`` once the watermark passes them.
 
-    Rows wait in state until the watermark passes their time, then are
-    released in ``(ts, tick_id)`` order; the state keeps only the last
-    ``preceding`` prices released.
+    Rows wait in a list state; one timer per key (see :func:`_arm`) fires when
+    the watermark passes the earliest waiting row, and every row behind the
+    watermark is then handed to :meth:`step` in order, with a small carried
+    state ``(a, b, t)`` that the subclass defines.
     """
 
-    def __init__(self, preceding: int = 2) -> None:
-        if preceding != 2:
-            raise ValueError("the state keeps exactly two preceding prices")
-        self.preceding = preceding
+    schema: StructType
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.buffer = handle.getListState("rows", ROW_BUFFER_SCHEMA)
-        self.tail = handle.getValueState("tail", TAIL_SCHEMA)
+        self.carry = handle.getValueState("carry", CARRY_SCHEMA)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         batch = _batch(rows)
@@ -267,25 +267,68 @@ class OrderedFrameMaxProcessor(StatefulProcessor):
             _arm(self.handle, rows[len(ready)][0])
         if not ready:
             return
-        stored = self.tail.get()
-        prev1, prev2, seen = stored if stored is not None else (None, None, 0)
+        carry = self.carry.get() or (None, None, None)
         out = []
         for t, tick_id, price in ready:
-            window = [p for p in (price, prev1, prev2) if p is not None]
-            out.append((tick_id, key[0], pd.Timestamp(t, unit="us"), max(window) if window else None))
-            prev1, prev2, seen = price, prev1, seen + 1
+            value, carry = self.step(carry, t, price)
+            out.append((tick_id, key[0], pd.Timestamp(t, unit="us"), value))
         rest = rows[len(ready):]
         if rest:
             self.buffer.put(rest)
         else:
             self.buffer.clear()
-        self.tail.update((prev1, prev2, seen))
-        yield pd.DataFrame(out, columns=OVER_SCHEMA.fieldNames())
+        self.carry.update(carry)
+        yield pd.DataFrame(out, columns=self.schema.fieldNames())
+
+    def step(self, carry, ts_us: int, price):
+        raise NotImplementedError
 
     def close(self) -> None:
         pass
 
 
+class OrderedFrameMaxProcessor(EventOrderProcessor):
+    """The max of each row's price and the two prices released before it (carry: the last two)."""
+
+    schema = OVER_SCHEMA
+
+    def step(self, carry, ts_us, price):
+        prev1, prev2, _ = carry
+        window = [p for p in (price, prev1, prev2) if p is not None]
+        return (max(window) if window else None), (price, prev1, ts_us)
+
+
+class ExpiringSumProcessor(EventOrderProcessor):
+    """A running price sum that restarts when a row comes ``ttl`` or more after the previous one.
+
+    Carry: ``(sum, unused, last ts)``; every row, NULL price included, refreshes it.
+    """
+
+    schema = TTL_SCHEMA
+
+    def __init__(self, ttl_us: int) -> None:
+        self.ttl_us = ttl_us
+
+    def step(self, carry, ts_us, price):
+        total, _, last = carry
+        if last is None or ts_us - last >= self.ttl_us:
+            total = 0.0
+        total = (total or 0.0) + (price or 0.0)
+        return total, (total, None, ts_us)
+
+
+def _ordered_stream(ticks: DataFrame, processor: EventOrderProcessor, watermark: str) -> DataFrame:
+    return (ticks.where(F.col("ts").isNotNull()).select("name", "ts", "tick_id", F.col("price").cast("double"))
+                 .withWatermark("ts", watermark).groupBy("name")
+                 .transformWithStateInPandas(processor, processor.schema, "append", "EventTime"))
+
+
+def running_sum_ttl_stream(ticks: DataFrame, ttl: str = "1 hour", watermark: str = "0 seconds") -> DataFrame:
+    """Streaming running price sum per account that expires after ``ttl`` of event time without a tick."""
+    from tidemark.operators.scan import duration_micros
+    return _ordered_stream(ticks, ExpiringSumProcessor(duration_micros(ttl)), watermark)
+
+
 def over_max_stream(ticks: DataFrame, watermark: str = "0 seconds") -> DataFrame:
     """Streaming max over each tick and its account's two preceding ticks in event-time order.
 
@@ -293,6 +336,4 @@ def over_max_stream(ticks: DataFrame, watermark: str = "0 seconds") -> DataFrame
     the source's disorder or late ticks are dropped.  ``max_price`` is widened
     to double.
     """
-    return (ticks.where(F.col("ts").isNotNull()).select("name", "ts", "tick_id", F.col("price").cast("double"))
-                 .withWatermark("ts", watermark).groupBy("name")
-                 .transformWithStateInPandas(OrderedFrameMaxProcessor(), OVER_SCHEMA, "append", "EventTime"))
+    return _ordered_stream(ticks, OrderedFrameMaxProcessor(), watermark)
