@@ -1,8 +1,6 @@
 """Streaming jobs: restarts neither lose nor repeat, streams agree with batch."""
 
-import os
-import tempfile
-
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,7 +22,6 @@ def test_streaks_after_matches_loop():
     for f in flags:
         c = c + 1 if f else 0
         want.append(c)
-    import numpy as np
     assert streaks_after(np.array(flags), 2).tolist() == want
 
 
