@@ -55,3 +55,13 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique output folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/tidemark/{job}/{uuid.uuid4().hex}"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Make new streaming queries keep state in RocksDB, which keyed stateful processors need.
+
+    The provider is recorded in each query's checkpoint when it first starts,
+    so queries already running or restarted from older checkpoints keep theirs.
+    """
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != STATE_STORE_PROVIDER:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE_PROVIDER)

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
+from tidemark.session import use_rocksdb_state
+
 
 def _arm(handle: StatefulProcessorHandle, at_us: int) -> None:
     """Keep exactly one event-time timer per key, at the millisecond at or after ``at_us``.
@@ -77,6 +79,7 @@ class CountWindowProcessor(StatefulProcessor):
 
 def count_window_stream(ticks: DataFrame, n: int = 2) -> DataFrame:
     """Streaming count windows of ``n`` ticks per account in ``tick_id`` order."""
+    use_rocksdb_state(ticks.sparkSession)
     return (ticks.select("name", "tick_id", "price").groupBy("name")
                  .transformWithStateInPandas(CountWindowProcessor(n), COUNT_WINDOW_SCHEMA, "append", "None"))
 
@@ -162,6 +165,7 @@ def event_time_timer_stream(ticks: DataFrame, delay: str = "2 minutes", watermar
     dropped as late.
     """
     from tidemark.operators.scan import duration_micros
+    use_rocksdb_state(ticks.sparkSession)
     return (ticks.where(F.col("ts").isNotNull()).select("name", "ts", F.col("price").cast("double").alias("price"))
                  .withWatermark("ts", watermark).groupBy("name")
                  .transformWithStateInPandas(EventTimeTimerProcessor(duration_micros(delay)), TIMER_SCHEMA,
@@ -218,6 +222,7 @@ class AbnormalChangelogProcessor(StatefulProcessor):
 
 def abnormal_changelog_stream(events: DataFrame) -> DataFrame:
     """Streaming changelog of each user's running abnormal-event count, in arrival order."""
+    use_rocksdb_state(events.sparkSession)
     return (events.where(F.col("user_id").isNotNull()).select("user_id", "event_id", "ingest_time", "is_abnormal")
                   .groupBy("user_id")
                   .transformWithStateInPandas(AbnormalChangelogProcessor(), CHANGELOG_SCHEMA, "append", "None"))
@@ -318,6 +323,7 @@ class ExpiringSumProcessor(EventOrderProcessor):
 
 
 def _ordered_stream(ticks: DataFrame, processor: EventOrderProcessor, watermark: str) -> DataFrame:
+    use_rocksdb_state(ticks.sparkSession)
     return (ticks.where(F.col("ts").isNotNull()).select("name", "ts", "tick_id", F.col("price").cast("double"))
                  .withWatermark("ts", watermark).groupBy("name")
                  .transformWithStateInPandas(processor, processor.schema, "append", "EventTime"))

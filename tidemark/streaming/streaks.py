@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
+from tidemark.session import use_rocksdb_state
+
 ALERT_SCHEMA = StructType([
     StructField("user_id", StringType()),
     StructField("event_id", LongType()),
@@ -82,6 +84,7 @@ class StreakAlertProcessor(StatefulProcessor):
 
 def streak_alert_stream(events: DataFrame, threshold: int = 3) -> DataFrame:
     """Streaming alerts ``(user_id, event_id, ingest_time, streak)`` from a streaming event frame."""
+    use_rocksdb_state(events.sparkSession)
     return (events.where(F.col("user_id").isNotNull()).select(*INPUT_COLUMNS)
                   .groupBy("user_id")
                   .transformWithStateInPandas(StreakAlertProcessor(threshold), ALERT_SCHEMA, "append", "None"))
