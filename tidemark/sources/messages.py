@@ -40,7 +40,9 @@ def write_log(log: DataFrame, path: str, mode: str = "append") -> None:
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(LOG_SCHEMA).parquet(path)
+    """The messages of a log folder, columns in log order."""
+    log = spark.read.schema(LOG_SCHEMA).parquet(path)
+    return log.select("topic", "partition", "offset", "msg_key", "value", "publish_time")
 
 
 def kafka_source_options(servers: str, topics: list[str], starting: str = "earliest") -> dict[str, str]:
