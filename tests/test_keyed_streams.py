@@ -89,3 +89,22 @@ def test_running_sum_ttl_stream_equals_batch(spark, sf, tmp_path):
                  spark.read.parquet(f"{tmp_path}/out").where("name != '__end__'").collect())
     want = sorted((r.tick_id, round(r.running_sum, 3)) for r in P.price_running_sum_ttl(spark, sf).collect())
     assert got == want
+
+
+def test_top2_stream_latest_version_equals_batch(spark, sf, tmp_path):
+    from tidemark.plans.contacts import country_top2_tel
+    from tidemark.streaming.keyed import country_top2_stream
+    contacts = read_table(spark, sf, "contacts")
+    cut = contacts.approxQuantile("id", [0.5], 0.0)[0]
+    contacts.where(F.col("id") <= cut).write.parquet(f"{tmp_path}/in/a")
+    contacts.where(F.col("id") > cut).write.parquet(f"{tmp_path}/in/b")
+    src = spark.readStream.schema(SCHEMAS["contacts"]).option("recursiveFileLookup", "true") \
+        .option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/in")
+    _run(country_top2_stream(src), f"{tmp_path}/out")
+    rows = spark.read.parquet(f"{tmp_path}/out").collect()
+    best = {}
+    for r in rows:
+        best[r.country] = max(best.get(r.country, 0), r.version)
+    got = sorted(((r.country or "", r.rank, r.tel) for r in rows if r.version == best[r.country]))
+    want = sorted((r.country or "", r.rank, r.tel) for r in country_top2_tel(spark, sf).collect())
+    assert got == want

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from tidemark.session import use_rocksdb_state
 
@@ -343,3 +343,45 @@ def over_max_stream(ticks: DataFrame, watermark: str = "0 seconds") -> DataFrame
     to double.
     """
     return _ordered_stream(ticks, OrderedFrameMaxProcessor(), watermark)
+
+
+TOP2_SCHEMA = StructType([StructField("country", StringType()), StructField("rank", IntegerType()),
+                          StructField("tel", LongType()), StructField("version", LongType())])
+TOP2_STATE = StructType([StructField("first", LongType()), StructField("second", LongType()),
+                         StructField("version", LongType())])
+
+
+class TopTwoProcessor(StatefulProcessor):
+    """Per key, the two largest non-zero values seen so far (repeats kept).
+
+    The state holds only the two values; whenever they change the key's
+    current ranks are emitted with a higher ``version``, so the latest
+    version per key is the current result.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("top", TOP2_STATE)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        values = _batch(rows)["tel"].dropna().astype("int64")
+        stored = self.state.get()
+        first, second, version = stored if stored is not None else (None, None, 0)
+        old = [v for v in (first, second) if v is not None]
+        top = sorted(old + [int(v) for v in values if v != 0], reverse=True)[:2]
+        if top == old:
+            return
+        version += 1
+        self.state.update((top[0], top[1] if len(top) > 1 else None, version))
+        yield pd.DataFrame({"country": [key[0]] * len(top), "rank": list(range(1, len(top) + 1)),
+                            "tel": top, "version": [version] * len(top)}).astype({"rank": "int32"})
+
+    def close(self) -> None:
+        pass
+
+
+def country_top2_stream(contacts: DataFrame) -> DataFrame:
+    """Streaming per-country top two telephone numbers, as versioned updates."""
+    from tidemark.plans.contacts import country_tel
+    use_rocksdb_state(contacts.sparkSession)
+    return (country_tel(contacts).select("country", "tel").groupBy("country")
+                                 .transformWithStateInPandas(TopTwoProcessor(), TOP2_SCHEMA, "append", "None"))
