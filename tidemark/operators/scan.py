@@ -37,7 +37,7 @@ def null_safe_key(col: str | Column) -> Column:
     return F.struct(c.isNull().alias("is_null"), F.coalesce(c, F.lit("")).alias("value"))
 
 
-_UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
+_UNIT_SECONDS = {"millisecond": 0.001, "second": 1, "minute": 60, "hour": 3600, "day": 86400}
 
 
 def duration_micros(width: str) -> int:
