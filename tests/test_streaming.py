@@ -175,3 +175,26 @@ def test_alert_outbox_stream_equals_batch(spark, sf, tmp_path):
     assert sorted(tuple(r) for r in alerts.collect()) == sorted(tuple(r) for r in want.collect())
     assert sorted(tuple(r) for r in outbox.collect()) == sorted(
         tuple(r) for r in want.select("user_id", "event_id", "notification").collect())
+
+
+def test_state_table_upserted_per_batch_equals_batch(spark, folder, tmp_path):
+    from tidemark.plans.alerts import streak_state_snapshot
+    from tidemark.streaming.snapshot import read_state, start_state_upsert, upsert_batch
+    events = read_table(spark, folder, "user_events")
+    cut = events.select(F.percentile_approx(F.unix_micros("ingest_time"), 0.5)).first()[0]
+    events.where(F.unix_micros("ingest_time") <= cut).write.parquet(f"{tmp_path}/in/a")
+    events.where(F.unix_micros("ingest_time") > cut).write.parquet(f"{tmp_path}/in/b")
+    src = spark.readStream.schema(SCHEMAS["user_events"]).option("recursiveFileLookup", "true") \
+        .option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/in")
+    q = start_state_upsert(src, f"{tmp_path}/state", f"{tmp_path}/ckpt", buckets=8, available_now=True)
+    assert q.awaitTermination(600) and q.exception() is None
+    want = sorted(tuple(r) for r in streak_state_snapshot(spark, folder).select(
+        "user_id", "abnormal_count", "last_event_id").collect())
+    got = sorted(tuple(r) for r in read_state(spark, f"{tmp_path}/state").select(
+        "user_id", "abnormal_count", "last_event_id").collect())
+    assert got == want
+    # replaying the second half changes nothing
+    upsert_batch(spark, spark.read.schema(SCHEMAS["user_events"]).parquet(f"{tmp_path}/in/b"), f"{tmp_path}/state", 8)
+    again = sorted(tuple(r) for r in read_state(spark, f"{tmp_path}/state").select(
+        "user_id", "abnormal_count", "last_event_id").collect())
+    assert again == want

@@ -93,15 +93,17 @@ def event_time_streak_alerts(spark: SparkSession, sf_dir: str, threshold: int =
              .select("user_id", "event_id", "event_time", "streak"))
 
 
-def streak_state_snapshot(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each user's counter after its last event, as the keyed state holds it; written as a table."""
-    s = streak_rows(read_table(spark, sf_dir, "user_events"))
-    last = F.max_by(F.struct(F.col("streak").alias("abnormal_count"), F.col("event_id").alias("last_event_id")),
-                    F.struct(*ARRIVAL))
-    state = s.groupBy("user_id").agg(last.alias("s")).select("user_id", "s.abnormal_count", "s.last_event_id")
+def streak_state_snapshot(spark: SparkSession, sf_dir: str, out_dir: str | None = None, buckets: int = 64) -> DataFrame:
+    """Each user's counter after its last event, as the keyed state holds it.
+
+    The events are upserted into a per-user state table (bucketed by user;
+    see :mod:`tidemark.streaming.snapshot`), exactly as a stream upserts each
+    micro-batch; the table is returned.
+    """
+    from tidemark.streaming.snapshot import read_state, upsert_batch
     out = out_dir or run_dir(spark, "streak_state_snapshot")
-    state.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    upsert_batch(spark, read_table(spark, sf_dir, "user_events"), out, buckets)
+    return read_state(spark, out).select("user_id", "abnormal_count", "last_event_id")
 
 
 def user_longest_streak(spark: SparkSession, sf_dir: str, threshold: int = 3) -> DataFrame:
