@@ -144,10 +144,20 @@ def abnormal_changelog(events: DataFrame, chunk_rows: int | None = None) -> Data
 
 
 def user_abnormal_changelog(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Appends the abnormal-count changelog to files and returns what was written."""
+    """The abnormal-count changelog appended to files by a stream over user_events, as it progresses.
+
+    Returns the change rows written.  :func:`abnormal_changelog` is the same
+    changelog computed in one batch pass.
+    """
+    from tidemark.sources.tables import stream_table
+    from tidemark.streaming.keyed import abnormal_changelog_stream
+    from tidemark.streaming.runner import run_available
     out = out_dir or run_dir(spark, "user_abnormal_changelog")
-    abnormal_changelog(read_table(spark, sf_dir, "user_events")).write.mode("append").parquet(out)
-    return spark.read.parquet(out)
+    stream = abnormal_changelog_stream(stream_table(spark, sf_dir, "user_events"))
+    run_available(stream.writeStream.format("parquet").option("path", f"{out}/changes")
+                  .option("checkpointLocation", f"{out}/checkpoint").outputMode("append"))
+    return spark.read.schema("event_id BIGINT, op STRING, user_id STRING, abnormal_count BIGINT").parquet(
+        f"{out}/changes")
 
 
 # Reference SQL (DuckDB dialect) for the streak alerts, over a view named user_events.

@@ -67,30 +67,32 @@ def word_count_changelog(lines: DataFrame) -> DataFrame:
     return counted.select("line_id", "pos", "word", F.inline(changes)).select("line_id", "pos", "type", "word", "cnt")
 
 
+EVENT_SCHEMA = "data ARRAY<STRUCT<word: STRING, cnt: BIGINT>>, type STRING, line_id BIGINT, pos INT"
+
+
 def change_events(changes: DataFrame) -> DataFrame:
-    """Changelog rows as JSON change events ``{"data":[{"word":..,"cnt":..}],"type":..}``."""
+    """Changelog rows as JSON change events ``{"data":[{"word":..,"cnt":..}],"type":..}``.
+
+    Each event also carries the ``line_id`` and ``pos`` of the token that caused it.
+    """
     return changes.select(F.to_json(F.struct(
-        F.array(F.struct("word", "cnt")).alias("data"), F.col("type").alias("type"))).alias("value"))
+        F.array(F.struct("word", "cnt")).alias("data"), F.col("type").alias("type"), "line_id", "pos")).alias("value"))
 
 
 def csv_word_count_changelog(spark: SparkSession, csv_dir: str) -> DataFrame:
     """Word-count changelog of a CSV line table declared by name; change events are appended to files.
 
-    ``csv_dir`` holds CSV files of ``line_id,line``.  Returns the change rows,
-    read back from the written events and the line positions.
+    ``csv_dir`` holds CSV files of ``line_id,line``.  Events are JSON text
+    lines; the change rows are returned as read back from them.
     """
     table = declare_table(spark, "text_lines_csv", "line_id BIGINT, line STRING", csv_dir, fmt="csv",
                           options=LINE_CSV_OPTIONS)
-    lines = spark.table(table)
-    changes = word_count_changelog(lines)
+    changes = word_count_changelog(spark.table(table))
     out = run_dir(spark, "csv_word_count_changelog")
-    (changes.select("line_id", "pos", F.to_json(F.struct(
-        F.array(F.struct("word", "cnt")).alias("data"), F.col("type").alias("type"))).alias("event"))
-        .write.mode("append").parquet(out))
-    events = spark.read.parquet(out).select(
-        "line_id", "pos", F.from_json("event", "data ARRAY<STRUCT<word: STRING, cnt: BIGINT>>, type STRING").alias("e"))
-    return events.select("line_id", "pos", F.col("e.type").alias("type"), F.col("e.data")[0]["word"].alias("word"),
-                         F.col("e.data")[0]["cnt"].alias("cnt"))
+    change_events(changes).write.mode("append").text(out)
+    e = spark.read.text(out).select(F.from_json("value", EVENT_SCHEMA).alias("e"))
+    return e.select("e.line_id", "e.pos", "e.type", F.col("e.data")[0]["word"].alias("word"),
+                    F.col("e.data")[0]["cnt"].alias("cnt"))
 
 
 def words_of_ids(word_ids: DataFrame, dictionary: DataFrame) -> DataFrame:
