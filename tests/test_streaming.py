@@ -198,3 +198,29 @@ def test_state_table_upserted_per_batch_equals_batch(spark, folder, tmp_path):
     again = sorted(tuple(r) for r in read_state(spark, f"{tmp_path}/state").select(
         "user_id", "abnormal_count", "last_event_id").collect())
     assert again == want
+
+
+def test_changelog_stream_with_state_table_equals_batch_and_survives_replay(spark, folder, tmp_path):
+    from tidemark.plans.alerts import abnormal_changelog
+    from tidemark.streaming.snapshot import changelog_batch, overwrite_buckets, start_abnormal_changelog
+    events = read_table(spark, folder, "user_events")
+    cut = events.select(F.percentile_approx(F.unix_micros("ingest_time"), 0.5)).first()[0]
+    events.where(F.unix_micros("ingest_time") <= cut).write.parquet(f"{tmp_path}/in/a")
+    events.where(F.unix_micros("ingest_time") > cut).write.parquet(f"{tmp_path}/in/b")
+    src = spark.readStream.schema(SCHEMAS["user_events"]).option("recursiveFileLookup", "true") \
+        .option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/in")
+    q = start_abnormal_changelog(src, f"{tmp_path}/out", buckets=8, available_now=True)
+    assert q.awaitTermination(600) and q.exception() is None
+    want = sorted(tuple(r) for r in abnormal_changelog(events).collect())
+
+    def written():
+        df = spark.read.parquet(f"{tmp_path}/out/changes")
+        return sorted(tuple(r) for r in df.select("event_id", "op", "user_id", "abnormal_count").collect())
+
+    assert written() == want
+    # the state already holds the second half: recomputing that batch yields no change and the same state
+    changes, state = changelog_batch(spark, spark.read.schema(SCHEMAS["user_events"]).parquet(f"{tmp_path}/in/b"),
+                                     f"{tmp_path}/out/state", 8)
+    assert changes.count() == 0
+    overwrite_buckets(state, f"{tmp_path}/out/state")
+    assert written() == want

@@ -134,6 +134,11 @@ def abnormal_changelog(events: DataFrame, chunk_rows: int | None = None) -> Data
     rows = drop_adjacent_copies(rows, ["user_id", "_chunk"], ARRIVAL, "event_id")
     counted = prefix_aggregate(rows, ["user_id"], "_chunk", ARRIVAL,
                                [("abnormal_count", "count", F.when(F.col("is_abnormal"), 1))])
+    return abnormal_changes(counted)
+
+
+def abnormal_changes(counted: DataFrame) -> DataFrame:
+    """Change rows of abnormal events that carry the user's running ``abnormal_count``."""
     c = F.col("abnormal_count")
     changes = F.when(c == 1, F.array(F.struct(F.lit("+I").alias("op"), c.alias("abnormal_count")))).otherwise(
         F.array(F.struct(F.lit("-U").alias("op"), (c - 1).alias("abnormal_count")),
@@ -150,14 +155,17 @@ def user_abnormal_changelog(spark: SparkSession, sf_dir: str, out_dir: str | Non
     changelog computed in one batch pass.
     """
     from tidemark.sources.tables import stream_table
-    from tidemark.streaming.keyed import abnormal_changelog_stream
-    from tidemark.streaming.runner import run_available
+    from tidemark.streaming.snapshot import start_abnormal_changelog
     out = out_dir or run_dir(spark, "user_abnormal_changelog")
-    stream = abnormal_changelog_stream(stream_table(spark, sf_dir, "user_events"))
-    run_available(stream.writeStream.format("parquet").option("path", f"{out}/changes")
-                  .option("checkpointLocation", f"{out}/checkpoint").outputMode("append"))
-    return spark.read.schema("event_id BIGINT, op STRING, user_id STRING, abnormal_count BIGINT").parquet(
-        f"{out}/changes")
+    query = start_abnormal_changelog(stream_table(spark, sf_dir, "user_events"), out, available_now=True)
+    query.awaitTermination(900)
+    if query.isActive:
+        query.stop()
+        raise TimeoutError("changelog stream did not finish")
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+    changes = spark.read.parquet(f"{out}/changes")
+    return changes.select("event_id", "op", "user_id", F.col("abnormal_count").cast("bigint"))
 
 
 # Reference SQL (DuckDB dialect) for the streak alerts, over a view named user_events.
