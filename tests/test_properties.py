@@ -33,12 +33,11 @@ def test_avro_decode_undoes_encode(i, name):
 def test_spark_codecs_round_trip(spark, rows):
     df = spark.createDataFrame([(i, n, d) for n, (i, d) in enumerate(rows)], "id BIGINT, n INT, data STRING")
     back = df.select("n", decode_json(encode_json("id", "data"), "id BIGINT, data STRING").alias("j"),
-                     decode_csv(encode_csv("id", "data"), "id BIGINT, data STRING").alias("c"))
+                     decode_csv(encode_csv("id", "data"), [("id", "bigint"), ("data", "string")]).alias("c"))
     for r in back.collect():
         i, d = rows[r.n]
         assert (r.j.id, r.j.data) == (i, d)
-        if d != "\\N":
-            assert (r.c.id, r.c.data) == (i, d)
+        assert (r.c.id, r.c.data) == (i, d)
 
 
 def _csv_field(v):

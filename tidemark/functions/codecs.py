@@ -18,16 +18,7 @@ from tidemark.functions import json as J
 
 INT32_MIN, INT32_MAX = -(2 ** 31), 2 ** 31 - 1
 
-# CSV options that make a round trip exact: NULL is written as \N, quotes are
-# doubled, nothing is trimmed and every value is quoted.
-CSV_OPTIONS = {
-    "nullValue": "\\N",
-    "escape": '"',
-    "quoteAll": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": "",
-}
+CSV_NULL = "\\N"
 
 
 def _c(col: str | Column) -> Column:
@@ -73,7 +64,18 @@ def _unquote(raw: Column) -> Column:
     """Field value of a raw CSV field: quotes removed and doubled quotes undone; ``\\N`` is NULL."""
     quoted = raw.startswith('"')
     body = F.regexp_extract(raw, r'(?s)\A"(.*)"\z', 1)
-    return F.when(quoted, F.replace(body, F.lit('""'), F.lit('"'))).when(raw == F.lit("\\N"), F.lit(None)).otherwise(raw)
+    return F.when(quoted, F.replace(body, F.lit('""'), F.lit('"'))).when(raw == F.lit(CSV_NULL), F.lit(None)).otherwise(raw)
+
+
+def csv_fields(text: Column, n: int) -> tuple[Column, list[Column]]:
+    """Split one CSV record of exactly ``n`` fields: ``(well_formed, [field values])``.
+
+    Runs as a JVM regular expression, so every character (NUL included)
+    survives; a quoted ``"\\N"`` stays text and only the unquoted ``\\N`` is NULL.
+    """
+    pattern = r"(?s)\A" + ",".join(f"({_FIELD})" for _ in range(n)) + r"\z"
+    ok = F.coalesce(text.rlike(pattern), F.lit(False))
+    return ok, [_unquote(F.regexp_extract(text, pattern, k + 1)) for k in range(n)]
 
 
 def decode_csv_record(value: str | Column) -> Column:
@@ -84,14 +86,9 @@ def decode_csv_record(value: str | Column) -> Column:
     unquoted is NULL.  ``id`` must be an optionally signed decimal integer in
     32-bit range.
     """
-    text = utf8_text(value)
-    well_formed = F.coalesce(text.rlike(_RECORD2), F.lit(False))
-    first_raw = F.regexp_extract(text, r"(?s)\A(" + _FIELD + "),", 1)
-    second_raw = F.substring(text, F.length(first_raw) + 2, 1 << 30)
-    first = _unquote(first_raw)
-    second = _unquote(second_raw)
+    ok, (first, second) = csv_fields(utf8_text(value), 2)
     id_ok = first.rlike(r"\A[+-]?[0-9]+\z") & first.try_cast("int").isNotNull()
-    valid = well_formed & F.coalesce(id_ok, F.lit(False))
+    valid = ok & F.coalesce(id_ok, F.lit(False))
     return F.struct(F.when(valid, first.try_cast("int")).alias("id"),
                     F.when(valid, second).alias("name"),
                     valid.alias("valid"))
@@ -107,11 +104,23 @@ def decode_json(value: str | Column, schema: str) -> Column:
 
 
 def encode_csv(*cols: str) -> Column:
-    return F.to_csv(F.struct(*cols), CSV_OPTIONS).cast("binary")
+    """One UTF-8 CSV record of ``cols``: NULL as a bare ``\\N``, every other value quoted.
+
+    Quoting every value (inner quotes doubled) keeps empty text, padding,
+    commas, quotes, line breaks and a literal ``\\N`` apart from NULL.
+    """
+    def field(c: str) -> Column:
+        text = F.col(c).cast("string")
+        return F.when(text.isNull(), F.lit(CSV_NULL)).otherwise(
+            F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"')))
+
+    return F.concat_ws(",", *[field(c) for c in cols]).cast("binary")
 
 
-def decode_csv(value: str | Column, schema: str) -> Column:
-    return F.from_csv(_c(value).cast("string"), schema, CSV_OPTIONS)
+def decode_csv(value: str | Column, fields: Sequence[tuple[str, str]]) -> Column:
+    """Decode CSV messages written by :func:`encode_csv` into a struct of ``fields`` (name, SQL type)."""
+    ok, values = csv_fields(utf8_text(value), len(fields))
+    return F.struct(*[F.when(ok, v.try_cast(t)).alias(name) for (name, t), v in zip(fields, values)])
 
 
 # ---- flat Avro records -------------------------------------------------------

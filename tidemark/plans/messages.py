@@ -64,7 +64,7 @@ def csv_messages_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Notes encoded as CSV messages, written, read back and decoded exactly."""
     notes = read_table(spark, sf_dir, "notes")
     log = _roundtrip(spark, notes, "notes-csv", "id", C.encode_csv("id", "data"), "id")
-    return log.select(C.decode_csv("value", "id BIGINT, data STRING").alias("r")).select("r.*")
+    return log.select(C.decode_csv("value", [("id", "bigint"), ("data", "string")]).alias("r")).select("r.*")
 
 
 def avro_messages_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
