@@ -1,5 +1,7 @@
 """Property tests: counters equal a plain loop, decoding undoes encoding, folding a changelog gives the aggregate."""
 
+import json
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -63,3 +65,34 @@ def test_folding_the_changelog_gives_the_aggregate(spark, sf):
     last = log.groupBy("country").agg(F.max_by(F.struct("cnt", "max_tel"), F.struct("id", "op")).alias("s"))
     folded = sorted((tuple(r) for r in last.select("country", "s.cnt", "s.max_tel").collect()), key=repr)
     assert folded == sorted((tuple(r) for r in country_contact_stats(spark, sf).collect()), key=repr)
+
+
+JSON_VALUE = st.one_of(st.none(), st.booleans(), st.integers(-(2 ** 40), 2 ** 40), st.floats(allow_nan=False,
+                       allow_infinity=False), st.text(max_size=10), st.lists(st.integers(), max_size=2))
+
+
+@st.composite
+def json_messages(draw):
+    doc = {}
+    for name in ("id", "name", "other"):
+        if draw(st.booleans()):
+            doc[name] = draw(JSON_VALUE)
+    text = json.dumps(doc)
+    cut = draw(st.integers(0, len(text)))
+    # made-up damage for the test: sometimes truncate the document or send a non-object
+    kind = draw(st.sampled_from(["whole", "whole", "truncated", "array"]))
+    if kind == "truncated":
+        text = text[:cut]
+    elif kind == "array":
+        text = "[" + text + "]"
+    return text.encode("utf-8")
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(json_messages(), min_size=1, max_size=80))
+def test_json_message_decoder_agrees_with_reference(spark, values):
+    from tidemark.functions.codecs import decode_json_record
+    df = spark.createDataFrame(list(enumerate(values)), "n INT, value BINARY").select(
+        "n", decode_json_record("value").alias("r"))
+    for r in df.collect():
+        assert (r.r.id, r.r.name, r.r.valid) == R.decode_json_message(values[r.n])
