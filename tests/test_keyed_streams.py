@@ -108,3 +108,21 @@ def test_top2_stream_latest_version_equals_batch(spark, sf, tmp_path):
     got = sorted(((r.country or "", r.rank, r.tel) for r in rows if r.version == best[r.country]))
     want = sorted((r.country or "", r.rank, r.tel) for r in country_top2_tel(spark, sf).collect())
     assert got == want
+
+
+def test_event_time_streak_stream_equals_batch(spark, sf, tmp_path):
+    from tidemark.plans.alerts import event_time_streak_alerts
+    from tidemark.streaming.keyed import event_time_streak_stream
+    events = read_table(spark, sf, "user_events")
+    cut = events.select(F.percentile_approx(F.unix_micros("ingest_time"), 0.5)).first()[0]
+    # arrival order, with event times up to days out of order
+    events.where(F.unix_micros("ingest_time") <= cut).write.parquet(f"{tmp_path}/in/a")
+    events.where(F.unix_micros("ingest_time") > cut).write.parquet(f"{tmp_path}/in/b")
+    events.limit(1).withColumn("user_id", F.lit("__end__")).withColumn(
+        "event_time", F.lit("2100-01-01 00:00:00").cast("timestamp")).write.parquet(f"{tmp_path}/in/c")
+    src = spark.readStream.schema(SCHEMAS["user_events"]).option("recursiveFileLookup", "true") \
+        .option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/in")
+    _run(event_time_streak_stream(src, watermark="4 days"), f"{tmp_path}/out")
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{tmp_path}/out").where("user_id != '__end__'").collect())
+    want = sorted(tuple(r) for r in event_time_streak_alerts(spark, sf).collect())
+    assert got == want

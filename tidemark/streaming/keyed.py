@@ -385,3 +385,80 @@ def country_top2_stream(contacts: DataFrame) -> DataFrame:
     use_rocksdb_state(contacts.sparkSession)
     return (country_tel(contacts).select("country", "tel").groupBy("country")
                                  .transformWithStateInPandas(TopTwoProcessor(), TOP2_SCHEMA, "append", "None"))
+
+
+EVENT_STREAK_SCHEMA = StructType([StructField("user_id", StringType()), StructField("event_id", LongType()),
+                                  StructField("event_time", TimestampType()), StructField("streak", IntegerType())])
+EVENT_BUFFER_SCHEMA = StructType([StructField("t_us", LongType()), StructField("event_id", LongType()),
+                                  StructField("abnormal", IntegerType())])
+EVENT_STREAK_STATE = StructType([StructField("streak", LongType()), StructField("last_us", LongType()),
+                                 StructField("last_id", LongType())])
+
+
+class EventTimeStreakProcessor(StatefulProcessor):
+    """Streak alerts in event-time order for out-of-order sources.
+
+    A user's events wait until the watermark passes them, then are applied in
+    ``(event_time, event_id)`` order; copies and events at or before the last
+    applied position are skipped.
+    """
+
+    def __init__(self, threshold: int = 3) -> None:
+        self.threshold = threshold
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.buffer = handle.getListState("events", EVENT_BUFFER_SCHEMA)
+        self.state = handle.getValueState("streak", EVENT_STREAK_STATE)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = _batch(rows)
+        us = pd.to_datetime(batch["event_time"]).to_numpy("datetime64[us]").astype(np.int64)
+        flags = [1 if f is True else 0 for f in batch["is_abnormal"].to_numpy(dtype=object)]
+        waiting = [r[0] for r in self.buffer.get()]
+        _arm(self.handle, int(min([*waiting, *us.tolist()])))
+        self.buffer.appendList([(int(t), int(i), f) for t, i, f in zip(us, batch["event_id"].to_numpy(np.int64), flags)])
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        limit_us = max(expiredTimerInfo.getExpiryTimeInMs(), timerValues.getCurrentWatermarkInMs()) * 1000
+        rows = sorted(self.buffer.get())
+        ready = [r for r in rows if r[0] <= limit_us]
+        if len(ready) < len(rows):
+            _arm(self.handle, rows[len(ready)][0])
+        if not ready:
+            return
+        streak, last_us, last_id = self.state.get() or (0, None, None)
+        out = []
+        for t, event_id, abnormal in ready:
+            if last_us is not None and (t, event_id) <= (last_us, last_id):
+                continue
+            streak = streak + 1 if abnormal else 0
+            last_us, last_id = t, event_id
+            if abnormal and streak >= self.threshold:
+                out.append((key[0], event_id, pd.Timestamp(t, unit="us"), streak))
+        rest = rows[len(ready):]
+        if rest:
+            self.buffer.put(rest)
+        else:
+            self.buffer.clear()
+        self.state.update((streak, last_us, last_id))
+        if out:
+            yield pd.DataFrame(out, columns=EVENT_STREAK_SCHEMA.fieldNames()).astype({"streak": "int32"})
+
+    def close(self) -> None:
+        pass
+
+
+def event_time_streak_stream(events: DataFrame, threshold: int = 3, watermark: str = "0 seconds") -> DataFrame:
+    """Streaming streak alerts with each user's events ordered by event time, not arrival.
+
+    ``watermark`` bounds how late an event may arrive and still be applied in
+    order; later ones are dropped.
+    """
+    use_rocksdb_state(events.sparkSession)
+    return (events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+                  .select("user_id", "event_id", "event_time", "is_abnormal")
+                  .withWatermark("event_time", watermark).groupBy("user_id")
+                  .transformWithStateInPandas(EventTimeStreakProcessor(threshold), EVENT_STREAK_SCHEMA,
+                                              "append", "EventTime"))
