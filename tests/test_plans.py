@@ -54,3 +54,26 @@ def test_scans_prune_columns_and_push_filters(spark, sf):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(ts)]" in plan
     assert re.search(r"ReadSchema: struct<tick_id:bigint,ts:timestamp,name:string,price:float>", plan)
+
+
+def test_hot_copy_group_is_collapsed_before_the_shuffle(spark):
+    import datetime as dt
+
+    base = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [(i, f"u{i % 3}", i % 4 != 0, base + dt.timedelta(minutes=i)) for i in range(300)]
+    rows += [rows[10]] * 3000  # one event redelivered thousands of times
+    events = spark.createDataFrame(rows, "event_id BIGINT, user_id STRING, is_abnormal BOOLEAN, ingest_time TIMESTAMP")
+    events = events.repartition(6)
+    df = alerts.streak_alerts(events)
+    got = sorted((r.event_id, r.streak) for r in df.collect())
+    counters, want = {}, []
+    for i, u, abnormal, _ in rows[:300]:
+        counters[u] = counters.get(u, 0) + 1 if abnormal else 0
+        if abnormal and counters[u] >= 3:
+            want.append((i, counters[u]))
+    assert got == sorted(want)
+    dedup = alerts.drop_copies(events, "event_id")
+    dedup.collect()
+    plan = final_part(dedup._jdf.queryExecution().executedPlan().toString())
+    below = plan.split("Exchange hashpartitioning(event_id")[1]
+    assert "partial_first" in below

@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import auto_time_chunk, drop_adjacent_copies, floor_div, prefix_aggregate
+from tidemark.operators.scan import auto_time_chunk, drop_copies, floor_div, prefix_aggregate
 from tidemark.operators.streaks import with_streaks
-from tidemark.session import run_dir
+from tidemark.session import materialized, run_dir
 from tidemark.sources.tables import read_table
 
 # Alert texts of the application, around the user id and the streak:
@@ -54,8 +54,12 @@ def streak_rows(events: DataFrame, order: list[str] | None = None, chunk_rows: i
     """
     order = order or ARRIVAL
     rows = events.where(F.col("user_id").isNotNull() & F.col(order[0]).isNotNull())
+    cols = list(dict.fromkeys(["user_id", "event_id", "is_abnormal", *order]))
+    rows = materialized(drop_copies(rows.select(*cols), "event_id"), "distinct_events")
+    # Restating the filter keeps both branches of the scan identical, so they share one shuffle.
+    rows = rows.where(F.col("user_id").isNotNull() & F.col(order[0]).isNotNull())
     return with_streaks(rows, "user_id", order, F.col("is_abnormal"), auto_time_chunk(rows, order[0], chunk_rows),
-                        dedup_on="event_id", keep=["is_abnormal"])
+                        keep=["is_abnormal"])
 
 
 def streak_alerts(events: DataFrame, threshold: int = 3, chunk_rows: int | None = None) -> DataFrame:
@@ -130,8 +134,8 @@ def daily_alert_summary(spark: SparkSession, sf_dir: str, threshold: int = 3) ->
 def abnormal_changelog(events: DataFrame, chunk_rows: int | None = None) -> DataFrame:
     """Changelog of each user's running abnormal count: ``+I`` first, then ``-U``/``+U`` pairs."""
     rows = events.where(F.col("user_id").isNotNull()).select("event_id", "user_id", "is_abnormal", "ingest_time")
+    rows = drop_copies(rows, "event_id")
     rows = rows.withColumn("_chunk", auto_time_chunk(rows, "ingest_time", chunk_rows))
-    rows = drop_adjacent_copies(rows, ["user_id", "_chunk"], ARRIVAL, "event_id")
     counted = prefix_aggregate(rows, ["user_id"], "_chunk", ARRIVAL,
                                [("abnormal_count", "count", F.when(F.col("is_abnormal"), 1))])
     return abnormal_changes(counted)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import json as J
-from tidemark.operators.scan import auto_time_chunk, drop_adjacent_copies, duration_micros
+from tidemark.operators.scan import auto_time_chunk, drop_copies, duration_micros
 from tidemark.operators.windows import (micros_to_ts, sliding_windows, tumbling_end, tumbling_start,
                                         with_sessions, with_watermark)
 from tidemark.plans.alerts import utc_date
@@ -120,11 +120,10 @@ def event_window_process(spark: SparkSession, sf_dir: str, size: str = "1 day")
 
 def late_user_events(spark: SparkSession, sf_dir: str, delay: str = "1 hour", size: str = "1 day") -> DataFrame:
     """Events whose window had closed (end at or before the watermark) when they arrived."""
-    ev = (user_events(spark, sf_dir).where(F.col("event_time").isNotNull())
-          .select("event_id", "user_id", "event_time", "ingest_time"))
+    ev = drop_copies(user_events(spark, sf_dir).where(F.col("event_time").isNotNull())
+                     .select("event_id", "user_id", "event_time", "ingest_time"), "event_id")
     ev = ev.withColumn("_chunk", auto_time_chunk(ev, "ingest_time"))
     arrival = ["ingest_time", "event_id"]
-    ev = drop_adjacent_copies(ev, ["_chunk"], arrival, "event_id")
     wm = with_watermark(ev, "_chunk", arrival, "event_time", delay)
     end = tumbling_end("event_time", size)
     return (wm.withColumn("window_end", end).where(F.col("window_end") <= F.col("watermark"))

@@ -65,3 +65,16 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     """
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != STATE_STORE_PROVIDER:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE_PROVIDER)
+
+
+def materialized(df, name: str):
+    """``df`` written as a Parquet table under a fresh folder of the shared folder, read back.
+
+    Later stages read the written rows instead of recomputing their lineage,
+    so a lost executor costs only the stages after it, and a plan that reads
+    the rows twice can share one shuffle of them (Parquet scans of one folder
+    are recognised as the same input).
+    """
+    path = run_dir(df.sparkSession, f"materialized/{name}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import auto_time_chunk, drop_adjacent_copies, prefix_aggregate
+from tidemark.operators.scan import auto_time_chunk, drop_copies, prefix_aggregate
 from tidemark.operators.streaks import with_streaks
 from tidemark.plans.alerts import ARRIVAL, abnormal_changes
 
@@ -31,9 +31,9 @@ def read_state(spark: SparkSession, path: str) -> DataFrame:
 def merge_batch(spark: SparkSession, batch: DataFrame, state_path: str, buckets: int = 64,
                 first: bool = False) -> DataFrame:
     """New contents of the buckets touched by ``batch``: old rows merged with the batch's counters."""
-    events = (batch.where(F.col("user_id").isNotNull())
-                   .select("user_id", "event_id", "ingest_time", "is_abnormal")
-                   .withColumn("bucket", bucket_of("user_id", buckets)))
+    events = drop_copies(batch.where(F.col("user_id").isNotNull())
+                              .select("user_id", "event_id", "ingest_time", "is_abnormal"), "event_id")
+    events = events.withColumn("bucket", bucket_of("user_id", buckets))
     old = None if first else read_state(spark, state_path)
     if old is not None:
         touched = [r.bucket for r in events.select("bucket").distinct().collect()]
@@ -44,7 +44,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, state_path: str, buckets:
                                | ((F.col("ingest_time") == F.col("_lt")) & (F.col("event_id") > F.col("_le"))))
                         .drop("_lt", "_le"))
     s = with_streaks(events, "user_id", ["ingest_time", "event_id"], F.col("is_abnormal"),
-                     auto_time_chunk(events, "ingest_time"), dedup_on="event_id", keep=["is_abnormal", "bucket"])
+                     auto_time_chunk(events, "ingest_time"), keep=["is_abnormal", "bucket"])
     last = F.max_by(F.struct("streak", "ingest_time", "event_id"), F.struct("ingest_time", "event_id"))
     fresh = s.groupBy("bucket", "user_id").agg(
         last.alias("l"), F.count(F.when(~F.coalesce(F.col("is_abnormal"), F.lit(False)), 1)).alias("resets"))
@@ -102,9 +102,9 @@ def changelog_batch(spark: SparkSession, batch: DataFrame, state_path: str, buck
     Each user's count continues from the state table; events at or before the
     user's stored arrival position are skipped.
     """
-    events = (batch.where(F.col("user_id").isNotNull())
-                   .select("user_id", "event_id", "ingest_time", "is_abnormal")
-                   .withColumn("bucket", bucket_of("user_id", buckets)))
+    events = drop_copies(batch.where(F.col("user_id").isNotNull())
+                              .select("user_id", "event_id", "ingest_time", "is_abnormal"), "event_id")
+    events = events.withColumn("bucket", bucket_of("user_id", buckets))
     old = None
     if exists(spark, state_path):
         touched = [r.bucket for r in events.select("bucket").distinct().collect()]
@@ -118,7 +118,6 @@ def changelog_batch(spark: SparkSession, batch: DataFrame, state_path: str, buck
     else:
         events = events.withColumn("_base", F.lit(None).cast("bigint"))
     events = events.withColumn("_chunk", auto_time_chunk(events, "ingest_time"))
-    events = drop_adjacent_copies(events, ["user_id", "_chunk"], ARRIVAL, "event_id")
     counted = prefix_aggregate(events, ["user_id"], "_chunk", ARRIVAL,
                                [("_n", "count", F.when(F.col("is_abnormal"), 1))])
     counted = counted.withColumn("abnormal_count", F.col("_n") + F.coalesce(F.col("_base"), F.lit(0)))
