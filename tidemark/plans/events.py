@@ -64,7 +64,7 @@ def event_sliding_count(spark: SparkSession, sf_dir: str, size: str = "5 days",
 
 
 def _sessions(events: DataFrame, gap: str | None, gap_us: Column | None) -> DataFrame:
-    ev = events.select("user_id", "event_id", "event_time", "event_type")
+    ev = drop_copies(events.select("user_id", "event_id", "event_time", "event_type"), "event_id")
     ev = ev.withColumn("_chunk", auto_time_chunk(ev, "event_time"))
     s = with_sessions(ev, ["user_id"], "_chunk", "event_time", ["event_time", "event_id"], gap=gap, gap_us=gap_us)
     return (s.groupBy("user_id", "session_start", "event_id").agg(F.max("_reach").alias("_reach"))
