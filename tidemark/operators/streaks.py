@@ -37,9 +37,12 @@ def with_streaks(df: DataFrame, key: str, order: Sequence[str], flag: Column, ch
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cols = list(dict.fromkeys([key, *order, *([dedup_on] if dedup_on else []), *keep]))
     rows = df.select(*cols, chunk.alias("_chunk"), F.coalesce(flag, F.lit(False)).alias("_flag"))
-    # Zero, but it reads every projected column: the optimizer cannot prune this
-    # branch differently from the result branch, so the two share one exchange.
+    # Both zero, but they read every projected column in both branches (the
+    # summary and the result), so the optimizer prunes neither differently
+    # whatever the caller keeps, and the two branches share one exchange.  The
+    # row term multiplies a double, which the optimizer cannot fold to zero.
     every = F.min(F.xxhash64(*rows.columns)) * F.lit(0)
+    row_zero = (F.xxhash64(*rows.columns).cast("double") * F.lit(0.0)).cast("bigint")
     if dedup_on:
         rows = (rows.withColumn("_prev", F.lag(dedup_on).over(w))
                     .where(F.col("_prev").isNull() | (F.col("_prev") != F.col(dedup_on)))
@@ -57,6 +60,7 @@ def with_streaks(df: DataFrame, key: str, order: Sequence[str], flag: Column, ch
              .withColumn("_carry", F.col("_offset") - F.coalesce(F.max("_reset_abs").over(before), F.lit(0)))
              .select(*part, "_carry"))
     streak = F.when(F.col("_reset").isNull(), F.col("_carry") + F.col("_pos")).otherwise(F.col("_pos") - F.col("_reset"))
+    streak = streak + row_zero
     return (rows.join(carry, on=part, how="left")
                 .withColumn(out, streak.cast("int"))
                 .drop("_chunk", "_flag", "_pos", "_reset", "_carry"))

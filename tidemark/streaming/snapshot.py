@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.scan import auto_time_chunk, drop_copies, prefix_aggregate
 from tidemark.operators.streaks import with_streaks
 from tidemark.plans.alerts import ARRIVAL, abnormal_changes
+from tidemark.session import materialized
 
 STATE_COLUMNS = "bucket INT, user_id STRING, abnormal_count INT, last_ingest_time TIMESTAMP, last_event_id BIGINT"
 
@@ -43,6 +44,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, state_path: str, buckets:
                         .where(F.col("_lt").isNull() | (F.col("ingest_time") > F.col("_lt"))
                                | ((F.col("ingest_time") == F.col("_lt")) & (F.col("event_id") > F.col("_le"))))
                         .drop("_lt", "_le"))
+    # A written table lets both branches of the scan share one shuffle of the batch.
+    events = materialized(events, "state_batch").where(F.col("user_id").isNotNull())
     s = with_streaks(events, "user_id", ["ingest_time", "event_id"], F.col("is_abnormal"),
                      auto_time_chunk(events, "ingest_time"), keep=["is_abnormal", "bucket"])
     last = F.max_by(F.struct("streak", "ingest_time", "event_id"), F.struct("ingest_time", "event_id"))
