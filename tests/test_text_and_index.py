@@ -88,3 +88,15 @@ def test_notes_fan_out_and_length(spark, folder):
     assert got == want
     lengths = {r.id: r.total for r in N.note_length_add(spark, folder).collect()}
     assert lengths == {n.id: None if n.data is None else n.id + len(n.data) for n in notes}
+
+
+def test_text_files_word_count(spark, sf, tmp_path):
+    lines = [r.line for r in read_table(spark, sf, "text_lines").collect()]
+    for k in range(3):
+        (tmp_path / f"part-{k}.txt").write_text("\n".join(lines[k::3]) + "\n", encoding="utf-8")
+    counts = {}
+    for line in lines:
+        for w in _split(line):
+            counts[w] = counts.get(w, 0) + 1
+    got = {r.word: r["count"] for r in W.text_file_word_count(spark, str(tmp_path)).collect()}
+    assert got == counts
