@@ -26,9 +26,11 @@ from tidemark.llm.shingles import mix, shingles
 from tidemark.session import materialized
 
 #: At most this many shingles count as common; they are ordered last.  The order changes costs, never results.
-COMMON_SHINGLES = 1 << 18
+COMMON_SHINGLES = 1 << 19
 #: Rounds in which every set is compared with the leader of one of its lists.
 LEADER_ROUNDS = 2
+#: Blocks per factor e of set size, and per set length of position.
+BLOCKS = 32
 
 SETS = "doc_id long, n_shingles long, set_a long, set_b long, n_rare int, prefix array<long>"
 
@@ -84,30 +86,39 @@ def shingle_sets(docs: DataFrame, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(build, SETS)
 
 
-def _full_sets(docs: DataFrame) -> DataFrame:
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [np.unique(h).view(np.int64) for _, h, _ in shingles(batch.column("text"))]
-            yield pa.record_batch({"doc_id": batch.column("doc_id").cast(pa.int64()),
-                                   "tokens": pa.array(sets, pa.list_(pa.int64()))})
+def _can_link(percent: int, a: str, b: str) -> str:
+    """SQL: entries ``a`` and ``b`` of one list leave room for the overlap that their sizes need."""
+    return f"least({a}.room, {b}.room) * {100 + percent} >= {percent} * ({a}.n + {b}.n)"
 
-    return docs.select("doc_id", "text").mapInArrow(build, "doc_id long, tokens array<long>")
 
+def _meeting_blocks(entries: DataFrame, percent: int, group: str) -> DataFrame:
+    """``(token, block, other_block)`` of the blocks of each list that may hold a linked pair from different ``group``s.
 
-def _can_link(percent: int, a: str, b: str) -> str:
-    """SQL: entries ``a`` and ``b`` of one list leave room for the overlap that their sizes need."""
-    return f"least({a}.n - {a}.pos, {b}.n - {b}.pos) * {100 + percent} >= {percent} * ({a}.n + {b}.n)"
+    A block holds entries of nearly equal set size and position.  Their number
+    in a list is bounded however long the list is.
+    """
+    blocks = entries.groupBy("token", "block").agg(
+        F.min("n").alias("n"), F.max("room").alias("room"), F.min(group).alias("low"), F.max(group).alias("high"))
+    return (blocks.alias("x").join(blocks.alias("y"), "token")
+            .where("x.block <= y.block and (x.low <> y.high or x.high <> y.low)").where(_can_link(percent, "x", "y"))
+            .select("token", F.col("x.block").alias("block"), F.col("y.block").alias("other_block")))
+
+
+def _overlaps(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """``(a, b, shared, linked)`` of each pair of documents, counted on the shingle sets of their whole texts."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = ((np.unique(h) for _, h, _ in shingles(batch.column(c))) for c in ("text_a", "text_b"))
+            sizes = [(len(np.intersect1d(x, y, assume_unique=True)), len(x) + len(y)) for x, y in zip(left, right, strict=True)]
+            shared, both = np.array(sizes, np.int64).reshape(-1, 2).T
+            yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b"), "shared": shared,
+                                   "linked": 100 * shared >= percent * (both - shared)})
 
-def _overlaps(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``(a, b, shared, linked)`` of each pair of documents, counted on their whole sets."""
-    left = sets.select(F.col("doc_id").alias("a"), F.col("tokens").alias("ta"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("tokens").alias("tb"))
-    counted = (pairs.select("a", "b").join(left, "a").join(right, "b")
-               .select("a", "b", F.size(F.array_intersect("ta", "tb")).alias("shared"),
-                       (F.size("ta") + F.size("tb")).alias("both")))
-    return materialized(counted.select("a", "b", "shared", F.expr(f"100 * shared >= {percent} * (both - shared)").alias("linked")),
-                        "overlaps")
+    left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
+    right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
+    joined = pairs.select("a", "b").join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b")
+    return materialized(joined.mapInArrow(count, "a long, b long, shared long, linked boolean"), "overlaps")
 
 
 def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -126,58 +137,55 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
               .select("doc_id", "first").distinct())
     copies = materialized(copies, "set_copies")
 
-    entries = known.select("doc_id", F.col("n_shingles").cast("int").alias("n"), "set_a", "n_rare",
+    entries = known.select("doc_id", F.col("n_shingles").cast("int").alias("n"), "n_rare",
                            F.posexplode("prefix").alias("pos", "token"))
     of_list = Window.partitionBy("token")
     rare = (entries.where("pos < n_rare")
-            .withColumn("shared", F.min("set_a").over(of_list) < F.max("set_a").over(of_list)).where("shared").drop("shared"))
+            .withColumn("shared", F.min("doc_id").over(of_list) < F.max("doc_id").over(of_list)).where("shared").drop("shared"))
     firsts = copies.where("doc_id = first").select("doc_id")
-    index = materialized(rare.unionByName(entries.where("pos >= n_rare")).select("token", "doc_id", "n", "pos")
-                         .join(firsts, "doc_id", "left_semi"), "shingle_index")
+    index = materialized(
+        rare.unionByName(entries.where("pos >= n_rare")).join(firsts, "doc_id", "left_semi")
+        .select("token", "doc_id", "n", "pos", F.expr("n - pos").alias("room"),
+                F.expr(f"int(ln(n) * {BLOCKS}) * {BLOCKS} + int(pos * {BLOCKS} / n)").alias("block")), "shingle_lists")
+    open_blocks = _meeting_blocks(index, percent, "doc_id")
+    open_blocks = open_blocks.select("token", "block").union(open_blocks.select("token", "other_block")).distinct()
+    index = materialized(index.join(open_blocks, ["token", "block"], "left_semi"), "shingle_index")
     members = index.select("doc_id").distinct()
-    sets = materialized(_full_sets(docs.select("doc_id", "text").join(members.hint("shuffle_hash"), "doc_id", "left_semi")), "full_sets")
+    texts = materialized(docs.select("doc_id", "text").join(members.hint("shuffle_hash"), "doc_id", "left_semi"), "candidate_texts")
 
     state = members.select("doc_id", F.col("doc_id").alias("component_id"))
     counted = None
     for _ in range(LEADER_ROUNDS):
         placed = index.join(state, "doc_id")
         leaders = (placed.groupBy("token")
-                   .agg(F.min(F.struct("pos", "doc_id", "n", "component_id")).alias("l"),
+                   .agg(F.min(F.struct("pos", "doc_id", "n", "room", "component_id")).alias("l"),
                         F.min("component_id").alias("low"), F.max("component_id").alias("high"))
                    .where("low < high").select("token", "l.*"))
         pairs = (placed.alias("m").join(leaders.alias("l"), "token")
                  .where(f"l.component_id <> m.component_id and {_can_link(percent, 'l', 'm')}")
-                 .select(F.col("l.doc_id").alias("a"), F.col("m.doc_id").alias("b"), F.col("l.pos").alias("pos")))
+                 .groupBy(F.col("l.doc_id").alias("a"), F.col("m.doc_id").alias("b")).agg(F.count("*").alias("lists")))
         if counted is not None:
             pairs = pairs.join(counted.select("a", "b"), ["a", "b"], "left_anti")
-        pairs = pairs.groupBy("b").agg(F.min(F.struct("pos", "a")).alias("l")).select("l.a", "b")
-        found = _overlaps(pairs, sets, percent)
+        # Of the leaders of its lists, a set is compared with the one it meets most often.
+        pairs = pairs.groupBy("b").agg(F.max(F.struct("lists", F.expr("-a").alias("minus"))).alias("l")).select(
+            F.expr("-l.minus").alias("a"), "b")
+        found = _overlaps(pairs, texts, percent)
         counted = found if counted is None else counted.unionByName(found)
         state = _components(members, counted)
 
     # What the leaders leave open: sets of different components that meet in a list.
     followed = counted.groupBy("b").agg(F.max(F.struct("shared", "a")).alias("l")).select(
         F.col("b").alias("doc_id"), F.col("l.a").alias("leader"), F.col("l.shared").alias("with_leader"))
-    placed = index.join(state, "doc_id").join(followed, "doc_id", "left")
-    open_lists = (placed.groupBy("token").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
-                  .where("low < high").select("token"))
-    placed = materialized(placed.join(open_lists, "token", "left_semi"), "open_lists")
-    blocks = placed.groupBy("token", "n", "pos").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
-    meeting = (blocks.alias("x").join(blocks.alias("y"), "token")
-               .where("(x.n < y.n or x.n = y.n and x.pos <= y.pos) and (x.low <> y.high or x.high <> y.low)")
-               .where(_can_link(percent, "x", "y"))
-               .select("token", F.col("x.n").alias("n"), F.col("x.pos").alias("pos"),
-                       F.col("y.n").alias("other_n"), F.col("y.pos").alias("other_pos")))
+    placed = materialized(index.join(state, "doc_id").join(followed, "doc_id", "left"), "placed_index")
     derived = ("x.leader = y.leader and (least(x.with_leader, y.with_leader)"
                " + least(x.n - x.with_leader, y.n - y.with_leader))"
                f" * {100 + percent} < {percent} * (x.n + y.n)")
-    rest = (meeting.join(placed, ["token", "n", "pos"])
-            .select("token", "n", "other_n", "other_pos", "doc_id", "component_id", "leader", "with_leader").alias("x")
-            .join(placed.alias("y"), F.expr("x.token = y.token and x.other_n = y.n and x.other_pos = y.pos "
-                                            f"and x.component_id <> y.component_id and not coalesce({derived}, false)"))
+    rest = (_meeting_blocks(placed, percent, "component_id").join(placed, ["token", "block"]).drop("block").alias("x")
+            .join(placed.alias("y"), F.expr("x.token = y.token and x.other_block = y.block and x.component_id <> y.component_id"
+                                            f" and {_can_link(percent, 'x', 'y')} and not coalesce({derived}, false)"))
             .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct())
     done = counted.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    counted = counted.unionByName(_overlaps(rest.join(done, ["a", "b"], "left_anti"), sets, percent))
+    counted = counted.unionByName(_overlaps(rest.join(done, ["a", "b"], "left_anti"), texts, percent))
     state = _components(members, counted)
 
     classes = (copies.join(state.withColumnRenamed("doc_id", "first"), "first", "left")
