@@ -29,6 +29,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
+#: For texts compared without punctuation: ASCII letters and digits, and all bytes of other signs.
+_IS_LETTER = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 _BYTE = mix((np.arange(256, dtype=_U) + _U(1)) * _STEP)
 _BYTE[ord("A"):ord("Z") + 1] = _BYTE[ord("a"):ord("z") + 1]
 _BASE = _U(0x5851F42D4C957F2D)
@@ -65,9 +67,12 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int
         row = end
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and for each row the index of its first word (one more entry at the end)."""
-    inside = _IS_WORD[data]
+def word_bounds(data: np.ndarray, offsets: np.ndarray, punctuation: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and for each row the index of its first word (one more entry at the end).
+
+    Without ``punctuation``, ASCII signs other than letters and digits separate words.
+    """
+    inside = (_IS_WORD if punctuation else _IS_LETTER)[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
@@ -98,6 +103,15 @@ def runs(words: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
+def text_words(texts: pa.Array, punctuation: bool = True) -> Iterator[tuple[int, np.ndarray]]:
+    """``(row, word hashes)`` of each text."""
+    for row, data, offsets in text_slices(texts):
+        starts, ends, at = word_bounds(data, offsets, punctuation)
+        words = word_hashes(data, starts, ends)
+        for k in range(len(offsets) - 1):
+            yield row + k, words[at[k]:at[k + 1]]
+
+
 def shingles(texts: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[tuple[int, np.ndarray, int]]:
     """``(row, hashes in text order, words)`` of each text.
 
