@@ -95,7 +95,7 @@ def word_margins(letters: np.ndarray, weights: np.ndarray) -> np.ndarray:
     out = np.full(len(letters), -1.0)
     for length in range(3, WINDOW + 1):
         rows = np.flatnonzero(lengths == length)
-        for part in np.array_split(rows, -(-len(rows) // 20_000) or 1):
+        for part in np.array_split(rows, -(-len(rows) // 2_000) or 1):
             if len(part):
                 codes, values = _features(letters[part, :length])
                 out[part] = (weights[codes] * values).sum(axis=1) + weights[-1]
