@@ -164,7 +164,7 @@ def train(pages: list[tuple[list[Block], list[bool]]]) -> PageModel:
     pairs, total = Counter((parent, own) for _, parent, own in rows), Counter(own for *_, own in rows)
     share = lambda sign, own: (signs[sign, own] + 0.5) / (total[own] + 1)
     return PageModel({s: math.log(share(s, True) / share(s, False)) for s in {s for s, _ in signs}},
-                     tuple(math.log((pairs[parent, True] + 1) / (pairs[parent, False] + 1)) for parent in (True, False)))
+                     tuple(math.log((pairs[k, True] + 0.05 * total[k] + 1) / (pairs[k, False] + 0.05 * total[k] + 1)) for k in (True, False)))
 
 
 def main_text(html: str | None, model: PageModel) -> str:
