@@ -141,3 +141,12 @@ def test_relational_basics(spark, folder, raw):
     want = sorted(((a.id, known[a.id], a.age) for a in ages if a.id in known), key=repr)
     got = sorted(((r.id, r.data, r.age) for r in C.contact_age_join(spark, folder).collect()), key=repr)
     assert got == want
+
+
+def test_only_whole_json_texts_parse(spark):
+    from tidemark.functions import json as J
+
+    # Made-up texts: a document followed by something else is not a document.
+    texts = ['{"id":1}', ' {"id":1}\n', '{"id":1} x', '{"id":1}{"id":2}', '{"id":1}]', '{"id":1},', '{"id":1}, {"id":2}', '{"id":1', "", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, t string").select("n", J.is_object("t").alias("ok")).collect()
+    assert [r.n for r in rows if r.ok] == [0, 1]

@@ -224,3 +224,12 @@ def test_changelog_stream_with_state_table_equals_batch_and_survives_replay(spar
     assert changes.count() == 0
     overwrite_buckets(state, f"{tmp_path}/out/state")
     assert written() == want
+
+
+def test_dedup_keeps_first_deliveries_from_a_folder_of_files(spark, sf, tmp_path):
+    from tidemark.sources.tables import read_table
+    from tidemark.streaming.jobs import user_event_dedup
+
+    events = read_table(spark, sf, "user_events")
+    events.repartition(3).write.parquet(f"{tmp_path}/user_events.parquet")
+    assert user_event_dedup(spark, str(tmp_path)).count() == events.select("event_id").distinct().count()

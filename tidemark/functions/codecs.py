@@ -94,9 +94,13 @@ def decode_csv_record(value: str | Column) -> Column:
                     valid.alias("valid"))
 
 
+#: NULLs are written, and timestamps keep their microseconds.
+JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def encode_json(*cols: str) -> Column:
     """UTF-8 JSON object of ``cols`` with NULLs written as ``null``."""
-    return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).cast("binary")
+    return F.to_json(F.struct(*cols), JSON_OPTIONS).cast("binary")
 
 
 def decode_json(value: str | Column, schema: str) -> Column:

@@ -21,8 +21,14 @@ def _c(col: str | Column) -> Column:
 
 
 def parse(text: str | Column) -> Column:
-    """VARIANT of a JSON text; NULL when the text is NULL or not valid JSON."""
-    return F.try_parse_json(_c(text))
+    """VARIANT of a JSON text; NULL when the text is NULL or not one whole valid JSON value.
+
+    The parser ignores what follows the first value, so a text counts as whole
+    only if it is also valid as the one item of a list and as a field's value.
+    """
+    t = _c(text)
+    item, field = (F.try_parse_json(F.concat(F.lit(a), t, F.lit(b))) for a, b in (("[", "]"), ('{"v":', "}")))
+    return F.when(item.isNotNull() & field.isNotNull(), F.try_parse_json(t))
 
 
 def is_object(text: str | Column, doc: Column | None = None) -> Column:

@@ -83,7 +83,8 @@ def chunk_width(df: DataFrame, col: Column, target_rows: int | None = None, hot_
     if not stats or not stats["n"] or stats["lo"] is None:
         return 1
     span = int(stats["hi"]) - int(stats["lo"]) + 1
-    return max(1, int(span * target_rows / max(1.0, stats["n"] * hot_share)) + 1)
+    # A width over the value range makes one chunk; it must fit 64 bits.
+    return min(max(1, int(span * target_rows / max(1.0, stats["n"] * hot_share)) + 1), 1 << 62)
 
 
 def auto_time_chunk(df: DataFrame, ts: str, target_rows: int | None = None) -> Column:

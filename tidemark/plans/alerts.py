@@ -162,10 +162,7 @@ def user_abnormal_changelog(spark: SparkSession, sf_dir: str, out_dir: str | Non
     from tidemark.streaming.snapshot import start_abnormal_changelog
     out = out_dir or run_dir(spark, "user_abnormal_changelog")
     query = start_abnormal_changelog(stream_table(spark, sf_dir, "user_events"), out, available_now=True)
-    query.awaitTermination(900)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError("changelog stream did not finish")
+    query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
     changes = spark.read.parquet(f"{out}/changes")

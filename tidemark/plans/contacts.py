@@ -156,7 +156,8 @@ def contact_name_split(spark: SparkSession, sf_dir: str, sep: str = "i") -> Data
 PARSE_DATA_FUNCTION = """
 CREATE OR REPLACE TEMPORARY FUNCTION parse_data(data STRING)
 RETURNS ARRAY<STRUCT<name: STRING, tel: BIGINT, country: STRING>>
-RETURN CASE WHEN try_parse_json(data) IS NOT NULL AND data RLIKE '^[ \\t\\r\\n]*[{{]' THEN array(named_struct(
+RETURN CASE WHEN try_parse_json('[' || data || ']') IS NOT NULL AND try_parse_json('{{"v":' || data || '}}') IS NOT NULL
+  AND data RLIKE '^[ \\t\\r\\n]*[{{]' THEN array(named_struct(
   'name', {name},
   'tel', {tel},
   'country', {country})) ELSE array() END

@@ -38,7 +38,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of table ``name`` stored as ``folder/name.parquet``."""
+    """Streaming read of table ``name`` stored as ``folder/name.parquet``, one file or a folder of part files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return stream_parts(spark, table_path(folder, name), name, max_files_per_trigger)
     reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

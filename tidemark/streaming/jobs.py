@@ -27,13 +27,14 @@ RECORD_TOPICS = ["acct-events.json", "acct-events.csv", "acct-events.avro"]
 
 
 def dedup_stream(events: DataFrame, key: str = "event_id", time_col: str = "ingest_time",
-                 horizon: str = "1 day") -> DataFrame:
-    """Drop redelivered copies of ``key``; state per key is kept for ``horizon`` of ``time_col``.
+                 horizon: str | None = None) -> DataFrame:
+    """Drop redelivered copies of ``key``, in whatever order the events arrive.
 
-    Copies share ``time_col``, so a copy arriving within the horizon meets the
-    stored key, and one arriving later is behind the watermark and dropped as
-    late; either way it is not emitted twice, and the state stays bounded.
+    The state holds every key seen.  A ``horizon`` of ``time_col`` bounds it for
+    sources that deliver in order: first deliveries later than that are then lost.
     """
+    if horizon is None:
+        return events.dropDuplicates([key])
     return events.withWatermark(time_col, horizon).dropDuplicatesWithinWatermark([key])
 
 
@@ -150,10 +151,7 @@ def streak_state_stream_snapshot(spark: SparkSession, sf_dir: str, threshold: in
     out = run_dir(spark, "streak_state_stream_snapshot")
     query = start_streak_alerts(stream_table(spark, sf_dir, "user_events"), f"{out}/alerts", f"{out}/checkpoint",
                                 threshold, available_now=True)
-    query.awaitTermination(900)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError("streak alert stream did not finish")
+    query.awaitTermination()
     return read_streak_state(spark, f"{out}/checkpoint")
 
 

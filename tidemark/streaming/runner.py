@@ -4,18 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-DEFAULT_TIMEOUT_S = 900
-
-
-def run_available(writer: DataStreamWriter, timeout_s: int = DEFAULT_TIMEOUT_S) -> StreamingQuery:
+def run_available(writer: DataStreamWriter, timeout_s: int | None = None) -> StreamingQuery:
     """Start ``writer`` with an available-now trigger and wait until it has read everything.
 
-    The query stops by itself; if it does not within ``timeout_s`` it is
-    stopped and an error raised, so a stuck stream never hangs the caller.
+    The query stops by itself.  With ``timeout_s``, one that has not stopped by
+    then is stopped and an error raised; without, it may take as long as it needs.
     """
     query = writer.trigger(availableNow=True).start()
     try:
-        finished = query.awaitTermination(timeout_s)
+        finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination() is None
     finally:
         if query.isActive:
             query.stop()
