@@ -59,3 +59,17 @@ def test_page_text():
     model = page_text.train([(blocks, page_text.label_by_markup(blocks))] * 5)
     assert page_text.main_text(page, model) == "A & b\n" + " ".join(["Some long text."] * 9) + "\nMore."
     assert page_text.main_text(None, model) == page_text.main_text("", model) == ""
+
+
+def test_page_text_without_a_marked_article():
+    # Made-up pages: the model learns from one that marks its article and reads one that does not.
+    prose = "The council met on Tuesday to discuss the new bridge, and several residents spoke at length. "
+    marked = ("<body><nav><ul><li><a href=1>Home</a><li><a href=2>News</a><li><a href=3>All</a></ul></nav><div class=ad>Buy it.</div>"
+              f"<article><h1>Title of it</h1><p>{prose * 3}<p>{prose}<p>Short.</p></article><footer>Us and <a href=4>them</a></footer>")
+    page = ("<body class='has-sidebar'><header><h1>Site</h1></header><div id=cookie-notice><p>" + prose + "</div><div class=column><h2>Bridge</h2><p>" + prose * 2
+            + "<ul><li>First point</ul><div class=ad-box>" + prose + "</div><p>" + prose + "<p>End.</p><form>Mail</form></div>"
+            + "<div class=comments>" + f"<p>{prose * 2}</p>" * 9 + "</div><aside><p>" + prose + "</aside><div hidden>" + prose + "</div>")
+    blocks = page_text.read_blocks(marked)
+    model = page_text.train([(blocks, page_text.label_by_markup(blocks))] * 20)
+    one = prose.strip()
+    assert page_text.main_text(page, model).split("\n") == ["Bridge", f"{one} {one}", "First point", one, "End."]

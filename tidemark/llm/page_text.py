@@ -34,8 +34,13 @@ SELF_ENDING = frozenset("p li dt dd option tr td th".split())
 PLAIN = frozenset("body dd div dl dt h1 h2 h3 h4 h5 h6 html li ol p pre table tbody td th tr ul".split())
 CONTENT_NAMES = frozenset("article main content post entry story".split())
 OTHER_NAMES = frozenset(
-    "ad ads advert advertisement aside banner breadcrumb breadcrumbs comment comments consent cookie cookies footer form header menu nav"
-    " navbar navigation newsletter notice pagination popup promo related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+    "ad ads advert advertisement alert aside banner breadcrumb breadcrumbs comment comments consent cookie cookies footer form header menu nav"
+    " copyright disclaimer dialog hidden login modal navbar navigation newsletter notice pagination popup promo related replies respond search share"
+    " sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+
+
+#: Names such as "has-sidebar" speak of other blocks.
+_ABSENT = re.compile(r"\b(has|with|without|no)[-_][a-z]+")
 
 
 class Block:
@@ -74,7 +79,9 @@ class _Reader(HTMLParser):
             self.end_run()
             if tag in SELF_ENDING and self.blocks[self.open[-1]].tag == tag or self.blocks[self.open[-1]].tag == "p":
                 self.open.pop()
-            names = frozenset(re.findall(r"[a-z]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()))
+            names = frozenset(re.findall(r"[a-z]+", _ABSENT.sub(" ", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower())))
+            if any(k == "hidden" or k == "style" and re.search(r"display\s*:\s*none", v or "") for k, v in attrs):
+                names |= {"hidden"}
             self.blocks.append(Block(tag, names, self.open[-1]))
             if tag != "hr":
                 self.open.append(len(self.blocks) - 1)
@@ -108,11 +115,19 @@ def read_blocks(html: str | None) -> list[Block]:
     return reader.blocks
 
 
+def set_aside(blocks: list[Block]) -> list[bool]:
+    """Blocks whose tag or names say that they are no content, and what lies in them, but for an article of its own."""
+    out: list[bool] = []
+    for b in blocks:
+        named = b.tag not in ("html", "body") and bool((b.names | {b.tag}) & OTHER_NAMES)
+        out.append(named or b.parent >= 0 and out[b.parent] and b.tag not in ("article", "main"))
+    return out
+
+
 def _signs(block: Block) -> list[str]:
-    names = block.names | {block.tag}
     out = [] if block.tag in PLAIN else [f"tag {block.tag}"]
     out += [f"size {min(6, int(math.log(block.size + 1)))}", f"linked {round(4 * block.linked / max(1, block.size))}"]
-    return out + ["named content"] * bool(names & CONTENT_NAMES) + ["named other"] * bool(names & OTHER_NAMES)
+    return out + ["named content"] * bool((block.names | {block.tag}) & CONTENT_NAMES)
 
 
 class PageModel(NamedTuple):
@@ -126,7 +141,11 @@ class PageModel(NamedTuple):
 
 
 def marginals(blocks: list[Block], model: PageModel) -> list[float]:
-    """The probability that each block is content, by one pass of messages up the tree and one down."""
+    """The probability that each block is content, by one pass of messages up the tree and one down.
+
+    Blocks set aside by name are known not to be content wherever they stand, so they tell their parents nothing.
+    """
+    known = set_aside(blocks)
     own = [sum(model.weights.get(s, 0.0) for s in _signs(b)) for b in blocks]
     own[0] -= 10.0  # a page as a whole is not its article
     chance = [1 / (1 + math.exp(-x)) for x in model.same]
@@ -140,25 +159,36 @@ def marginals(blocks: list[Block], model: PageModel) -> list[float]:
 
     inner, message = own[:], [0.0] * len(blocks)
     for k in range(len(blocks) - 1, 0, -1):
-        message[k] = passed(inner[k], True)
+        message[k] = 0.0 if known[k] else passed(inner[k], True)
         inner[blocks[k].parent] += message[k]
     whole = inner[:]
     for k in range(1, len(blocks)):
-        whole[k] = inner[k] + passed(whole[blocks[k].parent] - message[k], False)
+        whole[k] = -30.0 if known[k] else inner[k] + passed(whole[blocks[k].parent] - message[k], False)
     return [1 / (1 + math.exp(-max(-30.0, min(30.0, x)))) for x in whole]
 
 
 def label_by_markup(blocks: list[Block]) -> list[bool] | None:
-    """Labels of a page that marks its own article: blocks within it and not within anything named otherwise."""
+    """Labels of a page that marks its own article: blocks within it that are not set aside."""
     labels: list[bool] = []
-    for b in blocks:
-        names = b.names | {b.tag}
-        labels.append(not names & OTHER_NAMES and (b.tag in ("article", "main") or b.parent >= 0 and labels[b.parent]))
+    for b, aside in zip(blocks, set_aside(blocks), strict=True):
+        labels.append(not aside and (b.tag in ("article", "main") or b.parent >= 0 and labels[b.parent]))
     return labels if any(labels) else None
 
 
+def _unmarked(block: Block) -> Block:
+    """The block as it would stand on a page whose tags and names say nothing."""
+    plain = Block("div" if block.tag in CONTENT_NAMES | OTHER_NAMES else block.tag, frozenset(), block.parent)
+    plain.parts, plain.size, plain.linked = block.parts, block.size, block.linked
+    return plain
+
+
 def train(pages: list[tuple[list[Block], list[bool]]]) -> PageModel:
-    """Count how often signs come with content and without, and how often content lies within content and without."""
+    """Count how often signs come with content and without, and how often content lies within content and without.
+
+    Each page counts twice, the second time without telling tags and names, so that
+    the size and links of blocks carry pages that do not mark their article.
+    """
+    pages = pages + [([_unmarked(b) for b in blocks], labels) for blocks, labels in pages]
     rows = [(b, labels[b.parent] if b.parent >= 0 else None, own) for blocks, labels in pages for b, own in zip(blocks, labels, strict=True)]
     signs = Counter((s, own) for b, _, own in rows for s in _signs(b))
     pairs, total = Counter((parent, own) for _, parent, own in rows), Counter(own for *_, own in rows)
