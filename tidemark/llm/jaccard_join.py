@@ -14,6 +14,7 @@ of each set's prefix, its rarest shingles, which any linked pair must share:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
 from tidemark.llm.shingles import mix, shingles
-from tidemark.session import materialized
+from tidemark.session import materialized, run_dir
 
 #: At most this many shingles count as common; they are ordered last.  The order changes costs, never results.
 COMMON_SHINGLES = 1 << 19
@@ -104,8 +105,23 @@ def _meeting_blocks(entries: DataFrame, percent: int, group: str) -> DataFrame:
             .select("token", F.col("x.block").alias("block"), F.col("y.block").alias("other_block")))
 
 
+def _by_document(texts: DataFrame) -> DataFrame:
+    """``texts`` written in buckets of ``doc_id``, so that joins on it fetch texts without shuffling them all."""
+    spark, name = texts.sparkSession, f"texts_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (texts.repartition(buckets, "doc_id").write.bucketBy(buckets, "doc_id").format("parquet")
+     .option("path", run_dir(spark, "materialized/candidate_texts")).saveAsTable(name))
+    written = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # the catalog entry only; the files stay
+    return written
+
+
 def _overlaps(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """``(a, b, shared, linked)`` of each pair of documents, counted on the shingle sets of their whole texts."""
+    """``(a, b, shared, linked)`` of each pair of documents, counted on the shingle sets of their whole texts.
+
+    Only texts of the pairs move.  Those of ``a`` are written apart, so that a leader
+    with very many followers can be split by the join.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,9 +131,11 @@ def _overlaps(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
             yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b"), "shared": shared,
                                    "linked": 100 * shared >= percent * (both - shared)})
 
-    left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
+    pairs = materialized(pairs.select("a", "b"), "compared_pairs")
+    left = materialized(texts.join(pairs.select(F.col("a").alias("doc_id")).distinct().hint("shuffle_hash"), "doc_id", "left_semi")
+                        .select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "leader_texts")
     right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    joined = pairs.select("a", "b").join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b")
+    joined = right.join(pairs.hint("shuffle_hash"), "b").join(left, "a").select("a", "b", "text_a", "text_b")
     return materialized(joined.mapInArrow(count, "a long, b long, shared long, linked boolean"), "overlaps")
 
 
@@ -151,7 +169,7 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     open_blocks = open_blocks.select("token", "block").union(open_blocks.select("token", "other_block")).distinct()
     index = materialized(index.join(open_blocks, ["token", "block"], "left_semi"), "shingle_index")
     members = index.select("doc_id").distinct()
-    texts = materialized(docs.select("doc_id", "text").join(members.hint("shuffle_hash"), "doc_id", "left_semi"), "candidate_texts")
+    texts = _by_document(docs.select("doc_id", "text").join(members.hint("shuffle_hash"), "doc_id", "left_semi"))
 
     state = members.select("doc_id", F.col("doc_id").alias("component_id"))
     counted = None
