@@ -127,6 +127,16 @@ def test_benchmark_copies_are_found_edited_and_exact(spark):
     assert decontamination.benchmark_copies(spark.createDataFrame(rows, "doc_id long, text string"), items.limit(0)).count() == 0
 
 
+def test_shared_edited_copies_are_found_beside_an_exact_one(spark):
+    # Invented texts: many documents hold the same edited copy, one quotes the item.
+    item = " ".join(f"w{k}" for k in range(40))
+    edited = " ".join("other" if k % 8 == 7 else f"w{k}" for k in range(40))
+    rows = [(0, f"before {item} after"), *((k, f"{k} {edited} {k}") for k in range(1, 61))]
+    found = decontamination.benchmark_copies(spark.createDataFrame(rows, "doc_id long, text string"),
+                                             spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert {r.doc_id: r.score for r in found.collect()} == {0: 1.0} | dict.fromkeys(range(1, 61), 33 / 40)
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for result in (jaccard_join.similar_documents(none), repeated_passages.without_repeats(none), mixing.with_copies(none),

@@ -1,32 +1,32 @@
-"""Benchmark decontamination: rare n-gram seeds find candidates, local alignment scores them.
-
-A passage that repeats a test item, even edited, keeps some run of five words.
-Such seeds join documents to items; the seeds that are common for their item are
-left out, since a document that copies the item holds rarer ones too.  The whole
-text of each candidate is then aligned with the item by the Smith-Waterman
-recurrence over words, so replaced, inserted and dropped words lower the score
-instead of hiding the copy.
+"""Benchmark decontamination: shared words and word pairs find candidates, local alignment scores them.
+
+The Smith-Waterman recurrence over words scores how much of a test item a text
+repeats, so replaced, inserted and dropped words lower the score instead of hiding
+the copy.  A text is aligned wherever it can reach the wanted score at all: a score
+bounds the number of edits, and so from below the words and the pairs of
+neighbouring words that a copy shares with its item.  Nothing is left out for being
+frequent, and the result is that of aligning every text with every item.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.shingles import SHINGLE_WORDS, runs, text_words
-from tidemark.session import materialized
+from tidemark.llm.shingles import runs, text_words
 
-#: Seeds sent to the workers at once; a larger benchmark is searched in several passes.
-SEEDS_PER_PASS = 1 << 20
-#: A seed is rare when it is in at most this many times as many documents as its item's median seed.
-RARE_FACTOR = 10
+#: Bytes of items sent to the workers at once; a larger benchmark is searched in several passes.
+BYTES_PER_PASS = 8 << 20
 #: Alignment scores: a matching word adds 1, a replaced, inserted or dropped one takes this.
 PENALTY = 0.5
 MIN_SCORE = 0.6
+#: Keeps rounding from turning a bound that is just met into one that is missed.
+_ROUNDING = 1e-6
 
 
 def alignment_score(item: np.ndarray, text: np.ndarray, penalty: float = PENALTY) -> float:
@@ -46,50 +46,85 @@ def alignment_score(item: np.ndarray, text: np.ndarray, penalty: float = PENALTY
     return best / len(item)
 
 
-def _seeds(words: np.ndarray) -> np.ndarray:
-    """Distinct runs of five words; a shorter text is one run."""
-    return np.unique(runs(words, min(SHINGLE_WORDS, max(1, len(words)))))
+class _Items(NamedTuple):
+    """Test items, and an index from seeds to the items that hold them.
 
+    Seeds are pairs of neighbouring words, or single words for items so short that
+    a copy need not keep a pair.  ``owners`` lists an item once for each place of
+    the seed in it; those of seed ``k`` start at ``first[k]``.  A copy of an item
+    shares at least ``least`` of its seeds.
+    """
 
-def _item_seeds(items: DataFrame) -> DataFrame:
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seeds = [_seeds(words).view(np.int64) for _, words in text_words(batch.column("text"), punctuation=False)]
-            yield pa.record_batch({"item_id": batch.column("item_id").cast(pa.int64()), "seeds": pa.array(seeds, pa.list_(pa.int64()))})
-
-    return materialized(items.select("item_id", "text").mapInArrow(build, "item_id long, seeds array<long>")
-                        .select("item_id", F.explode("seeds").alias("seed")).distinct(), "item_seeds")
+    ids: list[int]
+    words: list[np.ndarray]
+    seeds: np.ndarray
+    first: np.ndarray
+    owners: np.ndarray
+    least: np.ndarray
+
+
+def _index(ids: list[int], texts: pa.Array, min_score: float) -> _Items:
+    words = [own for _, own in text_words(texts, punctuation=False)]
+    sizes = np.array([len(own) for own in words], float)
+    # With M words matched there are at most (M - min_score * size) / PENALTY edits, each of which parts one pair.
+    pairs = sizes - 1 - (1 - min_score) * sizes / PENALTY
+    least = np.where(pairs > _ROUNDING, pairs, min_score * sizes) - _ROUNDING
+    seeds = [runs(own, 2 if many > _ROUNDING else 1) for own, many in zip(words, pairs, strict=True)]
+    owners = np.repeat(np.arange(len(words)), [len(own) for own in seeds])
+    known, at = np.unique(np.concatenate(seeds), return_inverse=True)
+    return _Items(ids, words, known, np.searchsorted(np.sort(at), np.arange(len(known) + 1)), owners[np.argsort(at, kind="stable")], least)
+
+
+def _candidates(text: np.ndarray, items: _Items) -> np.ndarray:
+    """Indices of the items of which ``text`` holds enough seeds."""
+    own = np.concatenate([runs(text, 1), runs(text, 2)])
+    place = np.minimum(np.searchsorted(items.seeds, own), len(items.seeds) - 1)
+    place = np.unique(place[items.seeds[place] == own])
+    count = items.first[place + 1] - items.first[place]
+    at = np.arange(count.sum()) + np.repeat(items.first[place] - np.cumsum(count) + count, count)
+    found, shared = np.unique(items.owners[at], return_counts=True)
+    return found[shared >= items.least[found]]
+
+
+def copy_score(item: np.ndarray, text: np.ndarray, min_score: float) -> float:
+    """The alignment score of ``item`` within ``text`` if it reaches ``min_score``, else some lower value.
+
+    Only the stretches of the text are aligned that share enough words and pairs with the item.
+    """
+    size = len(item)
+    span = int(np.ceil(size + (1 - min_score) * size / PENALTY))
+    shared = np.isin(text, item)
+    pairs = np.append(np.isin(runs(text, 2), runs(item, 2)), False)
+    ends = np.minimum(np.arange(len(text)) + span, len(text))
+    matched, kept = (np.concatenate([[0], np.cumsum(x)]) for x in (shared, pairs))
+    matched, kept = np.minimum(matched[ends] - matched[:-1], size), kept[ends] - kept[:-1]
+    start = np.flatnonzero(shared & (matched >= min_score * size - _ROUNDING)
+                           & (kept + (1 / PENALTY - 1) * matched >= min_score * size / PENALTY - 1 - _ROUNDING))
+    if not len(start):
+        return 0.0
+    apart = np.flatnonzero(start[1:] > ends[start[:-1]]) + 1
+    return max(alignment_score(item, text[part[0]:ends[part[-1]]]) for part in np.split(start, apart))
 
 
-def _documents_with(docs: DataFrame, seeds: np.ndarray) -> DataFrame:
-    """``(doc_id, text, seeds)`` of the documents that hold any of the sorted ``seeds``."""
-    sought = docs.sparkSession.sparkContext.broadcast(seeds)
+def _search(docs: DataFrame, items: _Items, min_score: float) -> DataFrame:
+    """``(doc_id, item_id, score)`` of the copies of ``items``."""
+    sought = docs.sparkSession.sparkContext.broadcast(items)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = sought.value
-        for batch in batches:
-            rows, found = [], []
-            for row, words in text_words(batch.column("text"), punctuation=False):
-                own = runs(words, min(SHINGLE_WORDS, max(1, len(words))))
-                hits = own[known[np.minimum(np.searchsorted(known, own), len(known) - 1)] == own]
-                if len(hits):
-                    rows.append(row)
-                    found.append(np.unique(hits).view(np.int64))
-            kept = batch.take(pa.array(rows, pa.int64()))
-            yield pa.record_batch({"doc_id": kept.column("doc_id").cast(pa.int64()), "text": kept.column("text").cast(pa.string()),
-                                   "seeds": pa.array(found, pa.list_(pa.int64()))})
-
-    return docs.select("doc_id", "text").mapInArrow(find, "doc_id long, text string, seeds array<long>")
-
-
-def _score(pairs: DataFrame) -> DataFrame:
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        items = sought.value
         for batch in batches:
-            texts, items = (text_words(batch.column(c), punctuation=False) for c in ("text", "item"))
-            scores = [alignment_score(item, text) for (_, text), (_, item) in zip(texts, items, strict=True)]
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "item_id": batch.column("item_id"), "score": pa.array(scores, pa.float64())})
+            rows, found, scores = [], [], []
+            for row, text in text_words(batch.column("text"), punctuation=False):
+                for k in _candidates(text, items):
+                    score = copy_score(items.words[k], text, min_score)
+                    if score >= min_score:
+                        rows.append(row)
+                        found.append(items.ids[k])
+                        scores.append(score)
+            yield pa.record_batch({"doc_id": batch.column("doc_id").take(pa.array(rows, pa.int64())).cast(pa.int64()),
+                                   "item_id": pa.array(found, pa.int64()), "score": pa.array(scores, pa.float64())})
 
-    return pairs.select("doc_id", "item_id", "text", "item").mapInArrow(align, "doc_id long, item_id long, score double")
+    return docs.select("doc_id", "text").mapInArrow(find, "doc_id long, item_id long, score double")
 
 
 def benchmark_copies(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -97,30 +132,20 @@ def benchmark_copies(docs: DataFrame, items: DataFrame, min_score: float = MIN_S
 
     ``docs(doc_id, text)`` are searched whole for ``items(item_id, text)``.  Case and
     ASCII punctuation are ignored.  ``score`` is the best alignment's score as a
-    share of the item's own.  An item of fewer than five words is found only in
-    texts that consist of it.  Rows without text or id, and empty tables, give no row.
+    share of the item's own; every pair that reaches ``min_score``, which is over 0,
+    is found, whatever the item's length.  Rows without text or id, and empty
+    tables, give no row.
     """
-    items = items.where("item_id is not null and text is not null")
+    items = items.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text")
     docs = docs.where("doc_id is not null and text is not null")
-    seeds = _item_seeds(items)
-    passes = -(-seeds.count() // SEEDS_PER_PASS)
-    found = None
+    passes = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_PASS)
+    found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, score double")
     for part in range(passes):
-        own = seeds.where(F.pmod(F.xxhash64("seed"), F.lit(passes)) == part).select("seed").distinct().toPandas()["seed"]
-        hits = _documents_with(docs, np.sort(own.to_numpy(np.int64).view(np.uint64)))
-        found = hits if found is None else found.unionByName(hits)
-    if found is None:
-        return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, score double")
-    found = materialized(found, "seed_hits")
-    held = found.select("doc_id", F.explode("seeds").alias("seed"))
-    spread = held.groupBy("seed").agg(F.count("*").alias("docs")).join(seeds, "seed")
-    usual = spread.groupBy("item_id").agg(F.percentile_approx("docs", 0.5).alias("usual"))
-    rare = spread.join(usual, "item_id").where(F.col("docs") <= RARE_FACTOR * F.col("usual")).select("seed", "item_id")
-    pairs = held.join(rare, "seed").select("doc_id", "item_id").distinct()
-    texts = found.select("doc_id", "text").dropDuplicates(["doc_id", "text"])
-    candidates = pairs.join(texts, "doc_id").join(items.select("item_id", F.col("text").alias("item")), "item_id")
-    return (_score(candidates).where(F.col("score") >= min_score)
-            .groupBy("doc_id", "item_id").agg(F.max("score").alias("score")))
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == part).toArrow()
+        index = _index(own["item_id"].to_pylist(), own["text"], min_score)
+        if len(index.seeds):
+            found = found.unionByName(_search(docs, index, min_score))
+    return found.groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
 
 
 def benchmark_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
