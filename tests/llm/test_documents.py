@@ -137,6 +137,29 @@ def test_shared_edited_copies_are_found_beside_an_exact_one(spark):
     assert {r.doc_id: r.score for r in found.collect()} == {0: 1.0} | dict.fromkeys(range(1, 61), 33 / 40)
 
 
+def test_copies_without_an_unchanged_run_are_found(spark):
+    # Invented texts: every fifth word replaced, a word put in after every second one, and items of a few words.
+    words = [f"w{k}" for k in range(40)]
+    rows = [(1, " ".join("other" if k % 5 == 4 else w for k, w in enumerate(words))),
+            (2, " ".join(w + " more" * (k % 2) for k, w in enumerate(words))),
+            (3, "They asked: who was Ada Byron? Nobody knew."), (4, "who else was out there, Ada or Byron"), (5, "nothing of it")]
+    items = spark.createDataFrame([(7, " ".join(words)), (8, "Who was Ada Byron"), (9, "knew")], "item_id long, text string")
+    found = decontamination.benchmark_copies(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 7), (2, 7), (3, 8), (3, 9)}
+
+
+def test_benchmark_copies_are_all_pairs_that_align(spark):
+    # Invented texts over few words, so that many pairs come close to the wanted score.
+    few = [f"w{k}" for k in range(9)]
+    items = [" ".join(RNG.choice(few) for _ in range(n)) for n in range(1, 25)]
+    texts = [" ".join(w for w in RNG.choice(items).split() * 2 + RNG.choices(few, k=9) if RNG.random() < 0.8) for _ in range(80)]
+    words = lambda text: np.array([int(w[1:]) for w in text.split()])
+    true = {(i, j): score for i, a in enumerate(texts) for j, b in enumerate(items) if (score := decontamination.alignment_score(words(b), words(a))) >= 0.6}
+    found = decontamination.benchmark_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                             spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id): r.score for r in found} == true
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for result in (jaccard_join.similar_documents(none), repeated_passages.without_repeats(none), mixing.with_copies(none),
