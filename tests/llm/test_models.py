@@ -1,6 +1,7 @@
 """Operators with trained models: held-out accuracy, recall against brute force, and invented pages."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidemark.llm import page_text, site_quality, toxicity, vector_links
@@ -44,6 +45,14 @@ def test_toxicity_on_held_out_texts_and_spellings(spark, labelled):
     assert min(scores[1], scores[2]) > 0.7 > 0.5 > max(scores[3], scores[4])
 
 
+def test_spaced_words_end_with_their_text():
+    # Made-up texts; "f l u m p h" stands for a spaced insult.
+    texts = ["plan b", "f l u m p h", "x y", "", "z", "a b c", "f l u m p h and i", "o k"]
+    scorer = toxicity.Scorer(np.random.default_rng(3).normal(size=toxicity.TRIPLES + 1))
+    alone = [scorer.margins(pa.array([text]))[0] for text in texts]
+    assert scorer.margins(pa.array(texts)).tolist() == pytest.approx(alone)
+
+
 def test_quality_shrinks_small_sites(spark, labelled):
     labels = labelled.select("doc_id", (1 - labelled.toxic).alias("quality"))
     out = site_quality.document_quality(labelled, labels).toPandas()

@@ -116,11 +116,12 @@ def _windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     offsets = np.concatenate([[0], np.cumsum(kept)])[offsets]
     data = data[kept]
     starts, ends, at = word_bounds(data, offsets)
-    single = np.concatenate([[False], ends - starts == 1, [False]])
-    single[at[1:-1] + 1] &= True
-    edge = np.flatnonzero(single[1:] != single[:-1]).reshape(-1, 2)
-    edge = edge[edge[:, 1] - edge[:, 0] >= 3]
     row = np.repeat(np.arange(len(at) - 1), np.diff(at))
+    # Runs of single letters end with their text.
+    single = np.where(ends - starts == 1, row, -1)
+    edge = np.flatnonzero(np.diff(single, prepend=-2, append=-2))
+    edge = np.column_stack([edge[:-1], edge[1:]])
+    edge = edge[(single[edge[:, 0]] >= 0) & (edge[:, 1] - edge[:, 0] >= 3)]
     if len(edge):
         joined = [data[starts[a:b]] for a, b in edge]
         extra = np.cumsum([0, *map(len, joined)]) + len(data)
