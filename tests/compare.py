@@ -11,7 +11,7 @@ import pandas as pd
 
 
 def _norm_value(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
         return None if v != v else round(v, 3)

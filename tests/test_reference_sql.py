@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import duckdb_rows, spark_rows
-from tidemark.plans import alerts, events, prices
+from tidemark.plans import alerts, events, incidents, prices
 
 CASES = [
     (alerts.abnormal_streak_alerts, alerts.STREAK_ALERTS_SQL),
@@ -12,6 +12,9 @@ CASES = [
     (alerts.user_longest_streak, alerts.LONGEST_STREAK_SQL),
     (alerts.daily_alert_summary, alerts.DAILY_ALERT_SUMMARY_SQL),
     (alerts.user_abnormal_changelog, alerts.ABNORMAL_CHANGELOG_SQL),
+    (incidents.alert_incidents, incidents.INCIDENTS_SQL),
+    (incidents.users_on_alert_totals, incidents.ON_ALERT_TOTALS_SQL),
+    (incidents.user_alert_sessions, incidents.ALERT_SESSIONS_SQL),
     (events.event_tumbling_count, events.TUMBLING_COUNT_SQL),
     (events.event_sliding_count, events.SLIDING_COUNT_SQL),
     (events.event_session_count, events.SESSION_COUNT_SQL),

@@ -5,8 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import null_safe_key, preceding_rows_aggregate, prefix_aggregate
-from tidemark.operators.streaks import with_streaks
+from tidemark.operators.scan import CHUNK, null_safe_key, preceding_rows_aggregate, prefix_aggregate, with_chunks
+from tidemark.operators.streaks import with_runs, with_streaks
 from tidemark.operators.topk import top_k_per_key
 
 
@@ -90,3 +90,33 @@ def test_top_k_keeps_ties(spark):
     df = spark.createDataFrame(rows, "k STRING, id BIGINT, v BIGINT")
     got = sorted((r.k, r.rank, r.v) for r in top_k_per_key(df, ["k"], F.col("v").desc(), 2, "id", 3).collect())
     assert got == [("x", 1, 9), ("x", 2, 9), ("y", 1, 4)]
+
+
+def test_an_outlying_time_does_not_merge_the_chunks_of_a_hot_key(spark):
+    # The hot key has one row of 1970 and 2,000 within minutes, most of them in the last seconds.
+    rows = [("hot", 0)] + [("hot", 1_773_000_000 + int(900 * (k / 2000) ** 0.1)) for k in range(2000)] + [(f"k{k}", k) for k in range(300)]
+    df = spark.createDataFrame([(k, t, i) for i, (k, t) in enumerate(rows)], "k STRING, t BIGINT, id BIGINT")
+    cut = with_chunks(df.withColumn("t", F.timestamp_seconds("t")), ["k"], "t", target_rows=100)
+    sizes = {(r.k, r[CHUNK]): r["count"] for r in cut.groupBy("k", CHUNK).count().collect()}
+    assert sum(sizes.values()) == len(rows)
+    assert len([k for k, _ in sizes if k == "hot"]) > 10 and max(sizes.values()) < 400
+    assert all(chunk == 0 for k, chunk in sizes if k != "hot")
+    ranges = sorted((r.lo, r.hi) for r in cut.where("k = 'hot'").groupBy(CHUNK).agg(F.min("t").alias("lo"), F.max("t").alias("hi")).collect())
+    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+@pytest.mark.parametrize("target", ["5", "1000"])
+def test_runs_match_loop(spark, target):
+    rows = [r for r in _rows(5) if r[0]]
+    df = spark.createDataFrame(rows, "k STRING, id BIGINT, t BIGINT, v BIGINT, f BOOLEAN")
+    spark.conf.set("spark.tidemark.chunkRows", target)
+    try:
+        got = {r.id: (r.before, r.streak, r.run) for r in with_runs(df, "k", ["t", "id"], F.col("f")).collect()}
+    finally:
+        spark.conf.unset("spark.tidemark.chunkRows")
+    for group in _by_key(rows).values():
+        before = run = 0
+        for r in group:
+            streak = before + 1 if r[4] else 0
+            assert got[r[1]] == (before, streak, run)
+            before, run = streak, run + (not r[4])

@@ -98,6 +98,39 @@ def auto_seq_chunk(df: DataFrame, seq: str, target_rows: int | None = None) -> C
     return floor_div(F.col(seq).cast("bigint"), chunk_width(df, F.col(seq).cast("bigint"), target_rows))
 
 
+#: Cut points measured for a key at most; one with more rows than they allow for gets larger chunks.
+CUTS = 1000
+
+
+def with_chunks(df: DataFrame, keys: Sequence[str], col: str, target_rows: int | None = None) -> DataFrame:
+    """``df`` with a chunk number (``CHUNK``) by the leading order column ``col``, for keys too large for one task.
+
+    Keys are counted, and only those of more than ``target_rows`` rows are cut, at
+    the quantiles of their own values, so neither an outlying value nor an uneven
+    rate makes a chunk large.  All other keys are one chunk each.  Without ``keys``
+    the whole table is cut.  There are at most two cut points per ``target_rows``
+    rows of the table, and they are broadcast.  ``df`` is read up to three times, so
+    pass a written table.
+    """
+    if target_rows is None:
+        target_rows = int(df.sparkSession.conf.get(CHUNK_ROWS_CONF, str(CHUNK_ROWS)))
+    large = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > target_rows)
+    if large.isEmpty():
+        return df.withColumn(CHUNK, F.lit(0).cast("bigint"))
+    value = F.unix_micros(col) if df.schema[col].dataType.typeName() == "timestamp" else F.col(col).cast("bigint")
+    same = [F.col(f"_hot.{k}") == F.col(f"_all.{k}") for k in keys]
+    hot = large.alias("_hot")
+    quantiles = (df.alias("_all").join(F.broadcast(hot), same or None, "inner" if keys else "cross")
+                 .groupBy(*[F.col(f"_all.{k}") for k in keys])
+                 .agg(F.max("_rows").alias("_rows"), F.percentile_approx(value, [k / CUTS for k in range(1, CUTS)], 10 * CUTS).alias("_q")))
+    chunks = f"least({CUTS}, ceil(_rows / {target_rows}))"
+    cuts = quantiles.select(*keys, F.expr(f"array_distinct(transform(sequence(1, {chunks} - 1), k -> _q[cast(k * {CUTS} div {chunks} as int) - 1]))").alias("_cuts"))
+    cuts = cuts.alias("_hot")
+    chunk = F.coalesce(F.size(F.filter("_cuts", lambda cut: cut <= value)), F.lit(0)).cast("bigint")
+    joined = df.alias("_all").join(F.broadcast(cuts), same or None, "left" if keys else "cross")
+    return joined.select("_all.*", F.when(F.col("_cuts").isNull(), 0).otherwise(chunk).cast("bigint").alias(CHUNK))
+
+
 def seq_chunk(seq: str | Column, width: int) -> Column:
     """Chunk number of an ascending sequence number: ranges of ``width`` values."""
     c = F.col(seq) if isinstance(seq, str) else seq

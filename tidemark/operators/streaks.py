@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.scan import CHUNK, with_chunks
+
 
 def with_streaks(df: DataFrame, key: str, order: Sequence[str], flag: Column, chunk: Column,
                  dedup_on: str | None = None, keep: Sequence[str] = (), out: str = "streak") -> DataFrame:
@@ -64,3 +66,33 @@ def with_streaks(df: DataFrame, key: str, order: Sequence[str], flag: Column, ch
     return (rows.join(carry, on=part, how="left")
                 .withColumn(out, streak.cast("int"))
                 .drop("_chunk", "_flag", "_pos", "_reset", "_carry"))
+
+
+def with_runs(df: DataFrame, key: str, order: Sequence[str], flag: Column) -> DataFrame:
+    """``df`` with each row's place among its key's runs of consecutive flagged rows.
+
+    ``before`` is the number of flagged rows directly before this one, ``streak`` the
+    counter after it, and ``run`` the number of unflagged rows before it.  The rows of
+    one key and ``run`` are thus a longest run of flagged rows, if any, and the
+    unflagged row that ended it.  A NULL ``flag`` is unflagged; keys must not be NULL.
+    Rows are sorted once, within chunks (see :func:`~tidemark.operators.scan.with_chunks`).
+    """
+    rows = with_chunks(df, [key], order[0]).withColumn("_flag", F.coalesce(flag, F.lit(False)))
+    part = [key, CHUNK]
+    within = Window.partitionBy(*part).orderBy(*order)
+    earlier = within.rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_pos", F.row_number().over(within))
+    rows = (rows.withColumn("_reset", F.max(F.when(~F.col("_flag"), F.col("_pos"))).over(earlier))
+                .withColumn("_resets", F.count(F.when(~F.col("_flag"), 1)).over(earlier)))
+    chunks = rows.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"), F.max(F.when(~F.col("_flag"), F.col("_pos"))).alias("_last"),
+                                     F.count(F.when(~F.col("_flag"), 1)).alias("_k"))
+    ahead = Window.partitionBy(key).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    zero = F.lit(0).cast("bigint")
+    chunks = chunks.withColumn("_start", F.coalesce(F.sum("_n").over(ahead), zero))
+    carried = chunks.select(*part, (F.col("_start") - F.coalesce(F.max(F.col("_start") + F.col("_last")).over(ahead), zero)).alias("_open"),
+                            F.coalesce(F.sum("_k").over(ahead), zero).alias("_done"))
+    before = F.when(F.col("_reset").isNull(), F.col("_open") + F.col("_pos") - 1).otherwise(F.col("_pos") - 1 - F.col("_reset"))
+    return (rows.join(carried, part).withColumn("before", before)
+                .withColumn("streak", F.when(F.col("_flag"), F.col("before") + 1).otherwise(zero))
+                .withColumn("run", F.col("_done") + F.col("_resets"))
+                .select(*df.columns, "before", "streak", "run"))
