@@ -139,3 +139,25 @@ def decode_csv_message(value):
     if a is None or not re.fullmatch(r"[+-]?[0-9]+", a) or not -(2 ** 31) <= int(a) < 2 ** 31:
         return None, None, False
     return int(a), b, True
+
+
+def decode_avro_message(value):
+    """``(id, name, valid)`` of a record of an ``int`` and a ``string``, read byte by byte."""
+    data = bytes(value)
+
+    def number(place, longest, bits):
+        total = 0
+        for k, byte in enumerate(data[place:place + longest]):
+            total += (byte & 127) << 7 * k
+            if byte < 128:
+                return (None, None) if total >> bits else ((total >> 1) ^ -(total & 1), place + k + 1)
+        return None, None
+
+    key, place = number(0, 5, 32)
+    size, place = number(place, 10, 64) if place else (None, None)
+    if size is None or size < 0 or place + size != len(data):
+        return None, None, False
+    try:
+        return key, data[place:].decode(), True
+    except UnicodeDecodeError:
+        return None, None, False

@@ -3,7 +3,7 @@
 import pytest
 
 from tests import reference as R
-from tidemark.functions.codecs import decode_avro_record, encode_avro_record
+from tidemark.functions import avro
 from tidemark.plans import messages as M
 from tidemark.sources.tables import read_table
 
@@ -33,23 +33,35 @@ def test_csv_decode(spark, folder):
 
 
 def test_avro_decode(spark, folder):
-    def ref(v):
-        rec = decode_avro_record(bytes(v), ["int", "string"])
-        return (rec[0], rec[1], True) if rec else (None, None, False)
-    want = {(p, o): ref(v) for p, o, v in _topic(spark, folder, M.AVRO_TOPIC)}
+    want = {(p, o): R.decode_avro_message(v) for p, o, v in _topic(spark, folder, M.AVRO_TOPIC)}
     got = _decoded(M.avro_messages_decode(spark, folder))
     assert got == want
     assert sum(v[2] for v in got.values()) > 0
 
 
-def test_avro_record_codec():
-    for rec in [(0, ""), (-1, "a"), (2 ** 31 - 1, "é" * 300), (-(2 ** 31), "x,y\n")]:
-        assert decode_avro_record(encode_avro_record(rec, ["int", "string"]), ["int", "string"]) == list(rec)
-    good = encode_avro_record((5, "ab"), ["int", "string"])
-    assert decode_avro_record(good + b"\x00", ["int", "string"]) is None
-    assert decode_avro_record(good[:-1], ["int", "string"]) is None
-    assert decode_avro_record(encode_avro_record((2 ** 31, "a"), ["long", "string"]), ["int", "string"]) is None
-    assert decode_avro_record(b"\x02\x02\xff", ["int", "string"]) is None
+# Records and their bytes, worked out by hand from the encoding's rules.
+AVRO_RECORDS = [
+    ((0, ""), "0000"), ((-1, "a"), "010261"), ((1, "foo"), "0206666F6F"), ((64, "é"), "800104C3A9"), ((-64, "\x00"), "7F0200"),
+    ((2147483647, "x"), "FEFFFFFF0F0278"), ((-2147483648, "x"), "FFFFFFFF0F0278"), ((150, "z" * 64), "AC028001" + "7A" * 64)]
+#: Cut off, a byte too many, an id over 32 bits, an endless id, a negative length, a length beyond the end, invalid UTF-8, nothing.
+AVRO_INVALID = ["0202", "000000", "808080801000", "808080808080", "0001", "000661", "0002FF", "", "80", "00FEFFFFFFFFFFFFFFFF01", "FFFFFFFFFF0F0278"]
+
+
+def test_avro_records_have_the_bytes_of_the_encoding(spark):
+    rows = [(k, *record, bytes.fromhex(data)) for k, (record, data) in enumerate(AVRO_RECORDS)]
+    df = spark.createDataFrame(rows, "k INT, id INT, name STRING, data BINARY")
+    for r in df.select("k", avro.encode(M.RECORD_FIELDS, "id", "name").alias("data"), avro.decode(M.RECORD_FIELDS, "data").alias("r")).collect():
+        assert (bytes(r.data).hex().upper(), tuple(r.r)) == (AVRO_RECORDS[r.k][1], (*AVRO_RECORDS[r.k][0], True))
+
+
+def test_invalid_avro_records(spark):
+    df = spark.createDataFrame([(bytes.fromhex(data),) for data in AVRO_INVALID] + [(None,)], "data BINARY")
+    assert {tuple(r.r) for r in df.select(avro.decode(M.RECORD_FIELDS, "data").alias("r")).collect()} == {(None, None, False)}
+
+
+def test_avro_needs_no_python_in_the_plan(spark, folder):
+    plan = M.avro_messages_decode(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Arrow" not in plan
 
 
 def test_csv_reference_rules():

@@ -8,8 +8,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests import reference as R
-from tidemark.functions.codecs import (decode_avro_record, decode_csv, decode_csv_record, decode_json,
-                                       encode_avro_record, encode_csv, encode_json)
+from tidemark.functions import avro
+from tidemark.functions.codecs import decode_csv, decode_csv_record, decode_json, encode_csv, encode_json
 from tidemark.plans.contacts import country_changelog_stats, country_contact_stats
 from tidemark.streaming.streaks import streaks_after
 
@@ -25,9 +25,13 @@ def test_streak_counter_is_a_loop(flags, carry):
     assert streaks_after(np.array(flags), carry).tolist() == want
 
 
-@given(st.integers(-(2 ** 31), 2 ** 31 - 1), st.text(max_size=50))
-def test_avro_decode_undoes_encode(i, name):
-    assert decode_avro_record(encode_avro_record((i, name), ["int", "string"]), ["int", "string"]) == [i, name]
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.integers(-(2 ** 63), 2 ** 63 - 1), TEXT.filter(lambda t: t is not None), st.integers(-(2 ** 31), 2 ** 31 - 1)), min_size=1, max_size=60))
+def test_avro_decode_undoes_encode(spark, rows):
+    fields = [("a", "long"), ("b", "string"), ("c", "int")]
+    df = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "n INT, a BIGINT, b STRING, c INT")
+    for r in df.select("n", avro.decode(fields, avro.encode(fields, "a", "b", "c")).alias("r")).collect():
+        assert tuple(r.r) == (*rows[r.n], True)
 
 
 @settings(max_examples=5, deadline=None)

@@ -1,18 +1,14 @@
-"""Message codecs: JSON, CSV and flat Avro records over a binary ``value`` column.
+"""Message codecs: JSON and CSV records over a binary ``value`` column, as native expressions.
 
-JSON and CSV run as native expressions.  Avro binary has no built-in
-expression here, so a small Arrow-batched pandas UDF encodes and decodes
-flat records of ``int``/``long``/``string`` fields.
+Flat Avro records are in :mod:`tidemark.functions.avro`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidemark.functions import json as J
 
@@ -125,108 +121,3 @@ def decode_csv(value: str | Column, fields: Sequence[tuple[str, str]]) -> Column
     """Decode CSV messages written by :func:`encode_csv` into a struct of ``fields`` (name, SQL type)."""
     ok, values = csv_fields(utf8_text(value), len(fields))
     return F.struct(*[F.when(ok, v.try_cast(t)).alias(name) for (name, t), v in zip(fields, values)])
-
-
-# ---- flat Avro records -------------------------------------------------------
-
-def _zigzag_varint(n: int) -> bytes:
-    z = (n << 1) ^ (n >> 63)
-    out = bytearray()
-    while True:
-        b = z & 0x7F
-        z >>= 7
-        if z:
-            out.append(b | 0x80)
-        else:
-            out.append(b)
-            return bytes(out)
-
-
-def _read_varint(buf: bytes, pos: int, max_bits: int) -> tuple[int, int]:
-    shift = 0
-    z = 0
-    while True:
-        if pos >= len(buf) or shift >= max_bits + 7:
-            raise ValueError("truncated or overlong varint")
-        b = buf[pos]
-        pos += 1
-        z |= (b & 0x7F) << shift
-        shift += 7
-        if not b & 0x80:
-            break
-    if z >> max_bits:
-        raise ValueError("varint out of range")
-    return (z >> 1) ^ -(z & 1), pos
-
-
-def encode_avro_record(values: Sequence[object], types: Sequence[str]) -> bytes:
-    out = bytearray()
-    for v, t in zip(values, types):
-        if t in ("int", "long"):
-            out += _zigzag_varint(int(v))
-        else:
-            data = str(v).encode("utf-8")
-            out += _zigzag_varint(len(data)) + data
-    return bytes(out)
-
-
-def decode_avro_record(buf: bytes, types: Sequence[str]) -> list[object] | None:
-    """Field values of one record, or None when the bytes are not exactly one record."""
-    pos = 0
-    values: list[object] = []
-    try:
-        for t in types:
-            if t == "int":
-                v, pos = _read_varint(buf, pos, 32)
-                if not INT32_MIN <= v <= INT32_MAX:
-                    return None
-            elif t == "long":
-                v, pos = _read_varint(buf, pos, 64)
-            else:
-                n, pos = _read_varint(buf, pos, 64)
-                if n < 0 or pos + n > len(buf):
-                    return None
-                v = buf[pos:pos + n].decode("utf-8")
-                pos += n
-            values.append(v)
-    except (ValueError, UnicodeDecodeError):
-        return None
-    return values if pos == len(buf) else None
-
-
-_SPARK_TYPES = {"int": T.IntegerType(), "long": T.LongType(), "string": T.StringType()}
-
-
-def avro_encoder(fields: Sequence[tuple[str, str]]):
-    """Pandas UDF ``f(*cols) -> binary`` writing a flat Avro record of ``fields`` (name, type).
-
-    Values must not be NULL (the record's fields are not unions).
-    """
-    types = [t for _, t in fields]
-
-    @F.pandas_udf(T.BinaryType())
-    def encode(*cols: pd.Series) -> pd.Series:
-        return pd.Series([encode_avro_record(row, types) for row in zip(*cols)], dtype=object)
-
-    return encode
-
-
-def avro_decoder(fields: Sequence[tuple[str, str]]):
-    """Pandas UDF ``f(binary) -> struct(<fields>, valid)`` reading a flat Avro record."""
-    types = [t for _, t in fields]
-    schema = T.StructType([T.StructField(n, _SPARK_TYPES[t]) for n, t in fields]
-                          + [T.StructField("valid", T.BooleanType())])
-
-    @F.pandas_udf(schema)
-    def decode(values: pd.Series) -> pd.DataFrame:
-        rows = []
-        for v in values:
-            rec = decode_avro_record(bytes(v), types) if v is not None else None
-            rows.append((*rec, True) if rec is not None else (*([None] * len(types)), False))
-        out = pd.DataFrame(rows, columns=[n for n, _ in fields] + ["valid"])
-        for n, t in fields:
-            if t in ("int", "long"):
-                out[n] = out[n].astype("Int64" if t == "long" else "Int32")
-        return out
-
-    return decode

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions import avro
 from tidemark.functions import codecs as C
 from tidemark.session import run_dir
 from tidemark.sources.messages import read_log, to_log, write_log
@@ -44,7 +45,7 @@ def csv_messages_decode(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def avro_messages_decode(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Decode the Avro topic as flat ``{id: int, name: string}`` records."""
-    return _decoded(topic(spark, sf_dir, AVRO_TOPIC), C.avro_decoder(RECORD_FIELDS)("value"))
+    return _decoded(topic(spark, sf_dir, AVRO_TOPIC), avro.decode(RECORD_FIELDS, "value"))
 
 
 def _roundtrip(spark: SparkSession, df: DataFrame, name: str, key: str, value, order: str) -> DataFrame:
@@ -71,8 +72,8 @@ def avro_messages_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Text lines encoded as flat Avro records ``{line_id: long, line: string}``, written, read back, decoded."""
     fields = [("line_id", "long"), ("line", "string")]
     lines = read_table(spark, sf_dir, "text_lines")
-    log = _roundtrip(spark, lines, "lines-avro", "line_id", C.avro_encoder(fields)("line_id", "line"), "line_id")
-    return log.select(C.avro_decoder(fields)("value").alias("r")).select("r.line_id", "r.line")
+    log = _roundtrip(spark, lines, "lines-avro", "line_id", avro.encode(fields, "line_id", "line"), "line_id")
+    return log.select(avro.decode(fields, "value").alias("r")).select("r.line_id", "r.line")
 
 
 def topic_sink_publish(spark: SparkSession, sf_dir: str, partitions: int = 6) -> DataFrame:
