@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import duration_micros, floor_div, prefix_aggregate
+from tidemark.operators.scan import CHUNK, duration_micros, floor_div, prefix_aggregate, with_chunks
 
 
 def _c(col: str | Column) -> Column:
@@ -70,3 +70,13 @@ def with_watermark(df: DataFrame, chunk: str, arrival: Sequence[str], ts: str, d
     """
     rows = prefix_aggregate(df, [], chunk, arrival, [("_wm_max", "max", F.unix_micros(F.col(ts)))], inclusive=False)
     return rows.withColumn("watermark", micros_to_ts(F.col("_wm_max") - F.lit(duration_micros(delay)))).drop("_wm_max")
+
+
+def largest_disorder(df: DataFrame, arrival: Sequence[str], ts: str) -> int:
+    """How many microseconds the ``ts`` of a row lies behind that of an earlier arrival at most; 0 if all are in order.
+
+    This is the lateness that a stream of the same rows has to allow to lose none.
+    """
+    rows = with_chunks(df.where(F.col(ts).isNotNull()).select(*dict.fromkeys([*arrival, ts])), [], arrival[0])
+    behind = F.unix_micros("watermark") - F.unix_micros(ts)
+    return with_watermark(rows, CHUNK, arrival, ts, "0 seconds").agg(F.greatest(F.max(behind), F.lit(0))).first()[0]
