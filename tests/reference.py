@@ -12,11 +12,13 @@ def _reject_constant(name):
     raise ValueError(name)
 
 
-def _no_duplicates(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("duplicate key")
-    return dict(pairs)
+class Fraction(float):
+    """A number with a fraction or exponent that keeps how it was written."""
+
+    def __new__(cls, text):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
 
 
 def load_object(text):
@@ -24,7 +26,7 @@ def load_object(text):
     if text is None:
         return None
     try:
-        doc = json.loads(text, parse_constant=_reject_constant, object_pairs_hook=_no_duplicates)
+        doc = json.loads(text, parse_constant=_reject_constant, parse_float=Fraction)
     except ValueError:
         return None
     return doc if isinstance(doc, dict) else None
@@ -50,7 +52,7 @@ def field_text(text, *path):
         return v
     if isinstance(v, bool):
         return "true" if v else "false"
-    return json.dumps(v)
+    return v.text if isinstance(v, Fraction) else json.dumps(v)
 
 
 def field_string(text, *path):

@@ -148,5 +148,34 @@ def test_only_whole_json_texts_parse(spark):
 
     # Made-up texts: a document followed by something else is not a document.
     texts = ['{"id":1}', ' {"id":1}\n', '{"id":1} x', '{"id":1}{"id":2}', '{"id":1}]', '{"id":1},', '{"id":1}, {"id":2}', '{"id":1', "", None]
-    rows = spark.createDataFrame(list(enumerate(texts)), "n int, t string").select("n", J.is_object("t").alias("ok")).collect()
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, t string").select("n", J.read("t", lambda doc: doc.is_object).alias("ok")).collect()
     assert [r.n for r in rows if r.ok] == [0, 1]
+
+
+# Documents made up for the test: repeated keys, numbers as they may be written, the largest integer and one beyond it.
+ODD = ['{"name":"a","name":"b","tel":1,"tel":2}', '{"tel":1.50}', '{"tel": 1e5,"addr":{"tel":10,"country":0.10}}', '{"tel":9223372036854775807,"addr":{"country":"China"}}',
+       '{"tel":9223372036854775808}', '{"tel":-0}', '{"tel":true,"name":null}', '{"addr":{"country":["China"]}}', '{"tel":7}, 1] [', '[1]', 'null', None]
+
+
+@pytest.fixture(scope="module")
+def odd_documents(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("odd-documents"))
+    spark.createDataFrame(list(enumerate(ODD)), "id BIGINT, data STRING").write.parquet(f"{folder}/contacts.parquet")
+    return folder
+
+
+def test_odd_documents(spark, odd_documents):
+    found = {r.id: (r.name, r.tel, r.country) for r in C.contact_add_columns(spark, odd_documents).collect()}
+    assert found == {k: tuple(R.field_text(t, *path) for path in (["name"], ["tel"], ["addr", "country"])) for k, t in enumerate(ODD)}
+    assert found[0] == ("b", "2", None) and found[1][1] == "1.50" and found[2] == (None, "1e5", "0.10")
+    raised = {r.id: r.data for r in C.contact_tel_increment(spark, odd_documents).collect()}
+    assert json.loads(raised[3])["tel"] == 2 ** 63 and json.loads(raised[0]) == {"name": "b", "tel": 3} and raised[4] is None
+    assert [tuple(r) for r in C.contact_country_filter(spark, odd_documents).collect()] == [(3, None, "China")]
+    lateral = {r.id: (r.name, r.tel) for r in C.contact_parse_lateral(spark, odd_documents).collect()}
+    assert lateral == {k: (R.field_text(t, "name"), R.loose_integer(t, "tel")) for k, t in enumerate(ODD) if R.load_object(t) is not None}
+
+
+@pytest.mark.parametrize("job", [C.contact_country_filter, C.contact_add_columns, C.contact_parse_lateral, C.country_top2_tel, C.contact_row_map, C.contact_select_alias])
+def test_each_document_is_parsed_once(spark, sf, job):
+    plan = job(spark, sf)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1

@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tidemark.functions import json as J
+from tidemark.functions.bind import bind
 
 INT32_MIN, INT32_MAX = -(2 ** 31), 2 ** 31 - 1
 
@@ -34,19 +35,14 @@ def decode_json_record(value: str | Column) -> Column:
     or null, is an integer in 32-bit range and whose ``name``, unless absent or
     null, is a string.  Invalid messages decode to NULL fields.
     """
-    text = utf8_text(value)
-    doc = J.parse(text)
-    obj = J.is_object(text, doc)
-    id_t = J.value_type(doc, "$.id")
-    name_t = J.value_type(doc, "$.name")
-    id_v = F.try_variant_get(doc, "$.id", "bigint")
-    id_ok = id_t.isNull() | (id_t == "VOID") | (id_t.isin(*J.INTEGER_TYPES) & id_v.between(INT32_MIN, INT32_MAX))
-    name_ok = name_t.isNull() | (name_t == "VOID") | (name_t == "STRING")
-    valid = F.coalesce(obj & id_ok & name_ok, F.lit(False))
-    return F.struct(
-        F.when(valid & id_t.isin(*J.INTEGER_TYPES), id_v.cast("int")).alias("id"),
-        F.when(valid & (name_t == "STRING"), F.try_variant_get(doc, "$.name", "string")).alias("name"),
-        valid.alias("valid"))
+    def record(doc: J.Document) -> Column:
+        id_kind, name_kind, number = doc.type("$.id"), doc.type("$.name"), doc.integer("$.id")
+        id_ok = id_kind.isNull() | (id_kind == "VOID") | number.between(INT32_MIN, INT32_MAX)
+        name_ok = name_kind.isNull() | name_kind.isin("VOID", "STRING")
+        return bind(doc.is_object & F.coalesce(id_ok & name_ok, F.lit(False)), lambda valid: F.struct(
+            F.when(valid, number).cast("int").alias("id"), F.when(valid, doc.string("$.name")).alias("name"), valid.alias("valid")))
+
+    return bind(utf8_text(value), lambda text: J.read(text, record))
 
 
 # One CSV field: a quoted field with doubled inner quotes, or an unquoted run

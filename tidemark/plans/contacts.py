@@ -22,52 +22,27 @@ from tidemark.sources.tables import read_table
 
 
 
-def parsed(contacts: DataFrame) -> DataFrame:
-    """Contacts with the parsed document ``_doc`` and its object flag ``_obj``."""
-    doc = J.parse("data")
-    return contacts.withColumn("_doc", doc).withColumn("_obj", J.is_object("data", F.col("_doc")))
+def name_text(doc: J.Document) -> Column:
+    return doc.text("$.name")
 
 
-def _doc() -> Column:
-    return F.col("_doc")
+def tel_text(doc: J.Document) -> Column:
+    return doc.text("$.tel")
 
 
-def _obj() -> Column:
-    return F.col("_obj")
-
-
-def name_text() -> Column:
-    return J.text(_doc(), "$.name", _obj())
-
-
-def tel_text() -> Column:
-    return J.text(_doc(), "$.tel", _obj())
-
-
-def country_text() -> Column:
-    return J.text(_doc(), "$.addr.country", _obj())
-
-
-def tel_bigint() -> Column:
-    return J.loose_integer(_doc(), "$.tel", _obj())
+def country_text(doc: J.Document) -> Column:
+    return doc.text("$.addr.country")
 
 
 def contacts_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "contacts")
 
 
-def with_fields(contacts: DataFrame) -> DataFrame:
-    """``id, data, name, tel, country`` with the JSON fields as text."""
-    p = parsed(contacts)
-    return p.select("id", "data", name_text().alias("name"), tel_text().alias("tel"),
-                    country_text().alias("country"))
-
-
 def contact_json_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Country of each contact inserted by position into a declared ``(id, data)`` sink table."""
-    p = parsed(contacts_table(spark, sf_dir))
+    countries = contacts_table(spark, sf_dir).select("id", J.read("data", country_text))
     table = declare_table(spark, "contact_country", "id BIGINT, data STRING", run_dir(spark, "contact_json_extract"))
-    insert_by_position(p.select("id", country_text()), table)
+    insert_by_position(countries, table)
     return spark.table(table)
 
 
@@ -77,33 +52,33 @@ def contact_tel_increment(spark: SparkSession, sf_dir: str) -> DataFrame:
     Documents that are not objects or whose ``tel`` is not a JSON integer
     become NULL.
     """
-    p = parsed(contacts_table(spark, sf_dir))
-    ok = _obj() & J.integer(_doc(), "$.tel").isNotNull()
+    raised = contacts_table(spark, sf_dir).select("id", J.read("data", lambda doc: doc.increment("tel")))
     table = declare_table(spark, "contact_tel", "id BIGINT, data STRING", run_dir(spark, "contact_tel_increment"))
-    insert_by_position(p.select("id", F.when(ok, J.increment_field(_doc(), "tel"))), table)
+    insert_by_position(raised, table)
     return spark.table(table)
 
 
 def contact_country_filter(spark: SparkSession, sf_dir: str, s: str = "China") -> DataFrame:
-    """Contacts with an integer ``tel`` whose country contains ``s`` (case-sensitive), tel plus one."""
-    p = parsed(contacts_table(spark, sf_dir))
-    tel = J.integer(_doc(), "$.tel", _obj())
-    country = J.string(_doc(), "$.addr.country", _obj())
-    return (p.select("id", tel.alias("tel"), country.alias("country"))
-             .where(F.col("tel").isNotNull() & F.col("country").contains(s))
-             .select("id", (F.col("tel") + 1).alias("tel"), "country"))
+    """Contacts with an integer ``tel`` whose country contains ``s`` (case-sensitive), tel plus one.
+
+    The largest 64-bit number has no successor there; its ``tel`` becomes NULL.
+    """
+    rows = J.with_fields(contacts_table(spark, sf_dir), "data", lambda doc: {
+        "tel": doc.integer("$.tel"), "country": doc.string("$.addr.country")})
+    return (rows.where(F.col("tel").isNotNull() & F.col("country").contains(s))
+                .select("id", F.try_add("tel", F.lit(1)).alias("tel"), "country"))
 
 
 def contact_select_alias(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Project id, name and country, then rename every column by position."""
-    p = parsed(contacts_table(spark, sf_dir))
-    return p.select("id", name_text(), country_text()).toDF("contact_id", "contact_name", "contact_country")
+    rows = J.with_fields(contacts_table(spark, sf_dir), "data", lambda doc: {"name": name_text(doc), "country": country_text(doc)})
+    return rows.drop("data").toDF("contact_id", "contact_name", "contact_country")
 
 
 def contact_add_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append name, tel and country to the original columns."""
-    p = parsed(contacts_table(spark, sf_dir))
-    return p.withColumns({"name": name_text(), "tel": tel_text(), "country": country_text()}).drop("_doc", "_obj")
+    return J.with_fields(contacts_table(spark, sf_dir), "data", lambda doc: {
+        "name": name_text(doc), "tel": tel_text(doc), "country": country_text(doc)})
 
 
 def contact_drop_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -146,77 +121,66 @@ def contact_age_join(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def contact_name_split(spark: SparkSession, sf_dir: str, sep: str = "i") -> DataFrame:
     """Each contact joined to the pieces of its name split on the literal ``sep``."""
-    p = parsed(contacts_table(spark, sf_dir))
-    name = J.string(_doc(), "$.name", _obj())
-    return (p.select("id", F.posexplode(split_literal(name, sep)).alias("p", "word"))
-             .select("id", (F.col("p") + 1).cast("int").alias("pos"), "word"))
+    rows = J.with_fields(contacts_table(spark, sf_dir), "data", lambda doc: {"name": doc.string("$.name")})
+    return (rows.select("id", F.posexplode(split_literal(F.col("name"), sep)).alias("p", "word"))
+                .select("id", (F.col("p") + 1).cast("int").alias("pos"), "word"))
 
 
-# Body of the SQL function parse_data(data): zero or one (name, tel, country) row.
-PARSE_DATA_FUNCTION = """
+#: SQL table function: one row for a valid JSON object, none otherwise.  The document is parsed as in functions.json.
+PARSE_DATA_FUNCTION = r"""
 CREATE OR REPLACE TEMPORARY FUNCTION parse_data(data STRING)
-RETURNS ARRAY<STRUCT<name: STRING, tel: BIGINT, country: STRING>>
-RETURN CASE WHEN try_parse_json('[' || data || ']') IS NOT NULL AND try_parse_json('{{"v":' || data || '}}') IS NOT NULL
-  AND data RLIKE '^[ \\t\\r\\n]*[{{]' THEN array(named_struct(
-  'name', {name},
-  'tel', {tel},
-  'country', {country})) ELSE array() END
+RETURNS TABLE (name STRING, tel BIGINT, country STRING)
+RETURN
+  SELECT CASE WHEN name_type RLIKE '^(OBJECT|ARRAY|VOID)' THEN NULL ELSE try_variant_get(doc, '$.name', 'string') END,
+         CASE WHEN tel_type IN ('TINYINT', 'SMALLINT', 'INT', 'BIGINT') THEN try_variant_get(doc, '$.tel', 'bigint')
+              WHEN tel_type = 'STRING' AND try_variant_get(doc, '$.tel', 'string') RLIKE '^-?[0-9]+$'
+              THEN try_cast(try_variant_get(doc, '$.tel', 'string') AS BIGINT) END,
+         CASE WHEN country_type RLIKE '^(OBJECT|ARRAY|VOID)' THEN NULL ELSE try_variant_get(doc, '$.addr.country', 'string') END
+  FROM (
+    SELECT doc, schema_of_variant(try_variant_get(doc, '$.name', 'variant')) AS name_type,
+           schema_of_variant(try_variant_get(doc, '$.tel', 'variant')) AS tel_type,
+           schema_of_variant(try_variant_get(doc, '$.addr.country', 'variant')) AS country_type
+    FROM explode(transform(
+      array(try_parse_json('[' || data || chr(10) || ',' || xxhash64(data) || ']')),
+      listed -> CASE WHEN try_variant_get(listed, '$[1]', 'bigint') = xxhash64(data) THEN try_variant_get(listed, '$[0]', 'variant') END)) AS t(doc)
+    WHERE doc IS NOT NULL AND ltrim(chr(9) || chr(10) || chr(13) || ' ', data) LIKE '{%'
+  )
 """
 
 
 def register_parse_data(spark: SparkSession) -> None:
-    """Register ``parse_data(data)`` for SQL; a lateral ``inline`` of its result joins its rows."""
-    doc = "try_parse_json(data)"
-
-    def typ(path: str) -> str:
-        return f"schema_of_variant(try_variant_get({doc}, '{path}', 'variant'))"
-
-    def txt(path: str) -> str:
-        t = typ(path)
-        return (f"CASE WHEN {t} LIKE 'OBJECT%' OR {t} LIKE 'ARRAY%' OR {t} = 'VOID' THEN NULL "
-                f"ELSE try_variant_get({doc}, '{path}', 'string') END")
-
-    t = typ("$.tel")
-    s = f"try_variant_get({doc}, '$.tel', 'string')"
-    tel = (f"CASE WHEN {t} IN ('TINYINT', 'SMALLINT', 'INT', 'BIGINT') THEN try_variant_get({doc}, '$.tel', 'bigint') "
-           f"WHEN {t} = 'STRING' AND {s} RLIKE '^-?[0-9]+$' THEN try_cast({s} AS BIGINT) END")
-    spark.sql(PARSE_DATA_FUNCTION.format(name=txt("$.name"), tel=tel, country=txt("$.addr.country")))
+    """Register the table function ``parse_data(data)``, which SQL joins laterally."""
+    spark.conf.set(J.REPEATED_KEYS, "true")
+    spark.sql(PARSE_DATA_FUNCTION)
 
 
 def contact_parse_lateral(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SQL lateral join of each contact with the rows of the registered ``parse_data``."""
     register_parse_data(spark)
-    return spark.sql(
-        "SELECT c.id, c.data, t.name, t.tel, t.country "
-        "FROM (SELECT id, data, parse_data(data) AS parsed FROM {contacts}) AS c, LATERAL inline(c.parsed) AS t",
-        contacts=contacts_table(spark, sf_dir))
+    return spark.sql("SELECT c.id, c.data, t.name, t.tel, t.country FROM {contacts} AS c, LATERAL parse_data(c.data) AS t",
+                     contacts=contacts_table(spark, sf_dir))
 
 
 def id_and_country(row: Column) -> Column:
     """Row function: a contact row to a new row of its id and country."""
-    doc = J.parse(row["data"])
-    return F.struct(row["id"].alias("id"), J.text(doc, "$.addr.country", J.is_object(row["data"], doc)).alias("country"))
+    return F.struct(row["id"].alias("id"), J.read(row["data"], country_text).alias("country"))
 
 
 def contact_row_map(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Map every whole row through :func:`id_and_country`; the result row becomes the table."""
     df = contacts_table(spark, sf_dir)
-    return df.select(id_and_country(F.struct(*df.columns)).alias("r")).select("r.*")
+    return df.select(F.inline(F.array(id_and_country(F.struct(*df.columns)))))
 
 
 def contact_city_flat_map(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replace each contact with the rows it yields: one ``(id, city)`` for a valid object, none otherwise."""
-    p = parsed(contacts_table(spark, sf_dir))
-    city = J.text(_doc(), "$.addr.city")
-    rows = F.when(_obj(), F.array(F.struct(F.col("id").alias("id"), city.alias("city")))).otherwise(
-        F.array().cast("array<struct<id:bigint,city:string>>"))
-    return p.select(F.inline(rows))
+    rows = J.read("data", lambda doc: F.when(doc.is_object, F.array(F.struct(F.col("id").alias("id"), doc.text("$.addr.city").alias("city")))))
+    return contacts_table(spark, sf_dir).select(F.inline(rows))
 
 
 def country_tel(contacts: DataFrame) -> DataFrame:
     """``id, country, tel`` with country as text and tel as a loose integer."""
-    p = parsed(contacts)
-    return p.select("id", country_text().alias("country"), tel_bigint().alias("tel"))
+    return J.with_fields(contacts, "data", lambda doc: {"country": country_text(doc), "tel": doc.loose_integer("$.tel")}).select("id", "country", "tel")
 
 
 def country_contact_stats(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -151,7 +151,7 @@ def validated(events: DataFrame) -> DataFrame:
     reason = (F.when(F.col("user_id").isNull() | F.col("user_id").rlike(r"(?U)^\s*$"), F.lit("null_user"))
                .when(F.col("is_abnormal").isNull(), F.lit("null_flag"))
                .when(F.col("event_time").isNull(), F.lit("null_event_time"))
-               .when(F.col("attrs").isNotNull() & ~J.is_object("attrs"), F.lit("bad_attrs")))
+               .when(F.col("attrs").isNotNull() & ~J.read("attrs", lambda doc: doc.is_object), F.lit("bad_attrs")))
     return per_id.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
 
 
@@ -175,16 +175,10 @@ def event_attrs_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
     fields (not the raw JSON, which can run to kilobytes) move when copies
     are removed.
     """
-    ev = user_events(spark, sf_dir).select("event_id", "attrs")
-    ev = ev.withColumn("_doc", J.parse("attrs")).withColumn("_obj", J.is_object("attrs", F.col("_doc")))
-    d, o = F.col("_doc"), F.col("_obj")
-    has_trace = F.when(d.isNotNull(), o & F.try_variant_get(d, "$.trace", "variant").isNotNull())
-    fields = ev.select("event_id",
-                       J.string(d, "$.agent", o).alias("agent"),
-                       J.string(d, "$.ip", o).alias("ip"),
-                       J.integer(d, "$.retry", o).alias("retry"),
-                       has_trace.alias("has_trace"))
-    return fields.dropDuplicates(["event_id"])
+    fields = J.with_fields(user_events(spark, sf_dir).select("event_id", "attrs"), "attrs", lambda doc: {
+        "agent": doc.string("$.agent"), "ip": doc.string("$.ip"), "retry": doc.integer("$.retry"),
+        "has_trace": F.when(doc.parsed.isNotNull(), doc.type("$.trace").isNotNull())})
+    return fields.drop("attrs").dropDuplicates(["event_id"])
 
 
 # Reference SQL (DuckDB dialect) for the jobs above, over views named like the tables.
