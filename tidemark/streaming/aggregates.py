@@ -36,8 +36,8 @@ def latest_values(spark: SparkSession, out: str, keys: Sequence[str]) -> DataFra
     return changes.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
-def window_counts_stream(events: DataFrame, keys: Sequence[str], ts: str, size: str, slide: str | None = None,
-                         delay: str = "0 seconds", value: Column | None = None) -> DataFrame:
+def window_counts_stream(events: DataFrame, keys: Sequence[str], ts: str, size: str, delay: str, slide: str | None = None,
+                         value: Column | None = None) -> DataFrame:
     """Rows per key and event-time window of a stream, emitted once the watermark closes the window.
 
     ``delay`` bounds the disorder tolerated; rows behind the watermark are
@@ -53,8 +53,7 @@ def window_counts_stream(events: DataFrame, keys: Sequence[str], ts: str, size:
                           *[a for a in ["events", "total"] if a == "events" or value is not None]))
 
 
-def session_counts_stream(events: DataFrame, keys: Sequence[str], ts: str, gap: str | Column,
-                          delay: str = "0 seconds") -> DataFrame:
+def session_counts_stream(events: DataFrame, keys: Sequence[str], ts: str, gap: str | Column, delay: str) -> DataFrame:
     """Rows per key and session of a stream; a session closes after ``gap`` without a row.
 
     ``gap`` may be a column of per-row gaps (a duration string per row), so

@@ -160,7 +160,7 @@ class EventTimeTimerProcessor(StatefulProcessor):
         pass
 
 
-def event_time_timer_stream(ticks: DataFrame, delay: str = "2 minutes", watermark: str = "0 seconds") -> DataFrame:
+def event_time_timer_stream(ticks: DataFrame, watermark: str, delay: str = "2 minutes") -> DataFrame:
     """Per account, a timer ``delay`` after each tick emitting the price sum as of the timer.
 
     Timers fire as the watermark passes them; rows behind the watermark are
@@ -330,12 +330,12 @@ def _ordered_stream(ticks: DataFrame, processor: EventOrderProcessor, watermark:
                  .transformWithStateInPandas(processor, processor.schema, "append", "EventTime"))
 
 
-def running_sum_ttl_stream(ticks: DataFrame, ttl: str = "1 hour", watermark: str = "0 seconds") -> DataFrame:
+def running_sum_ttl_stream(ticks: DataFrame, watermark: str, ttl: str = "1 hour") -> DataFrame:
     """Streaming running price sum per account that expires after ``ttl`` of event time without a tick."""
     return _ordered_stream(ticks, ExpiringSumProcessor(duration_micros(ttl)), watermark)
 
 
-def over_max_stream(ticks: DataFrame, watermark: str = "0 seconds") -> DataFrame:
+def over_max_stream(ticks: DataFrame, watermark: str) -> DataFrame:
     """Streaming max over each tick and its account's two preceding ticks in event-time order.
 
     A tick is emitted once the watermark passes it; ``watermark`` must cover
@@ -449,7 +449,7 @@ class EventTimeStreakProcessor(StatefulProcessor):
         pass
 
 
-def event_time_streak_stream(events: DataFrame, threshold: int = 3, watermark: str = "0 seconds") -> DataFrame:
+def event_time_streak_stream(events: DataFrame, watermark: str, threshold: int = 3) -> DataFrame:
     """Streaming streak alerts with each user's events ordered by event time, not arrival.
 
     ``watermark`` bounds how late an event may arrive and still be applied in
