@@ -37,8 +37,8 @@ class WaitingRows:
         row = self.newest.read(before).first()
         return None if row is None else row.newest - self.lateness
 
-    def _between(self, low: int | None, high: int) -> DataFrame:
-        """The waiting rows from ``low`` up to but without ``high``, read from the folders that can hold them."""
+    def between(self, low: int | None, high: int) -> DataFrame:
+        """The rows that have arrived, each ``key`` once, from ``low`` up to but without ``high``, read from the folders that can hold them."""
         folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/waiting")
         fs = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
         names = [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
@@ -48,10 +48,10 @@ class WaitingRows:
             return self.spark.createDataFrame([], self.schema)
         rows = self.spark.read.schema(self.schema).option("basePath", f"{folder}").parquet(*paths).drop("bucket", "batch")
         at = F.unix_micros(self.time)
-        return rows.where((at < high) & (F.lit(True) if low is None else at >= low))
+        return drop_copies(rows.where((at < high) & (F.lit(True) if low is None else at >= low)), self.key)
 
-    def settle(self, rows: DataFrame, batch_id: int, takes_part: Column) -> DataFrame:
-        """Add the rows of a batch; return those that it settles, each ``key`` once.
+    def settle(self, rows: DataFrame, batch_id: int, takes_part: Column) -> tuple[int | None, int] | None:
+        """Add the rows of a batch; return the range of time that it settles, in microseconds, for :meth:`between`.
 
         Rows that do not take part are not kept, but their time counts: a row of no
         key can thus close a stream.
@@ -64,11 +64,11 @@ class WaitingRows:
             self.late.append(batch_id, kept.where(at < settled))
             kept, newest = kept.where(at >= settled), max(newest or settled, settled + self.lateness)
         if newest is None:
-            return self.spark.createDataFrame([], self.schema)
+            return None
         (kept.withColumns({"bucket": floor_div(at, self.bucket), "batch": F.lit(batch_id)}).hint("rebalance", "bucket").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch").parquet(f"{self.path}/waiting"))
         self.newest.write(batch_id, self.spark.createDataFrame([("newest", newest)], "time STRING, newest BIGINT"))
-        return drop_copies(self._between(settled, newest - self.lateness), self.key)
+        return settled, newest - self.lateness
 
 
 class EventTimeAlerts:
@@ -91,7 +91,9 @@ class EventTimeAlerts:
     def add(self, events: DataFrame, batch_id: int) -> None:
         """Take in one batch of events and write the alerts that it settles."""
         settled = self.waiting.settle(events.select("user_id", *EVENT_TIME, "is_abnormal"), batch_id, F.col("user_id").isNotNull())
-        runs, _ = continued_runs(settled, self.counters.read(batch_id), EVENT_TIME)
+        if settled is None:
+            return
+        runs, _ = continued_runs(self.waiting.between(*settled), self.counters.read(batch_id), EVENT_TIME)
         runs = materialized(runs, "batch_runs")
         self.alerts.append(batch_id, runs.where(F.col("streak") >= self.threshold).select(
             "user_id", "event_id", "event_time", F.col("streak").cast("int").alias("streak")))
