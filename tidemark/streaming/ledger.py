@@ -58,9 +58,9 @@ class KeyedTable:
         self.changes, self.merged = BatchLog(spark, f"{path}/changes", schema), BatchLog(spark, f"{path}/merged", schema)
         self.spark, self.keys, self.merge_every = spark, list(keys), merge_every
 
-    def read(self, before: int) -> DataFrame:
-        """The table as it stood before batch ``before``."""
-        base = max((k for k in _committed(self.spark, self.merged.path) if k < before), default=-1)
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it stood before batch ``before``, or as it stands now."""
+        base = max((k for k in _committed(self.spark, self.merged.path) if before is None or k < before), default=-1)
         rows = self.changes.read(before).where(F.col("batch") > base).unionByName(self.merged.read(before).where(F.col("batch") == base))
         values = [c for c in rows.columns if c not in (*self.keys, "batch")]
         last = F.max_by(F.struct(*values), "batch").alias("last")
