@@ -1,0 +1,20 @@
+"""Texts laid out by document, so that several joins can fetch them without moving them again."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+from tidemark.session import run_dir
+
+
+def by_document(texts: DataFrame) -> DataFrame:
+    """``texts`` written in buckets of ``doc_id``, so that joins on it fetch texts without shuffling them all."""
+    spark, name = texts.sparkSession, f"texts_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (texts.repartition(buckets, "doc_id").write.bucketBy(buckets, "doc_id").format("parquet")
+     .option("path", run_dir(spark, "materialized/texts_by_document")).saveAsTable(name))
+    written = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # the catalog entry only; the files stay
+    return written

@@ -14,7 +14,6 @@ of each set's prefix, its rarest shingles, which any linked pair must share:
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,9 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.buckets import by_document
 from tidemark.llm.components import connected_components
 from tidemark.llm.shingles import mix, shingles
-from tidemark.session import materialized, run_dir
+from tidemark.session import materialized
 
 #: At most this many shingles count as common; they are ordered last.  The order changes costs, never results.
 COMMON_SHINGLES = 1 << 19
@@ -105,17 +105,6 @@ def _meeting_blocks(entries: DataFrame, percent: int, group: str) -> DataFrame:
             .select("token", F.col("x.block").alias("block"), F.col("y.block").alias("other_block")))
 
 
-def _by_document(texts: DataFrame) -> DataFrame:
-    """``texts`` written in buckets of ``doc_id``, so that joins on it fetch texts without shuffling them all."""
-    spark, name = texts.sparkSession, f"texts_{uuid.uuid4().hex}"
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (texts.repartition(buckets, "doc_id").write.bucketBy(buckets, "doc_id").format("parquet")
-     .option("path", run_dir(spark, "materialized/candidate_texts")).saveAsTable(name))
-    written = spark.table(name)
-    spark.sql(f"DROP TABLE {name}")  # the catalog entry only; the files stay
-    return written
-
-
 def _overlaps(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """``(a, b, shared, linked)`` of each pair of documents, counted on the shingle sets of their whole texts.
 
@@ -169,7 +158,7 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     open_blocks = open_blocks.select("token", "block").union(open_blocks.select("token", "other_block")).distinct()
     index = materialized(index.join(open_blocks, ["token", "block"], "left_semi"), "shingle_index")
     members = index.select("doc_id").distinct()
-    texts = _by_document(docs.select("doc_id", "text").join(members.hint("shuffle_hash"), "doc_id", "left_semi"))
+    texts = by_document(docs.select("doc_id", "text").join(members.hint("shuffle_hash"), "doc_id", "left_semi"))
 
     state = members.select("doc_id", F.col("doc_id").alias("component_id"))
     counted = None

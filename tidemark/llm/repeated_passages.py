@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.buckets import by_document
 from tidemark.llm.shingles import mix, text_slices
 from tidemark.session import materialized
 
@@ -120,6 +121,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", "text")
     runs = materialized(texts.mapInArrow(_find_runs, RUNS), "text_runs")
+    texts = by_document(texts)
     kinds = runs.groupBy("gram", "run").agg(F.count("*").alias("places"), F.min(F.struct("doc_id", "start", "last")).alias("first"))
     kinds = materialized(kinds, "run_kinds")
     whole = runs.join(kinds.where("places > 1").select("gram", "run"), ["gram", "run"]).select("doc_id", "start", "last")
