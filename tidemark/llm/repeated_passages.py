@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.buckets import by_document
+from tidemark.llm.scratch import Scratch
 from tidemark.llm.shingles import mix, text_slices
 from tidemark.session import materialized
 
@@ -120,20 +120,21 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     ``doc_id`` are compared but keep their text, as their places cannot be told apart.
     """
     texts = docs.select("doc_id", "text")
-    runs = materialized(texts.mapInArrow(_find_runs, RUNS), "text_runs")
-    texts = by_document(texts)
-    kinds = runs.groupBy("gram", "run").agg(F.count("*").alias("places"), F.min(F.struct("doc_id", "start", "last")).alias("first"))
-    kinds = materialized(kinds, "run_kinds")
-    whole = runs.join(kinds.where("places > 1").select("gram", "run"), ["gram", "run"]).select("doc_id", "start", "last")
-    mixed = kinds.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1").select("gram")
-    asked = (kinds.join(mixed, "gram").select("first.*", "places").where("doc_id is not null").groupBy("doc_id")
+    runs = Scratch(texts.mapInArrow(_find_runs, RUNS), "text_runs")
+    kinds = Scratch(runs.rows.groupBy("gram", "run").agg(F.count("*").alias("places"), F.min(F.struct("doc_id", "start", "last")).alias("first")), "run_kinds")
+    whole = materialized(runs.rows.join(kinds.rows.where("places > 1").select("gram", "run"), ["gram", "run"]).select("doc_id", "start", "last"), "whole_runs")
+    runs.remove()
+    mixed = kinds.rows.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1").select("gram")
+    asked = (kinds.rows.join(mixed, "gram").select("first.*", "places").where("doc_id is not null").groupBy("doc_id")
              .agg(F.collect_list(F.struct("start", "last")).alias("runs")))
-    strings = materialized(texts.join(asked.hint("shuffle_hash"), "doc_id").select("doc_id", "text", "runs")
-                           .mapInArrow(_strings, "doc_id long, start long, string long"), "run_strings")
-    again = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
-    parts = strings.join(again, "string").select("doc_id", "start", F.col("start").alias("last"))
-    ranges = whole.unionByName(parts).groupBy("doc_id").agg(F.collect_set(F.struct("start", "last")).alias("ranges"))
-    return (texts.join(materialized(ranges, "repeated_ranges").hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", "ranges")
+    strings = Scratch(texts.join(asked.hint("shuffle_hash"), "doc_id").select("doc_id", "text", "runs")
+                      .mapInArrow(_strings, "doc_id long, start long, string long"), "run_strings")
+    kinds.remove()
+    again = strings.rows.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
+    parts = strings.rows.join(again, "string").select("doc_id", "start", F.col("start").alias("last"))
+    ranges = materialized(whole.unionByName(parts).groupBy("doc_id").agg(F.collect_set(F.struct("start", "last")).alias("ranges")), "repeated_ranges")
+    strings.remove()
+    return (texts.join(ranges.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", "ranges")
             .mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"))
 
 
