@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
+from tidemark.llm.scratch import Scratch
 from tidemark.llm.shingles import mix, shingles
 from tidemark.session import materialized, run_dir
 
@@ -155,19 +156,22 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
               .select("doc_id", "first").distinct())
     copies = materialized(copies, "set_copies")
 
-    entries = known.select("doc_id", F.col("n_shingles").cast("int").alias("n"), "n_rare",
-                           F.posexplode("prefix").alias("pos", "token"))
+    # One document of each set goes on.  A list entry is a token, a document and one number for its set's size and its position.
+    distinct = known.join(copies.where("doc_id = first").select("doc_id"), "doc_id", "left_semi")
+    entries = distinct.select("doc_id", "n_shingles", "n_rare", F.posexplode("prefix").alias("pos", "token"))
+    packed = F.shiftleft("n_shingles", 32).bitwiseOR(F.col("pos").cast("long")).alias("place")
     of_list = Window.partitionBy("token")
-    rare = (entries.where("pos < n_rare")
+    rare = (entries.where("pos < n_rare").select("token", "doc_id", packed)
             .withColumn("shared", F.min("doc_id").over(of_list) < F.max("doc_id").over(of_list)).where("shared").drop("shared"))
-    firsts = copies.where("doc_id = first").select("doc_id")
-    index = materialized(
-        rare.unionByName(entries.where("pos >= n_rare")).join(firsts, "doc_id", "left_semi")
-        .select("token", "doc_id", "n", "pos", F.expr("n - pos").alias("room"),
-                F.expr(f"int(ln(n) * {BLOCKS}) * {BLOCKS} + int(pos * {BLOCKS} / n)").alias("block")), "shingle_lists")
+    lists = Scratch(
+        rare.unionByName(entries.where("pos >= n_rare").select("token", "doc_id", packed))
+        .select("token", "doc_id", F.shiftright("place", 32).cast("int").alias("n"), F.expr("int(place & 4294967295)").alias("pos"))
+        .select("*", F.expr("n - pos").alias("room"), F.expr(f"int(ln(n) * {BLOCKS}) * {BLOCKS} + int(pos * {BLOCKS} / n)").alias("block")), "shingle_lists")
+    index = lists.rows
     open_blocks = _meeting_blocks(index, percent, "doc_id")
     open_blocks = open_blocks.select("token", "block").union(open_blocks.select("token", "other_block")).distinct()
     index = materialized(index.join(open_blocks, ["token", "block"], "left_semi"), "shingle_index")
+    lists.remove()
     members = index.select("doc_id").distinct()
     texts = _by_document(docs.select("doc_id", "text").join(members.hint("shuffle_hash"), "doc_id", "left_semi"))
 
@@ -189,7 +193,7 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
             F.expr("-l.minus").alias("a"), "b")
         found = _overlaps(pairs, texts, percent)
         counted = found if counted is None else counted.unionByName(found)
-        state = _components(members, counted)
+        state = _led(members, counted)
 
     # What the leaders leave open: sets of different components that meet in a list.
     followed = counted.groupBy("b").agg(F.max(F.struct("shared", "a")).alias("l")).select(
@@ -213,6 +217,18 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
+def _led(members: DataFrame, counted: DataFrame) -> DataFrame:
+    """Every set with a leader at the end of its links to leaders, ``component_id``; sets of one such leader are linked.
+
+    Sets that are linked in other ways may keep different leaders here, which costs
+    comparisons later but loses nothing.
+    """
+    leaders = counted.where("linked").groupBy("b").agg(F.min("a").alias("component_id")).withColumnRenamed("b", "doc_id")
+    state = materialized(members.join(leaders, "doc_id", "left").select("doc_id", F.coalesce("component_id", "doc_id").alias("component_id")), "led_sets")
+    above = state.where("doc_id <> component_id").select(F.col("doc_id").alias("component_id"), F.col("component_id").alias("above"))
+    return materialized(state.join(above, "component_id", "left").select("doc_id", F.coalesce("above", "component_id").alias("component_id")), "set_leaders")
+
+
 def _components(members: DataFrame, counted: DataFrame) -> DataFrame:
     found = connected_components(counted.where("linked")).withColumnRenamed("id", "doc_id")
     return materialized(members.join(found, "doc_id", "left")

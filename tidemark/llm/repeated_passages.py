@@ -89,7 +89,7 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k, data in enumerate(_texts(batch)):
             hashes = _Hashes(data)
             for r in batch.column("runs")[k].as_py():
-                at = np.arange(r["start"], r["last"] + 1)
+                at = np.arange(r["start"], min(r["last"], len(data) - LENGTH) + 1)
                 found = hashes.of(at, at + LENGTH).view(np.int64)
                 yield pa.record_batch({"doc_id": pa.array([batch.column("doc_id")[k].as_py()] * len(at), pa.int64()), "start": at, "string": found})
 
@@ -100,8 +100,8 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k, data in enumerate(_texts(batch)):
             edges = np.zeros(len(data) + 1, np.int64)
             for r in batch.column("ranges")[k].as_py() or []:
-                edges[r["start"]] += 1
-                edges[r["last"] + LENGTH] -= 1
+                edges[min(r["start"], len(data))] += 1
+                edges[min(r["last"] + LENGTH, len(data))] -= 1
             gone = np.cumsum(edges[:-1]) > 0
             spans = int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())
             rows.append((len(data), int(gone.sum()), spans, data[~gone].tobytes()))
@@ -118,6 +118,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     A string counts as repeated when it starts at two places, in one text or in
     two, and all its places are removed.  A null text is empty.  Rows without a
     ``doc_id`` are compared but keep their text, as their places cannot be told apart.
+    Rows that share a ``doc_id`` are one document: what is removed from one of them is
+    removed at the same place in all.
     """
     texts = docs.select("doc_id", "text")
     runs = Scratch(texts.mapInArrow(_find_runs, RUNS), "text_runs")
