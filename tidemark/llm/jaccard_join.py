@@ -149,8 +149,9 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     Rows without a ``doc_id`` are returned with their size and no component.
     Other columns are ignored.
     """
-    everything = materialized(shingle_sets(docs, percent), "shingle_sets")
-    known = everything.where("n_shingles > 0 and doc_id is not null")
+    sets = Scratch(shingle_sets(docs, percent), "shingle_sets")
+    sizes = materialized(sets.rows.select("doc_id", "n_shingles"), "set_sizes")
+    known = sets.rows.where("n_shingles > 0 and doc_id is not null")
     copies = (known.select("doc_id", "set_a", "set_b")
               .join(known.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first")), ["set_a", "set_b"])
               .select("doc_id", "first").distinct())
@@ -167,12 +168,14 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
         rare.unionByName(entries.where("pos >= n_rare").select("token", "doc_id", packed))
         .select("token", "doc_id", F.shiftright("place", 32).cast("int").alias("n"), F.expr("int(place & 4294967295)").alias("pos"))
         .select("*", F.expr("n - pos").alias("room"), F.expr(f"int(ln(n) * {BLOCKS}) * {BLOCKS} + int(pos * {BLOCKS} / n)").alias("block")), "shingle_lists")
+    sets.remove()
     index = lists.rows
     open_blocks = _meeting_blocks(index, percent, "doc_id")
     open_blocks = open_blocks.select("token", "block").union(open_blocks.select("token", "other_block")).distinct()
-    index = materialized(index.join(open_blocks, ["token", "block"], "left_semi"), "shingle_index")
+    kept = Scratch(index.join(open_blocks, ["token", "block"], "left_semi"), "shingle_index")
     lists.remove()
-    members = index.select("doc_id").distinct()
+    index = kept.rows
+    members = materialized(index.select("doc_id").distinct(), "indexed_sets")
     texts = _by_document(docs.select("doc_id", "text").join(members.hint("shuffle_hash"), "doc_id", "left_semi"))
 
     state = members.select("doc_id", F.col("doc_id").alias("component_id"))
@@ -198,7 +201,9 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     # What the leaders leave open: sets of different components that meet in a list.
     followed = counted.groupBy("b").agg(F.max(F.struct("shared", "a")).alias("l")).select(
         F.col("b").alias("doc_id"), F.col("l.a").alias("leader"), F.col("l.shared").alias("with_leader"))
-    placed = materialized(index.join(state, "doc_id").join(followed, "doc_id", "left"), "placed_index")
+    places = Scratch(index.join(state, "doc_id").join(followed, "doc_id", "left"), "placed_index")
+    kept.remove()
+    placed = places.rows
     derived = ("x.leader = y.leader and (least(x.with_leader, y.with_leader)"
                " + least(x.n - x.with_leader, y.n - y.with_leader))"
                f" * {100 + percent} < {percent} * (x.n + y.n)")
@@ -207,13 +212,15 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
                                             f" and {_can_link(percent, 'x', 'y')} and not coalesce({derived}, false)"))
             .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct())
     done = counted.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    counted = counted.unionByName(_overlaps(rest.join(done, ["a", "b"], "left_anti"), texts, percent))
+    rest = materialized(rest.join(done, ["a", "b"], "left_anti"), "open_pairs")
+    places.remove()
+    counted = counted.unionByName(_overlaps(rest, texts, percent))
     state = _components(members, counted)
 
     classes = (copies.join(state.withColumnRenamed("doc_id", "first"), "first", "left")
                .select("doc_id", F.coalesce("component_id", "first").alias("component_id"))
                .groupBy("doc_id").agg(F.min("component_id").alias("component_id")))
-    return (everything.select("doc_id", "n_shingles").join(classes, "doc_id", "left")
+    return (sizes.join(classes, "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
