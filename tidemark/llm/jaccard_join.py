@@ -34,6 +34,9 @@ LEADER_ROUNDS = 2
 #: Blocks per factor e of set size, and per set length of position.
 BLOCKS = 32
 
+#: Documents whose shingles a task holds at once.
+BATCH = 1000
+
 SETS = "doc_id long, n_shingles long, set_a long, set_b long, n_rare int, prefix array<long>"
 
 
@@ -62,7 +65,7 @@ def shingle_sets(docs: DataFrame, percent: int) -> DataFrame:
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, counts = common.value
-        for batch in batches:
+        for batch in (whole.slice(k, BATCH) for whole in batches for k in range(0, whole.num_rows, BATCH)):
             sizes, ids, rare, prefixes = [], [], [], []
             for _, hashes, _ in shingles(batch.column("text")):
                 own = np.unique(hashes)
