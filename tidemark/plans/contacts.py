@@ -126,25 +126,26 @@ def contact_name_split(spark: SparkSession, sf_dir: str, sep: str = "i") -> Data
                 .select("id", (F.col("p") + 1).cast("int").alias("pos"), "word"))
 
 
-#: SQL table function: one row for a valid JSON object, none otherwise.  The document is parsed as in functions.json.
+#: SQL table function: one row for a valid JSON object, none otherwise.  The document is parsed once, as in functions.json.
+#: Being one call of inline, the function becomes a step over the caller's rows and not a join with them.
 PARSE_DATA_FUNCTION = r"""
 CREATE OR REPLACE TEMPORARY FUNCTION parse_data(data STRING)
 RETURNS TABLE (name STRING, tel BIGINT, country STRING)
-RETURN
-  SELECT CASE WHEN name_type RLIKE '^(OBJECT|ARRAY|VOID)' THEN NULL ELSE try_variant_get(doc, '$.name', 'string') END,
-         CASE WHEN tel_type IN ('TINYINT', 'SMALLINT', 'INT', 'BIGINT') THEN try_variant_get(doc, '$.tel', 'bigint')
-              WHEN tel_type = 'STRING' AND try_variant_get(doc, '$.tel', 'string') RLIKE '^-?[0-9]+$'
-              THEN try_cast(try_variant_get(doc, '$.tel', 'string') AS BIGINT) END,
-         CASE WHEN country_type RLIKE '^(OBJECT|ARRAY|VOID)' THEN NULL ELSE try_variant_get(doc, '$.addr.country', 'string') END
-  FROM (
-    SELECT doc, schema_of_variant(try_variant_get(doc, '$.name', 'variant')) AS name_type,
-           schema_of_variant(try_variant_get(doc, '$.tel', 'variant')) AS tel_type,
-           schema_of_variant(try_variant_get(doc, '$.addr.country', 'variant')) AS country_type
-    FROM explode(transform(
+RETURN SELECT * FROM inline(transform(
+  filter(
+    transform(
       array(try_parse_json('[' || data || chr(10) || ',' || xxhash64(data) || ']')),
-      listed -> CASE WHEN try_variant_get(listed, '$[1]', 'bigint') = xxhash64(data) THEN try_variant_get(listed, '$[0]', 'variant') END)) AS t(doc)
-    WHERE doc IS NOT NULL AND ltrim(chr(9) || chr(10) || chr(13) || ' ', data) LIKE '{%'
-  )
+      listed -> CASE WHEN try_variant_get(listed, '$[1]', 'bigint') = xxhash64(data) THEN try_variant_get(listed, '$[0]', 'variant') END),
+    doc -> doc IS NOT NULL AND ltrim(chr(9) || chr(10) || chr(13) || ' ', data) LIKE '{%'),
+  doc -> named_struct(
+    'name', CASE WHEN schema_of_variant(try_variant_get(doc, '$.name', 'variant')) NOT RLIKE '^(OBJECT|ARRAY|VOID)'
+                 THEN try_variant_get(doc, '$.name', 'string') END,
+    'tel', CASE WHEN schema_of_variant(try_variant_get(doc, '$.tel', 'variant')) IN ('TINYINT', 'SMALLINT', 'INT', 'BIGINT')
+                THEN try_variant_get(doc, '$.tel', 'bigint')
+                WHEN schema_of_variant(try_variant_get(doc, '$.tel', 'variant')) = 'STRING' AND try_variant_get(doc, '$.tel', 'string') RLIKE '^-?[0-9]+$'
+                THEN try_cast(try_variant_get(doc, '$.tel', 'string') AS BIGINT) END,
+    'country', CASE WHEN schema_of_variant(try_variant_get(doc, '$.addr.country', 'variant')) NOT RLIKE '^(OBJECT|ARRAY|VOID)'
+                    THEN try_variant_get(doc, '$.addr.country', 'string') END)))
 """
 
 
