@@ -75,6 +75,19 @@ def test_topic_source_relay_and_counts(spark, folder):
     assert sum(counts.values()) == read_table(spark, folder, "word_ids").count()
 
 
+def test_relay_numbers_its_messages_across_batches(spark, folder, tmp_path):
+    source = read_table(spark, folder, "topic_messages").where("topic = 'relay.source'")
+    relay = jobs.Relay(spark, str(tmp_path), partitions=3)
+    for batch in (0, 1):
+        relay.copy(source.where(F.col("offset") % 2 == batch), batch)
+        relay.copy(source.where(F.col("offset") % 2 == batch), batch)
+    log = relay.messages.read().collect()
+    assert len(log) == source.count() == len({(m.source_partition, m.source_offset) for m in log})
+    for partition in range(3):
+        offsets = sorted(m.offset for m in log if m.partition == partition)
+        assert offsets == list(range(len(offsets))) and offsets
+
+
 def test_rate_generator_follows_tables(spark, sf):
     gen = jobs.datagen_rate_stream(spark, sf)
     assert gen.count() == read_table(spark, sf, "word_ids").count()

@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import tokens
 from tidemark.operators.lookup import lookup
 from tidemark.operators.scan import auto_seq_chunk, null_safe_key, prefix_aggregate
-from tidemark.session import run_dir
+from tidemark.session import materialized, run_dir
 from tidemark.sources.files import read_text_rows, write_text_rows
 from tidemark.sources.sinks import declare_table
 from tidemark.sources.tables import read_table
 
 # CSV options of line tables: every value quoted with doubled inner quotes,
-# nothing trimmed, an empty line stays empty, records may span lines.
+# nothing trimmed, records may span lines.  No text stands for NULL but the empty
+# one, which holds no word either.
 LINE_CSV_OPTIONS = {"escape": '"', "quoteAll": "true", "ignoreLeadingWhiteSpace": "false",
-                    "ignoreTrailingWhiteSpace": "false", "nullValue": "\\N", "emptyValue": "", "multiLine": "true"}
+                    "ignoreTrailingWhiteSpace": "false", "emptyValue": "", "multiLine": "true"}
 
 
 def word_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -67,32 +68,22 @@ def word_count_changelog(lines: DataFrame) -> DataFrame:
     return counted.select("line_id", "pos", "word", F.inline(changes)).select("line_id", "pos", "type", "word", "cnt")
 
 
-EVENT_SCHEMA = "data ARRAY<STRUCT<word: STRING, cnt: BIGINT>>, type STRING, line_id BIGINT, pos INT"
-
-
 def change_events(changes: DataFrame) -> DataFrame:
-    """Changelog rows as JSON change events ``{"data":[{"word":..,"cnt":..}],"type":..}``.
-
-    Each event also carries the ``line_id`` and ``pos`` of the token that caused it.
-    """
-    return changes.select(F.to_json(F.struct(
-        F.array(F.struct("word", "cnt")).alias("data"), F.col("type").alias("type"), "line_id", "pos")).alias("value"))
+    """Changelog rows as JSON change events ``{"data":[{"word":..,"cnt":..}],"type":..}``."""
+    return changes.select(F.to_json(F.struct(F.array(F.struct("word", "cnt")).alias("data"), "type")).alias("value"))
 
 
-def csv_word_count_changelog(spark: SparkSession, csv_dir: str) -> DataFrame:
+def csv_word_count_changelog(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
     """Word-count changelog of a CSV line table declared by name; change events are appended to files.
 
-    ``csv_dir`` holds CSV files of ``line_id,line``.  Events are JSON text
-    lines; the change rows are returned as read back from them.
+    ``csv_dir`` holds CSV files of ``line_id,line``.  The events are JSON text lines
+    under ``out_dir``; the changes themselves are returned.
     """
     table = declare_table(spark, "text_lines_csv", "line_id BIGINT, line STRING", csv_dir, fmt="csv",
                           options=LINE_CSV_OPTIONS)
-    changes = word_count_changelog(spark.table(table))
-    out = run_dir(spark, "csv_word_count_changelog")
-    change_events(changes).write.mode("append").text(out)
-    e = spark.read.text(out).select(F.from_json("value", EVENT_SCHEMA).alias("e"))
-    return e.select("e.line_id", "e.pos", "e.type", F.col("e.data")[0]["word"].alias("word"),
-                    F.col("e.data")[0]["cnt"].alias("cnt"))
+    changes = materialized(word_count_changelog(spark.table(table)), "word_changes")
+    change_events(changes).write.mode("append").text(out_dir or run_dir(spark, "csv_word_count_changelog"))
+    return changes
 
 
 def words_of_ids(word_ids: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from tidemark.operators.lookup import lookup
 from tidemark.plans.contacts import country_tel
 from tidemark.plans.notes import fan_out
-from tidemark.session import run_dir
+from tidemark.session import materialized, run_dir
 from tidemark.sources.generators import field
 from tidemark.sources.tables import SCHEMAS, read_table, stream_table
 from tidemark.streaming.aggregates import latest_values, run_updating_aggregate
+from tidemark.streaming.ledger import BatchLog, KeyedTable, start_batches
+from tidemark.streaming.publishing import numbered
 from tidemark.streaming.runner import run_available
 from tidemark.streaming.streaks import read_streak_state, start_streak_alerts
 
@@ -66,30 +68,40 @@ def topic_source_earliest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["topic_messages"]).parquet(f"{out}/table")
 
 
-def relay_batch(batch: DataFrame, partitions: int) -> DataFrame:
-    """Target partition per message, round robin within each writer task."""
-    rr = F.pmod(F.monotonically_increasing_id(), F.lit(partitions)).cast("int")
-    return batch.select(F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
-                        rr.alias("target_partition"), "value")
+RELAYED = "topic STRING, partition INT, offset BIGINT, value BINARY, source_partition INT, source_offset BIGINT"
 
 
-def topic_relay(spark: SparkSession, sf_dir: str, source: str = "relay.source", start: str = "2026-03-16 00:00:00",
-                partitions: int = 4) -> DataFrame:
-    """Copy string messages published at or after ``start`` to a target log of ``partitions`` partitions.
+class Relay:
+    """Copies messages to the log of another topic under ``out``, round robin over its partitions.
 
-    Each micro-batch is written to its own folder with overwrite, so a replay
-    after a failure may re-send a batch but never loses or doubles one.
+    Offsets go on from batch to batch.  A batch that was interrupted keeps the
+    messages that it has written to the end, and otherwise writes them again.
     """
-    out = run_dir(spark, "topic_relay")
-    target = f"{out}/target"
-    msgs = (stream_table(spark, sf_dir, "topic_messages")
-            .where((F.col("topic") == source) & (F.col("publish_time") >= F.to_timestamp(F.lit(start)))))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        relay_batch(batch, partitions).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+    def __init__(self, spark: SparkSession, out: str, target: str = "relay.target", partitions: int = 4):
+        self.out, self.target, self.partitions = out, target, partitions
+        self.messages = BatchLog(spark, f"{out}/messages", RELAYED)
+        self.offsets = KeyedTable(spark, f"{out}/offsets", "partition INT, next BIGINT", ["partition"])
+
+    def copy(self, messages: DataFrame, batch_id: int) -> None:
+        """Append one batch of messages to the log."""
+        dealt = materialized(messages.select(
+            F.pmod(F.monotonically_increasing_id(), F.lit(self.partitions)).cast("int").alias("partition"), "value",
+            F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset")), "relayed")
+        rows = numbered(dealt, self.offsets.read(batch_id), ["source_offset", "source_partition"])
+        self.messages.append(batch_id, rows.select(F.lit(self.target).alias("topic"), "partition", "offset", "value", "source_partition", "source_offset"))
+        written = self.messages.read().where(F.col("batch") == batch_id)
+        self.offsets.write(batch_id, written.groupBy("partition").agg((F.max("offset") + 1).alias("next")))
 
-    run_available(msgs.writeStream.foreachBatch(write).option("checkpointLocation", f"{out}/checkpoint"))
-    return spark.read.parquet(target).select("source_partition", "source_offset", "target_partition", "value")
+
+def topic_relay(spark: SparkSession, sf_dir: str, source: str = "relay.source", start: str = "2026-03-16T00:00:00Z",
+                partitions: int = 4) -> DataFrame:
+    """Copy the messages of ``source`` published at or after ``start`` to the log of a topic of ``partitions`` partitions."""
+    relay = Relay(spark, run_dir(spark, "topic_relay"), partitions=partitions)
+    messages = stream_table(spark, sf_dir, "topic_messages").where(
+        (F.col("topic") == source) & (F.col("publish_time") >= F.lit(start).cast("timestamp")))
+    start_batches(messages, relay.copy, f"{relay.out}/checkpoint", available_now=True)
+    return relay.messages.read().select("source_partition", "source_offset", F.col("partition").alias("target_partition"), "value")
 
 
 def word_stream_counts(word_ids: DataFrame, dictionary: DataFrame) -> DataFrame:
