@@ -12,6 +12,7 @@ from tidemark.sources.tables import read_table, stream_parts
 from tidemark.streaming.event_order import EventTimeAlerts
 from tidemark.streaming.ledger import KeyedTable
 from tidemark.streaming.publishing import AlertTopic
+from tidemark.streaming.runs import StreakAlerts
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +59,15 @@ def test_published_alerts_equal_the_batch_job(spark, events, tmp_path, sizes):
     assert (copies > 0) == (len(sizes) > 1)
 
 
+def test_alert_rows_equal_the_batch_job(spark, events, tmp_path):
+    stream = StreakAlerts(spark, str(tmp_path))
+    for k, part in enumerate(_parts(events, [150, 2, 448])):
+        stream.add(part, k)
+        stream.add(part, k)
+    expected = alerts.streak_alerts(events).select("user_id", "event_id", "ingest_time", "streak")
+    assert spark_rows(stream.alerts.read().drop("batch")) == spark_rows(expected)
+
+
 @pytest.mark.parametrize("table", ["offsets", "counters"])
 def test_an_interrupted_batch_repeats_no_message(spark, events, tmp_path, monkeypatch, table):
     first, second, third = _parts(events, [200, 200, 200])
