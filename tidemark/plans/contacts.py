@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import json as J
 from tidemark.functions.text import split_literal
-from tidemark.operators.scan import auto_seq_chunk, null_safe_key, prefix_aggregate
+from tidemark.operators.scan import null_safe_key, prefix_aggregate, with_chunks
 from tidemark.operators.topk import top_k_per_key
-from tidemark.session import run_dir
+from tidemark.session import materialized, run_dir
 from tidemark.sources.sinks import declare_table, insert_by_position
 from tidemark.sources.tables import read_table
 
@@ -198,7 +198,7 @@ def distinct_countries(spark: SparkSession, sf_dir: str) -> DataFrame:
 def country_rolling_tel_sum(spark: SparkSession, sf_dir: str, chunk_rows: int | None = None) -> DataFrame:
     """For every contact with a country, in id order, the country's running tel total."""
     ct = country_tel(contacts_table(spark, sf_dir)).where(F.col("country").isNotNull())
-    ct = ct.withColumn("_chunk", auto_seq_chunk(ct, "id", chunk_rows))
+    ct = with_chunks(materialized(ct, "country_tels"), ["country"], "id", chunk_rows)
     out = prefix_aggregate(ct, ["country"], "_chunk", ["id"], [("tel_sum", "sum", F.col("tel"))])
     return out.select("id", "country", F.coalesce("tel_sum", F.lit(0)).alias("tel_sum"))
 
@@ -206,7 +206,7 @@ def country_rolling_tel_sum(spark: SparkSession, sf_dir: str, chunk_rows: int |
 def country_changelog_stats(spark: SparkSession, sf_dir: str, chunk_rows: int | None = None) -> DataFrame:
     """Per-country count and max tel as a changelog: ``+I`` for a new country, ``-U``/``+U`` on change."""
     ct = country_tel(contacts_table(spark, sf_dir)).withColumn("_key", null_safe_key("country"))
-    ct = ct.withColumn("_chunk", auto_seq_chunk(ct, "id", chunk_rows))
+    ct = with_chunks(materialized(ct, "country_tels"), ["_key"], "id", chunk_rows)
     before = prefix_aggregate(ct, ["_key"], "_chunk", ["id"], [
         ("_seen", "count", F.lit(1)),
         ("_cnt0", "count", F.col("tel")),

@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import json as J
-from tidemark.operators.scan import auto_time_chunk, drop_copies, duration_micros
+from tidemark.operators.scan import drop_copies, duration_micros, with_chunks
 from tidemark.operators.windows import (micros_to_ts, sliding_windows, tumbling_end, tumbling_start,
                                         with_sessions, with_watermark)
 from tidemark.plans.alerts import utc_date
-from tidemark.session import run_dir
+from tidemark.session import materialized, run_dir
 from tidemark.sources.files import read_text_rows, write_text_rows
 from tidemark.sources.tables import read_table
 
@@ -65,7 +65,7 @@ def event_sliding_count(spark: SparkSession, sf_dir: str, size: str = "5 days",
 
 def _sessions(events: DataFrame, gap: str | None, gap_us: Column | None) -> DataFrame:
     ev = drop_copies(events.select("user_id", "event_id", "event_time", "event_type"), "event_id")
-    ev = ev.withColumn("_chunk", auto_time_chunk(ev, "event_time"))
+    ev = with_chunks(materialized(ev, "distinct_events"), ["user_id"], "event_time")
     s = with_sessions(ev, ["user_id"], "_chunk", "event_time", ["event_time", "event_id"], gap=gap, gap_us=gap_us)
     return (s.groupBy("user_id", "session_start", "event_id").agg(F.max("_reach").alias("_reach"))
              .groupBy("user_id", "session_start")
@@ -122,7 +122,7 @@ def late_user_events(spark: SparkSession, sf_dir: str, delay: str = "1 hour", si
     """Events whose window had closed (end at or before the watermark) when they arrived."""
     ev = drop_copies(user_events(spark, sf_dir).where(F.col("event_time").isNotNull())
                      .select("event_id", "user_id", "event_time", "ingest_time"), "event_id")
-    ev = ev.withColumn("_chunk", auto_time_chunk(ev, "ingest_time"))
+    ev = with_chunks(materialized(ev, "distinct_events"), [], "ingest_time")
     arrival = ["ingest_time", "event_id"]
     wm = with_watermark(ev, "_chunk", arrival, "event_time", delay)
     end = tumbling_end("event_time", size)

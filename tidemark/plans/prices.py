@@ -16,8 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import (auto_seq_chunk, auto_time_chunk, chunk_width, duration_micros, floor_div,
-                                     preceding_rows_aggregate, prefix_aggregate)
+from tidemark.operators.scan import duration_micros, floor_div, preceding_rows_aggregate, prefix_aggregate, with_chunks
 from tidemark.operators.windows import (micros_to_ts, sliding_windows, tumbling_end, tumbling_start,
                                         with_sessions, with_watermark)
 from tidemark.session import run_dir
@@ -63,7 +62,7 @@ def price_sliding_sum(spark: SparkSession, sf_dir: str, size: str = "5 hours", s
 def price_session_sum(spark: SparkSession, sf_dir: str, gap: str = "1 hour") -> DataFrame:
     """Per account, sessions closed by ``gap`` without a tick, with their price sum and tick count."""
     t = timed_ticks(spark, sf_dir).select("name", "ts", "tick_id", "price_d")
-    t = t.withColumn("_chunk", auto_time_chunk(t, "ts"))
+    t = with_chunks(t, ["name"], "ts")
     s = with_sessions(t, ["name"], "_chunk", "ts", EVENT_ORDER, gap=gap)
     return (s.groupBy("name", "session_start")
              .agg(micros_to_ts(F.max("_reach")).alias("session_end"),
@@ -73,7 +72,7 @@ def price_session_sum(spark: SparkSession, sf_dir: str, gap: str = "1 hour") ->
 def price_over_max(spark: SparkSession, sf_dir: str, preceding: int = 2) -> DataFrame:
     """For every tick, the highest price among it and the account's ``preceding`` earlier ticks."""
     t = timed_ticks(spark, sf_dir).select("tick_id", "name", "ts", "price")
-    t = t.withColumn("_chunk", auto_time_chunk(t, "ts"))
+    t = with_chunks(t, ["name"], "ts")
     out = preceding_rows_aggregate(t, ["name"], "_chunk", EVENT_ORDER, F.col("price"), preceding, "max_price")
     return out.select("tick_id", "name", "ts", "max_price")
 
@@ -111,8 +110,7 @@ def price_window_mean(spark: SparkSession, sf_dir: str, size: str = "1 hour") ->
 
 def price_count_window_sum(spark: SparkSession, sf_dir: str, n: int = 2) -> DataFrame:
     """Sum of every ``n`` consecutive ticks of an account in arrival order; an incomplete last window never fires."""
-    t = ticks(spark, sf_dir).select("name", "tick_id", "price")
-    t = t.withColumn("_chunk", auto_seq_chunk(t, "tick_id"))
+    t = with_chunks(ticks(spark, sf_dir).select("name", "tick_id", "price"), ["name"], "tick_id")
     counted = prefix_aggregate(t, ["name"], "_chunk", ["tick_id"], [("_pos", "count", F.lit(1))])
     w = counted.withColumn("window_no", floor_div(F.col("_pos") - 1, n))
     return (w.groupBy("name", "window_no")
@@ -124,7 +122,7 @@ def price_count_window_sum(spark: SparkSession, sf_dir: str, n: int = 2) -> Data
 def price_running_sum_ttl(spark: SparkSession, sf_dir: str, ttl: str = "1 hour") -> DataFrame:
     """Each account's running price sum that expires after ``ttl`` of event time without a tick."""
     t = timed_ticks(spark, sf_dir).select("tick_id", "name", "ts", "price_d")
-    t = t.withColumn("_chunk", auto_time_chunk(t, "ts"))
+    t = with_chunks(t, ["name"], "ts")
     prev = prefix_aggregate(t, ["name"], "_chunk", EVENT_ORDER, [("_prev", "last", F.unix_micros("ts"))], inclusive=False)
     start = F.col("_prev").isNull() | (F.unix_micros("ts") - F.col("_prev") >= F.lit(duration_micros(ttl)))
     runs = prefix_aggregate(prev.withColumn("_start", start), ["name"], "_chunk", EVENT_ORDER,
@@ -146,7 +144,7 @@ def price_event_time_timer(spark: SparkSession, sf_dir: str, delay: str = "2 min
     timers = (t.select("name", (us + F.lit(duration_micros(delay))).alias("_t")).distinct()
                .select("name", "_t", F.lit(1).alias("_kind"), F.lit(None).cast("double").alias("price_d")))
     both = prices.unionByName(timers)
-    both = both.withColumn("_chunk", floor_div(F.col("_t"), chunk_width(both, F.col("_t"))))
+    both = with_chunks(both, ["name"], "_t")
     summed = prefix_aggregate(both, ["name"], "_chunk", ["_t", "_kind"], [("total", "sum", F.col("price_d"))])
     return (summed.where(F.col("_kind") == 1)
                   .select("name", micros_to_ts(F.col("_t")).alias("timer"), F.coalesce("total", F.lit(0.0)).alias("total")))
@@ -155,7 +153,7 @@ def price_event_time_timer(spark: SparkSession, sf_dir: str, delay: str = "2 min
 def late_price_ticks(spark: SparkSession, sf_dir: str, delay: str = "10 minutes", size: str = "1 hour") -> DataFrame:
     """Ticks whose window had closed (end at or before the watermark) when they arrived, in tick_id order."""
     t = ticks(spark, sf_dir).where(F.col("ts").isNotNull()).select("tick_id", "name", "ts")
-    t = t.withColumn("_chunk", auto_seq_chunk(t, "tick_id"))
+    t = with_chunks(t, [], "tick_id")
     wm = with_watermark(t, "_chunk", ["tick_id"], "ts", delay)
     return (wm.withColumn("window_end", tumbling_end("ts", size)).where(F.col("window_end") <= F.col("watermark"))
               .select("tick_id", "name", "ts", "window_end", "watermark"))
