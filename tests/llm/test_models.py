@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tidemark import session
 from tidemark.llm import page_text, site_quality, toxicity, vector_links
 
 
@@ -22,6 +23,18 @@ def test_vector_links_match_brute_force(spark):
     assert (own[410:] == 0).all() and found.component_id[409] == 0 and len(found) == len(rows)
 
 
+def test_vectors_are_not_kept_once_for_each_list_they_look_into(spark, tmp_path, monkeypatch):
+    x = np.random.default_rng(3).normal(size=(3000, 64)).astype(np.float32)
+    vectors = spark.createDataFrame(pa.table({"vec_id": np.arange(3000), "embedding": pa.FixedSizeListArray.from_arrays(x.ravel(), 64).cast(pa.list_(pa.float32()))}))
+    monkeypatch.setattr(session, "shared_dir", lambda _: str(tmp_path))
+    assert vector_links.linked_vectors(vectors).count() == 3000
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < x.nbytes
+    directions = x[:500] / np.linalg.norm(x[:500], axis=1, keepdims=True)
+    index = vector_links.fit(directions.astype(float))
+    blocks = spark.createDataFrame([], "list int, block int, probes long, vectors array<struct<first: long>>")
+    assert "Exchange" not in vector_links._compared(blocks, index, 0.9)._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     # Made-up sentences; "grobnik" and "flumph" stand for insults.
