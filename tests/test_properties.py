@@ -13,7 +13,8 @@ from tidemark.functions.codecs import decode_csv, decode_csv_record, decode_json
 from tidemark.plans.contacts import country_changelog_stats, country_contact_stats
 from tidemark.streaming.streaks import streaks_after
 
-TEXT = st.one_of(st.none(), st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=40))
+KNOWN_TEXT = st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=40)
+TEXT = st.one_of(st.none(), KNOWN_TEXT)
 
 
 @given(st.lists(st.booleans(), min_size=1, max_size=60), st.integers(0, 5))
@@ -26,7 +27,7 @@ def test_streak_counter_is_a_loop(flags, carry):
 
 
 @settings(max_examples=5, deadline=None)
-@given(st.lists(st.tuples(st.integers(-(2 ** 63), 2 ** 63 - 1), TEXT.filter(lambda t: t is not None), st.integers(-(2 ** 31), 2 ** 31 - 1)), min_size=1, max_size=60))
+@given(st.lists(st.tuples(st.integers(-(2 ** 63), 2 ** 63 - 1), KNOWN_TEXT, st.integers(-(2 ** 31), 2 ** 31 - 1)), min_size=1, max_size=60))
 def test_avro_decode_undoes_encode(spark, rows):
     fields = [("a", "long"), ("b", "string"), ("c", "int")]
     df = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "n INT, a BIGINT, b STRING, c INT")
