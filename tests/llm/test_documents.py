@@ -7,8 +7,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
+from tidemark import session
 from tidemark.llm import decontamination, jaccard_join, mixing, personal_data, repeated_passages, token_files
 
 # Invented texts: random words, copies, edited copies and odd rows; the personal data is made up for the test.
@@ -56,6 +58,17 @@ def test_similar_documents_match_all_pairs(docs):
     assert found == {i: (len(s), component[i]) for i, s in sets.items()}
 
 
+def test_only_texts_that_are_compared_are_written_and_none_are_left(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "shared_dir", lambda _: str(tmp_path))
+    texts = [_text(60) for _ in range(40)]
+    docs = spark.createDataFrame([*enumerate(texts), (40, texts[3] + " end"), (41, None), (None, texts[5])], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in jaccard_join.similar_documents(docs).collect()}
+    assert found == {**{i: i for i in range(42)}, 40: 3, None: None}
+    assert not [f for f in tmp_path.rglob("*.parquet") if "text" in " ".join(pq.read_schema(f).names)]
+    passed = {r.doc_id for r in jaccard_join._likely_members(docs, docs.where("doc_id in (3, 40)").select("doc_id")).collect()}
+    assert {3, 40} <= passed and len(passed) < 10
+
+
 def test_repeated_strings_are_removed_like_by_brute_force(docs):
     raw = {3 * i + 1: (t or "").encode() for i, t in enumerate(TEXTS)}
     seen = Counter(t[k:k + 400] for t in raw.values() for k in range(len(t) - 399))

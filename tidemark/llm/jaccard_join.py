@@ -14,10 +14,10 @@ of each set's prefix, its rarest shingles, which any linked pair must share:
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.components import connected_components
 from tidemark.llm.scratch import Scratch
 from tidemark.llm.shingles import mix, shingles
-from tidemark.session import materialized, run_dir
+from tidemark.session import materialized
 
 #: At most this many shingles count as common; they are ordered last.  The order changes costs, never results.
 COMMON_SHINGLES = 1 << 19
@@ -34,6 +34,9 @@ LEADER_ROUNDS = 2
 #: Blocks per factor e of set size, and per set length of position.
 BLOCKS = 32
 
+#: Size of the bit table that tells which texts are compared at all.
+FILTER_BITS = 1 << 25
+
 #: Documents whose shingles a task holds at once.
 BATCH = 1000
 
@@ -109,15 +112,25 @@ def _meeting_blocks(entries: DataFrame, percent: int, group: str) -> DataFrame:
             .select("token", F.col("x.block").alias("block"), F.col("y.block").alias("other_block")))
 
 
-def _by_document(texts: DataFrame) -> DataFrame:
-    """``texts`` written in buckets of ``doc_id``, so that joins on it fetch texts without shuffling them all."""
-    spark, name = texts.sparkSession, f"texts_{uuid.uuid4().hex}"
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (texts.repartition(buckets, "doc_id").write.bucketBy(buckets, "doc_id").format("parquet")
-     .option("path", run_dir(spark, "materialized/candidate_texts")).saveAsTable(name))
-    written = spark.table(name)
-    spark.sql(f"DROP TABLE {name}")  # the catalog entry only; the files stay
-    return written
+def _likely_members(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """All rows of ``docs`` whose ``doc_id`` is in ``members``, and few others.
+
+    Rows are told apart where they lie, by a bit table of hashed ids, so that texts
+    that nothing asks for are not shuffled.  A fuller table lets more others pass.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    words = (members.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word"))
+             .agg(F.expr("bit_or(shiftleft(1L, int(slot & 63)))").alias("bits")).toPandas())
+    table = np.zeros(FILTER_BITS >> 6, np.int64)
+    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    shared = docs.sparkSession.sparkContext.broadcast(table)
+
+    @F.pandas_udf("boolean")
+    def known(slots: pd.Series) -> pd.Series:
+        at = slots.to_numpy(np.int64)
+        return pd.Series(shared.value[at >> 6] >> (at & 63) & 1 == 1)
+
+    return docs.where(known(slot))
 
 
 def _overlaps(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -136,11 +149,13 @@ def _overlaps(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
                                    "linked": 100 * shared >= percent * (both - shared)})
 
     pairs = materialized(pairs.select("a", "b"), "compared_pairs")
-    left = materialized(texts.join(pairs.select(F.col("a").alias("doc_id")).distinct().hint("shuffle_hash"), "doc_id", "left_semi")
+    left = Scratch(texts.join(pairs.select(F.col("a").alias("doc_id")).distinct().hint("shuffle_hash"), "doc_id", "left_semi")
                         .select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "leader_texts")
     right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    joined = right.join(pairs.hint("shuffle_hash"), "b").join(left, "a").select("a", "b", "text_a", "text_b")
-    return materialized(joined.mapInArrow(count, "a long, b long, shared long, linked boolean"), "overlaps")
+    joined = right.join(pairs.hint("shuffle_hash"), "b").join(left.rows, "a").select("a", "b", "text_a", "text_b")
+    found = materialized(joined.mapInArrow(count, "a long, b long, shared long, linked boolean"), "overlaps")
+    left.remove()
+    return found
 
 
 def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -179,7 +194,8 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     lists.remove()
     index = kept.rows
     members = materialized(index.select("doc_id").distinct(), "indexed_sets")
-    texts = _by_document(docs.select("doc_id", "text").join(members.hint("shuffle_hash"), "doc_id", "left_semi"))
+    wanted = _likely_members(docs.select("doc_id", "text"), members).join(members.hint("shuffle_hash"), "doc_id", "left_semi")
+    texts = Scratch(wanted, "candidate_texts", by="doc_id")
 
     state = members.select("doc_id", F.col("doc_id").alias("component_id"))
     counted = None
@@ -197,7 +213,7 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
         # Of the leaders of its lists, a set is compared with the one it meets most often.
         pairs = pairs.groupBy("b").agg(F.max(F.struct("lists", F.expr("-a").alias("minus"))).alias("l")).select(
             F.expr("-l.minus").alias("a"), "b")
-        found = _overlaps(pairs, texts, percent)
+        found = _overlaps(pairs, texts.rows, percent)
         counted = found if counted is None else counted.unionByName(found)
         state = _led(members, counted)
 
@@ -217,7 +233,8 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     done = counted.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     rest = materialized(rest.join(done, ["a", "b"], "left_anti"), "open_pairs")
     places.remove()
-    counted = counted.unionByName(_overlaps(rest, texts, percent))
+    counted = counted.unionByName(_overlaps(rest, texts.rows, percent))
+    texts.remove()
     state = _components(members, counted)
 
     classes = (copies.join(state.withColumnRenamed("doc_id", "first"), "first", "left")
