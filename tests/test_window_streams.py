@@ -1,13 +1,16 @@
 """Window counts of a stream equal those of the batch jobs, wherever the stream is cut."""
 
+from datetime import datetime, timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import spark_rows
+from tidemark.operators.scan import CHUNK_ROWS_CONF
 from tidemark.operators.windows import largest_disorder
 from tidemark.plans import events as batch
 from tidemark.sources.tables import read_table, stream_parts
-from tidemark.streaming.windows import read_window_counts, start_window_counts
+from tidemark.streaming.windows import WindowCounts, read_window_counts, start_window_counts
 
 
 @pytest.mark.parametrize("cuts", [[], [0.3, 0.7]], ids=["whole", "three parts"])
@@ -36,3 +39,26 @@ def test_largest_disorder(spark):
     df = spark.createDataFrame(rows, "id INT, t INT").withColumn("t", F.timestamp_seconds("t"))
     assert largest_disorder(df, ["id"], "t") == 18_000_000
     assert largest_disorder(df.where("id <= 2"), ["id"], "t") == 0
+
+
+@pytest.mark.parametrize("chunk_rows", [2_000_000, 3])
+def test_between_batches_only_open_windows_are_kept(spark, tmp_path, chunk_rows):
+    """However many events the watermark has passed, a batch leaves a few counts behind, and the next goes on from them."""
+    hour = lambda first, last: (spark.range(first * 60, last * 60).selectExpr(
+        "id AS event_id", "'u' AS user_id", "timestamp_seconds(id * 60) AS event_time", "'login' AS event_type"))
+    counts = WindowCounts(spark, str(tmp_path), "1 hour")
+    spark.conf.set(CHUNK_ROWS_CONF, str(chunk_rows))
+    try:
+        counts.add(hour(0, 30).unionByName(hour(2, 5)), 0)
+        assert counts.windows.last(1).where("not closed").count() <= 6
+        counts.add(hour(28, 40), 1)  # two hours of copies, of which the first has been counted
+        counts.add(hour(500, 501), 2)
+    finally:
+        spark.conf.unset(CHUNK_ROWS_CONF)
+    assert counts.waiting.late.read().count() == 59
+    found = {(r.kind, r.window_start, r.window_end): r.events for r in read_window_counts(spark, str(tmp_path)).collect()}
+    day = lambda days, hours=0: datetime(1970, 1, 1) + timedelta(days=days, hours=hours)
+    assert found == {
+        ("tumbling", day(0), day(1)): 1440, ("tumbling", day(1), day(2)): 960,
+        ("sliding", day(-4), day(1)): 1440, ("sliding", day(-2), day(3)): 2400, ("sliding", day(0), day(5)): 2400,
+        ("session", day(0), day(1, 22) - timedelta(minutes=1)): 2400, ("dynamic", day(0), day(1, 19) - timedelta(minutes=1)): 2400}

@@ -26,7 +26,7 @@ class WaitingRows:
     place.  Later ones go to the log ``late``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, time: str, key: str, lateness: str, bucket: str = "1 day"):
+    def __init__(self, spark: SparkSession, path: str, schema: str, time: str, key: str | list[str], lateness: str, bucket: str = "1 day"):
         self.spark, self.path, self.schema, self.time, self.key = spark, path, schema, time, key
         self.lateness, self.bucket = duration_micros(lateness), duration_micros(bucket)
         self.late = BatchLog(spark, f"{path}/late", schema)

@@ -46,6 +46,11 @@ class BatchLog:
         return (self.spark.read.schema(f"{self.schema}, batch INT").option("basePath", self.path)
                 .parquet(*[f"{self.path}/batch={k}" for k in known]))
 
+    def last(self, before: int) -> DataFrame:
+        """The rows, maybe none, of the last committed batch before ``before``, with their ``batch``."""
+        known = [k for k in _committed(self.spark, self.path) if k < before]
+        return self.read(before).where(F.col("batch") == max(known, default=-1))
+
 
 class KeyedTable:
     """One row per key, of which each batch writes only those that it changed.
