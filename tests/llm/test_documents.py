@@ -1,12 +1,16 @@
 """Operators on documents against brute force, on small rows with nulls, empty texts, copies and clashing columns."""
 
 import hashlib
+import os
 import random
 import re
 import zlib
 from collections import Counter
+from itertools import product
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -121,6 +125,23 @@ def test_token_files_round_trip(docs, spark, tmp_path):
     assert token_files.Shard(manifest.first().path).get(-7) is None
 
 
+def test_words_are_encoded_together_and_once():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # Invented texts, some with signs that the encoder uses itself or that look like special tokens.
+    words = ["".join(own) for own in product("aeiorstn", repeat=4)]
+    texts = [" ".join(f"{word}. {word}é, {word}'s" for word in words), None, "", " ", "a\x01b \x01 ~", "a,\u0308 b., c", "İx ab",
+             "<|endoftext|> <|ENDOFTEXT|> Ab", "Ab, cd. ,", ". x", "\u0085 \x1c x", "x" * 5000]
+    encoder, asked = token_files.WordEncoder(path), []
+    tokenizer = encoder.tokenizer
+    encoder.tokenizer = SimpleNamespace(encode_batch_fast=lambda batch, **given: asked.append(len(batch)) or tokenizer.encode_batch_fast(batch, **given))
+    own = [ids for flat, sizes in encoder.encode(pa.array(texts)) for ids in np.split(flat, np.cumsum(sizes)[:-1])]
+    assert [ids.tolist() for ids in own] == [[*tokenizer.encode(t or "", add_special_tokens=False).ids, token_files.END_ID] for t in texts]
+    assert 10 * sum(asked) < len(words)
+    before = len(asked)
+    list(encoder.encode(pa.array(texts)))
+    assert len(asked) == before
+
+
 def test_alignment_is_the_plain_recurrence():
     for _ in range(100):
         a, b = ([RNG.randrange(4) for _ in range(RNG.randint(1, 12))] for _ in range(2))

@@ -20,9 +20,11 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from string import ascii_letters, ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,12 +35,19 @@ from tidemark.session import run_dir
 
 END_ID = 1
 SHARD_IDS = 1 << 25
-#: Word pieces that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1 << 20
+#: Words that a worker remembers before it starts afresh.
+REMEMBERED_WORDS = 1 << 19
+#: Bytes of text whose words are looked up together.
+ENCODED_BYTES = 1 << 21
+WORDS_AT_ONCE = 1000
+#: A word that texts hardly hold.
+MARK = "\x01"
+_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+_LETTER = np.isin(np.arange(256), [ord(c) for c in ascii_letters])
 MANIFEST = "part int, shard int, path string, first_key long, last_key long, n_docs long, n_ids long"
 
 
-class WordEncoder(dict):
+class WordEncoder:
     """Encodes texts word by word, asking the tokenizer once per distinct word.
 
     The tokenizer must never join signs across ASCII white space, which holds for
@@ -46,48 +55,88 @@ class WordEncoder(dict):
     """
 
     def __init__(self, path: str):
-        super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.width = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        self.new: list[bytes] = []
+        vocabulary = self.tokenizer.get_vocab()
+        self.width = "<u2" if len(vocabulary) <= 1 << 16 else "<u4"
+        self.mark = self._encoded([MARK])[0]
+        suffix = json.loads(self.tokenizer.to_str())["model"].get("end_of_word_suffix")
+        #: For each id, whether it ends a run of signs that the pre-tokenizer keeps together.
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[i for sign, i in vocabulary.items() if suffix and sign.endswith(suffix)]] = True
+        split = self.tokenizer.pre_tokenizer
+        apart = split is not None and all(len(split.pre_tokenize_str(c + sign)) == 2 for c in ascii_lowercase for sign in ",.")
+        #: Signs that never share an id with a letter before them.
+        self.apart = np.isin(np.arange(256), [ord(sign) for sign in ",."] if apart else [])
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words = pa.array([], pa.large_string())
         self.ids, self.starts, self.sizes = np.zeros(0, self.width), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def __missing__(self, word: bytes) -> int:
-        self[word] = at = len(self)
-        self.new.append(word)
+    def _encoded(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, self.width) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _of_words(self, words: list[str], letters: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of ``words`` one after the other, and how many each has.
+
+        Words are encoded as one text, as a call for each costs more than its encoding.
+        Those of ``letters`` alone have a run each if as many runs are closed as there are
+        words.  Others are told apart by a mark, unless one of them holds it.
+        """
+        if letters:
+            ids = self._encoded([" ".join(words)])[0]
+            ends = np.flatnonzero(self.closes[ids]) + 1
+            if len(ends) == len(words) and ends[-1] == len(ids):
+                return ids, np.diff(ends, prepend=0)
+        if len(self.mark) == 1:
+            ids = self._encoded([f" {MARK} ".join([*words, ""])])[0]
+            marks = ids == self.mark[0]
+            ends = np.flatnonzero(marks)
+            if len(ends) == len(words):
+                return ids[~marks], np.diff(ends, prepend=-1) - 1
+        found = self._encoded(words)
+        return np.concatenate(found), np.fromiter(map(len, found), np.int64, len(found))
+
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where distinct ``words`` stand among the known ones; learns those that are new."""
+        at = pc.index_in(words, value_set=self.words)
+        fresh = at.is_null().to_numpy(zero_copy_only=False)
+        at = at.fill_null(0).to_numpy().astype(np.int64)
+        new = words.filter(pa.array(fresh))
+        at[fresh] = len(self.words) + np.arange(len(new))
+        letters = pc.utf8_is_alpha(new).to_numpy(zero_copy_only=False)
+        starts, sizes, parts, length = np.zeros(len(new), np.int64), np.zeros(len(new), np.int64), [self.ids], len(self.ids)
+        for kind in (True, False):
+            rows = np.flatnonzero(letters == kind)
+            for own in (rows[k:k + WORDS_AT_ONCE] for k in range(0, len(rows), WORDS_AT_ONCE)):
+                ids, counts = self._of_words(new.take(pa.array(own)).to_pylist(), kind)
+                starts[own], sizes[own] = length + np.cumsum(counts) - counts, counts
+                parts.append(ids)
+                length += len(ids)
+        self.words, self.ids = pa.concat_arrays([self.words, new]), np.concatenate(parts)
+        self.starts, self.sizes = np.concatenate([self.starts, starts]), np.concatenate([self.sizes, sizes])
         return at
 
-    def _learn(self) -> None:
-        found: list[list[int]] = []
-        for k in range(0, len(self.new), 10_000):
-            words = [w.decode() for w in self.new[k:k + 10_000]]
-            found += [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), self.width, int(sizes.sum()))])
-        self.sizes = np.concatenate([self.sizes, sizes])
-        self.new = []
-
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """``(ids, ids per text)`` for runs of texts, each text closed by the end id."""
-        for _, data, offsets in text_slices(texts):
-            if len(self) > REMEMBERED_WORDS:
-                self.clear()
-                self.ids, self.starts, self.sizes = self.ids[:0], self.starts[:0], self.sizes[:0]
-            words = [data[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+        for _, data, offsets in text_slices(texts, ENCODED_BYTES):
+            if len(self.words) > REMEMBERED_WORDS:
+                self._forget()
+            # A word with a comma or full stop behind it is the same word.
+            signs = np.flatnonzero(self.apart[data[1:-1]] & _LETTER[data[:-2]] & _SPACE[data[2:]]) + 1
+            data, offsets = np.insert(data, signs, 0x20), offsets + np.searchsorted(signs, offsets)
+            own = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
             # The vocabulary folds case, but special tokens are spelled exactly.
-            words = [(w if b"<|" in w else w.lower()).split() for w in words]
-            counts = np.fromiter(map(len, words), np.int64, len(words))
-            at = np.fromiter((self[w] for own in words for w in own), np.int64, int(counts.sum()))
-            if self.new:
-                self._learn()
+            own = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(own, "<|"), own, pc.ascii_lower(own)))
+            words = own.flatten().dictionary_encode()
+            at = self._places(words.dictionary)[words.indices.to_numpy()]
             sizes = self.sizes[at]
             ends = np.cumsum(sizes)
             flat = self.ids[np.repeat(self.starts[at] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
-            upto = np.concatenate([[0], ends])[np.cumsum(counts)]
+            upto = np.concatenate([[0], ends])[np.cumsum(own.value_lengths().to_numpy())]
             yield np.insert(flat, upto, END_ID), np.diff(upto, prepend=0) + 1
 
 
