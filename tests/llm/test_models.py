@@ -49,6 +49,19 @@ def labelled(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, toxic int")
 
 
+def test_training_scores_each_word_once_and_keeps_no_table(spark, labelled, monkeypatch):
+    kept, plans, collect = set(spark.sparkContext._jsc.getPersistentRDDs()), [], type(labelled).toPandas
+
+    def seen(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0])
+        return collect(df)
+
+    monkeypatch.setattr(type(labelled), "toPandas", seen)
+    toxicity.train(labelled.select("doc_id", "text"), labelled.select("doc_id", "toxic"))
+    assert max(plan.count("ArrowEvalPython") for plan in plans) == 1
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= kept
+
+
 def test_toxicity_on_held_out_texts_and_spellings(spark, labelled):
     model = toxicity.train(labelled.select("doc_id", "text"), labelled.where("doc_id % 3 <> 1").select("doc_id", "toxic"))
     held = toxicity.with_toxicity(labelled.where("doc_id % 3 = 1"), model).toPandas()

@@ -223,6 +223,8 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -
     total = sentences.agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")).first()
     none = Model(np.zeros(TRIPLES + 1), 0.0, -5.0, [])
     if not total.bad or not total.good:
+        words.unpersist()
+        known.unpersist()
         return none
     # The signed likelihood ratio of "in toxic sentences as often as in clean ones".
     share = total.bad / (total.bad + total.good)
@@ -232,6 +234,8 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -
                .orderBy(F.desc("ratio"), "word").limit(LANDMARKS).toPandas())
     telling = telling[telling["ratio"] > telling["ratio"].max() / 20]
     if not len(telling):
+        words.unpersist()
+        known.unpersist()
         return none
     marks = _as_letters(telling["word"].tolist())
     among = _landmark_features(marks, marks)
@@ -249,9 +253,12 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -
             np.add.at(folded, codes[0], alpha * parts[0])
         folded[-1] = bias
         if step < CLEAN_ROUNDS:
-            close = harmless.select("word", _margin(folded)("word").alias("margin")).where("margin > -0.8")
-            against += close.orderBy(F.desc("margin"), "word").limit(CLEAN_WORDS).toPandas()["word"].tolist()
-            against = sorted(set(against))
+            # Cut by margin only after the selection: as a filter, Spark would score every word a second time,
+            # in workers of its own.
+            close = (harmless.select("word", _margin(folded)("word").alias("margin"))
+                     .orderBy(F.desc("margin"), "word").limit(CLEAN_WORDS).toPandas())
+            against = sorted({*against, *close.loc[close["margin"] > -0.8, "word"]})
+    words.unpersist()
     return _calibrated(known, Model(folded, 1.0, 0.0, telling["word"].tolist()))
 
 
