@@ -139,7 +139,8 @@ def benchmark_copies(docs: DataFrame, items: DataFrame, min_score: float = MIN_S
     items = items.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text")
     docs = docs.where("doc_id is not null and text is not null")
     passes = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_PASS)
-    found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, score double")
+    # An empty table that no Python worker has to be started for.
+    found = docs.sparkSession.range(0).select(F.col("id").alias("doc_id"), F.col("id").alias("item_id"), F.lit(0.0).alias("score"))
     for part in range(passes):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == part).toArrow()
         index = _index(own["item_id"].to_pylist(), own["text"], min_score)
