@@ -73,6 +73,16 @@ def test_only_texts_that_are_compared_are_written_and_none_are_left(spark, tmp_p
     assert {3, 40} <= passed and len(passed) < 10
 
 
+def test_only_sets_of_copies_are_shuffled_to_drop_copies(spark):
+    # Document 7 stands there twice, once as a copy of 3 and once with a set of its own.
+    sets = spark.createDataFrame([(k, k) for k in range(200)] + [(7, 3)], "doc_id long, set_a long")
+    copies = spark.createDataFrame([(k, 5 if k == 9 else k) for k in range(200)] + [(7, 3)], "doc_id long, first long")
+    kept = jaccard_join._one_of_each(sets, copies)
+    assert sorted(tuple(r) for r in kept.collect()) == sorted([(k, k) for k in range(200) if k != 9] + [(7, 3)])
+    doubtful = {r.doc_id for r in sets.where(jaccard_join._likely_in(copies.where("doc_id <> first"))).collect()}
+    assert {7, 9} <= doubtful and len(doubtful) < 10
+
+
 def test_repeated_strings_are_removed_like_by_brute_force(docs):
     raw = {3 * i + 1: (t or "").encode() for i, t in enumerate(TEXTS)}
     seen = Counter(t[k:k + 400] for t in raw.values() for k in range(len(t) - 399))
@@ -158,7 +168,8 @@ def test_benchmark_copies_are_found_edited_and_exact(spark):
     items = spark.createDataFrame([(7, item), (8, other), (9, None), (10, "")], "item_id long, text string")
     found = decontamination.benchmark_copies(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(1, 7), (2, 7), (5, 7)}
-    assert decontamination.benchmark_copies(spark.createDataFrame(rows, "doc_id long, text string"), items.limit(0)).count() == 0
+    none = decontamination.benchmark_copies(spark.createDataFrame(rows, "doc_id long, text string"), items.limit(0))
+    assert none.count() == 0 and "ExistingRDD" not in none._jdf.queryExecution().executedPlan().toString()
 
 
 def test_shared_edited_copies_are_found_beside_an_exact_one(spark):

@@ -34,7 +34,10 @@ LEADER_ROUNDS = 2
 #: Blocks per factor e of set size, and per set length of position.
 BLOCKS = 32
 
-#: Size of the bit table that tells which texts are compared at all.
+#: Part of a shingle's hash that names its list.  Lists that meet by chance cost a comparison, never a link.
+LIST_BITS = np.uint64((1 << 48) - 1)
+
+#: Size of the bit table that tells where rows lie which texts and sets need a closer look.
 FILTER_BITS = 1 << 25
 
 #: Documents whose shingles a task holds at once.
@@ -85,7 +88,7 @@ def shingle_sets(docs: DataFrame, percent: int) -> DataFrame:
                 prefixes.append(own[:n - (n * percent + 99) // 100 + 1 if n else 0])
             both = np.array(ids, np.uint64).reshape(-1, 2).view(np.int64)
             offsets = np.cumsum([0, *map(len, prefixes)], dtype=np.int32)
-            values = np.concatenate(prefixes or [np.zeros(0, np.uint64)]).view(np.int64)
+            values = (np.concatenate(prefixes or [np.zeros(0, np.uint64)]) & LIST_BITS).view(np.int64)
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id").cast(pa.int64()), "n_shingles": pa.array(sizes, pa.int64()),
                 "set_a": both[:, 0], "set_b": both[:, 1], "n_rare": pa.array(rare, pa.int32()),
@@ -112,25 +115,40 @@ def _meeting_blocks(entries: DataFrame, percent: int, group: str) -> DataFrame:
             .select("token", F.col("x.block").alias("block"), F.col("y.block").alias("other_block")))
 
 
-def _likely_members(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """All rows of ``docs`` whose ``doc_id`` is in ``members``, and few others.
+def _likely_in(ids: DataFrame) -> F.Column:
+    """True for every row whose ``doc_id`` is in ``ids``, and for few others.
 
-    Rows are told apart where they lie, by a bit table of hashed ids, so that texts
-    that nothing asks for are not shuffled.  A fuller table lets more others pass.
+    Rows are told apart where they lie, by a bit table of hashed ids, so that those
+    that need no closer look are not shuffled.  A fuller table lets more others pass.
     """
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    words = (members.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word"))
+    words = (ids.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word"))
              .agg(F.expr("bit_or(shiftleft(1L, int(slot & 63)))").alias("bits")).toPandas())
     table = np.zeros(FILTER_BITS >> 6, np.int64)
     table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+    shared = ids.sparkSession.sparkContext.broadcast(table)
 
     @F.pandas_udf("boolean")
     def known(slots: pd.Series) -> pd.Series:
         at = slots.to_numpy(np.int64)
         return pd.Series(shared.value[at >> 6] >> (at & 63) & 1 == 1)
 
-    return docs.where(known(slot))
+    return known(slot)
+
+
+def _likely_members(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """All rows of ``docs`` whose ``doc_id`` is in ``members``, and few others."""
+    return docs.where(_likely_in(members))
+
+
+def _one_of_each(sets: DataFrame, copies: DataFrame) -> DataFrame:
+    """The ``sets`` of documents that are the first of their ``copies(doc_id, first)``.
+
+    Most documents are no copy of another one; their sets stay where they are.
+    """
+    doubtful = _likely_in(copies.where("doc_id <> first"))
+    checked = sets.where(doubtful).join(copies.where("doc_id = first").select("doc_id"), "doc_id", "left_semi")
+    return sets.where(~doubtful).unionByName(checked)
 
 
 def _overlaps(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -176,7 +194,7 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     copies = materialized(copies, "set_copies")
 
     # One document of each set goes on.  A list entry is a token, a document and one number for its set's size and its position.
-    distinct = known.join(copies.where("doc_id = first").select("doc_id"), "doc_id", "left_semi")
+    distinct = _one_of_each(known, copies)
     entries = distinct.select("doc_id", "n_shingles", "n_rare", F.posexplode("prefix").alias("pos", "token"))
     packed = F.shiftleft("n_shingles", 32).bitwiseOR(F.col("pos").cast("long")).alias("place")
     of_list = Window.partitionBy("token")
