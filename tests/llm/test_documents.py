@@ -83,6 +83,28 @@ def test_only_sets_of_copies_are_shuffled_to_drop_copies(spark):
     assert {7, 9} <= doubtful and len(doubtful) < 10
 
 
+def test_texts_that_only_meet_in_a_list_are_not_compared(spark, tmp_path, monkeypatch):
+    # Invented texts: any two neighbours share a passage of eight words, and the last two are near copies.
+    monkeypatch.setattr(session, "shared_dir", lambda _: str(tmp_path))
+    shared = [" ".join(f"s{k}_{j}" for j in range(8)) for k in range(81)]
+    texts = [f"{shared[k]} {' '.join(f'w{k}_{j}' for j in range(60))} {shared[k + 1]}" for k in range(80)]
+    docs = spark.createDataFrame([*enumerate(texts), (80, texts[79] + " end")], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in jaccard_join.similar_documents(docs).collect()}
+    assert found == {**{k: k for k in range(80)}, 80: 79}
+    compared = [r for f in tmp_path.rglob("compared_pairs/*/*.parquet") for r in pq.read_table(f).to_pylist()]
+    assert [{r["a"], r["b"]} for r in compared] == [{79, 80}]
+
+
+def test_sketches_never_overstate_a_difference():
+    for _ in range(300):
+        own = np.array([RNG.randrange(1 << 64) for _ in range(RNG.randint(1, 400))], np.uint64)
+        other = np.array([RNG.randrange(1 << 64) for _ in range(RNG.randint(0, 400))], np.uint64)
+        a, b = np.unique(own), np.unique(np.concatenate([own[:RNG.randint(1, len(own))], other]))
+        found = jaccard_join.least_difference(jaccard_join.sketch(a), jaccard_join.sketch(b))
+        assert found == jaccard_join.least_difference(jaccard_join.sketch(b), jaccard_join.sketch(a)) <= len(np.setxor1d(a, b))
+    assert jaccard_join.least_difference(jaccard_join.sketch(a), jaccard_join.sketch(a)) == 0
+
+
 def test_repeated_strings_are_removed_like_by_brute_force(docs):
     raw = {3 * i + 1: (t or "").encode() for i, t in enumerate(TEXTS)}
     seen = Counter(t[k:k + 400] for t in raw.values() for k in range(len(t) - 399))

@@ -10,6 +10,9 @@ of each set's prefix, its rarest shingles, which any linked pair must share:
   the others.  Sets similar to it take over its computed answer (its component),
   and its computed overlaps bound those between its followers, so a group of
   thousands of near copies costs one comparison per member, not one per pair.
+
+Most sets that meet in a list are not alike.  A short sketch of each set tells so
+for certain, so that only texts of pairs that may link are read and moved.
 """
 
 from __future__ import annotations
@@ -43,7 +46,28 @@ FILTER_BITS = 1 << 25
 #: Documents whose shingles a task holds at once.
 BATCH = 1000
 
-SETS = "doc_id long, n_shingles long, set_a long, set_b long, n_rare int, prefix array<long>"
+SETS = "doc_id long, n_shingles long, set_a long, set_b long, n_rare int, sketch binary, prefix array<long>"
+
+
+def sketch(own: np.ndarray) -> bytes:
+    """One bit for each of at least as many slots as the set has shingles: whether an odd number of them fall into it.
+
+    Two sets differ in at least as many shingles as their sketches differ in bits.
+    """
+    slots = max(64, 1 << (len(own) - 1).bit_length())
+    counts = np.bincount((own & np.uint64(slots - 1)).view(np.int64), minlength=slots)
+    return np.packbits((counts & 1).astype(bool), bitorder="little").tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """How many shingles two sets differ in at least, by their sketches.  The longer one is folded to the shorter one's slots."""
+    if len(a) < len(b):
+        a, b = b, a
+    x, slots = int.from_bytes(a, "little"), 8 * len(a)
+    while slots > 8 * len(b):
+        slots //= 2
+        x = (x >> slots) ^ (x & ((1 << slots) - 1))
+    return (x ^ int.from_bytes(b, "little")).bit_count()
 
 
 def _common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -72,12 +96,13 @@ def shingle_sets(docs: DataFrame, percent: int) -> DataFrame:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, counts = common.value
         for batch in (whole.slice(k, BATCH) for whole in batches for k in range(0, whole.num_rows, BATCH)):
-            sizes, ids, rare, prefixes = [], [], [], []
+            sizes, ids, rare, sketches, prefixes = [], [], [], [], []
             for _, hashes, _ in shingles(batch.column("text")):
                 own = np.unique(hashes)
                 n = len(own)
                 sizes.append(n)
                 ids.append((mix(own).sum(dtype=np.uint64), mix(~own).sum(dtype=np.uint64)))
+                sketches.append(sketch(own))
                 if len(tokens):
                     at = np.minimum(np.searchsorted(tokens, own), len(tokens) - 1)
                     rank = np.where(tokens[at] == own, counts[at], 0)
@@ -91,7 +116,7 @@ def shingle_sets(docs: DataFrame, percent: int) -> DataFrame:
             values = (np.concatenate(prefixes or [np.zeros(0, np.uint64)]) & LIST_BITS).view(np.int64)
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id").cast(pa.int64()), "n_shingles": pa.array(sizes, pa.int64()),
-                "set_a": both[:, 0], "set_b": both[:, 1], "n_rare": pa.array(rare, pa.int32()),
+                "set_a": both[:, 0], "set_b": both[:, 1], "n_rare": pa.array(rare, pa.int32()), "sketch": pa.array(sketches, pa.binary()),
                 "prefix": pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))})
 
     return docs.select("doc_id", "text").mapInArrow(build, SETS)
@@ -151,11 +176,22 @@ def _one_of_each(sets: DataFrame, copies: DataFrame) -> DataFrame:
     return sets.where(~doubtful).unionByName(checked)
 
 
-def _overlaps(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _may_link(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs(a, b)`` of documents that are alike enough to link as far as their sketches tell.  No linked pair is lost."""
+
+    @F.pandas_udf("boolean")
+    def alike(sizes: pd.Series, a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([(100 + percent) * least_difference(x, y) <= (100 - percent) * n for n, x, y in zip(sizes, a, b, strict=True)], dtype=bool)
+
+    x, y = (sketches.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("sketch").alias(f"sketch_{c}")) for c in "ab")
+    return (pairs.join(x, "a").join(y, "b").where(alike(F.expr("n_a + n_b"), "sketch_a", "sketch_b"))
+            .select("a", "b").distinct())
+
+
+def _overlaps(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """``(a, b, shared, linked)`` of each pair of documents, counted on the shingle sets of their whole texts.
 
-    Only texts of the pairs move.  Those of ``a`` are written apart, so that a leader
-    with very many followers can be split by the join.
+    Only texts of the pairs move.  The join can split a leader with very many followers.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,12 +203,13 @@ def _overlaps(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
                                    "linked": 100 * shared >= percent * (both - shared)})
 
     pairs = materialized(pairs.select("a", "b"), "compared_pairs")
-    left = Scratch(texts.join(pairs.select(F.col("a").alias("doc_id")).distinct().hint("shuffle_hash"), "doc_id", "left_semi")
-                        .select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "leader_texts")
-    right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    joined = right.join(pairs.hint("shuffle_hash"), "b").join(left.rows, "a").select("a", "b", "text_a", "text_b")
+    leaders, followers = (pairs.select(F.col(c).alias("doc_id")) for c in "ab")
+    texts = Scratch(_likely_members(docs.select("doc_id", "text"), leaders.union(followers)), "compared_texts")
+    left = _likely_members(texts.rows, leaders).select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
+    right = texts.rows.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
+    joined = right.join(pairs.hint("shuffle_hash"), "b").join(left, "a").select("a", "b", "text_a", "text_b")
     found = materialized(joined.mapInArrow(count, "a long, b long, shared long, linked boolean"), "overlaps")
-    left.remove()
+    texts.remove()
     return found
 
 
@@ -195,6 +232,7 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     # One document of each set goes on.  A list entry is a token, a document and one number for its set's size and its position.
     distinct = _one_of_each(known, copies)
+    sketches = Scratch(distinct.select("doc_id", "n_shingles", "sketch"), "set_sketches")
     entries = distinct.select("doc_id", "n_shingles", "n_rare", F.posexplode("prefix").alias("pos", "token"))
     packed = F.shiftleft("n_shingles", 32).bitwiseOR(F.col("pos").cast("long")).alias("place")
     of_list = Window.partitionBy("token")
@@ -212,13 +250,12 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     lists.remove()
     index = kept.rows
     members = materialized(index.select("doc_id").distinct(), "indexed_sets")
-    wanted = _likely_members(docs.select("doc_id", "text"), members).join(members.hint("shuffle_hash"), "doc_id", "left_semi")
-    texts = Scratch(wanted, "candidate_texts", by="doc_id")
+    compared = Scratch(_likely_members(sketches.rows, members), "compared_sketches")
+    sketches.remove()
 
-    state = members.select("doc_id", F.col("doc_id").alias("component_id"))
-    counted = None
+    counted = tried = None
+    placed = index.withColumn("component_id", F.col("doc_id"))
     for _ in range(LEADER_ROUNDS):
-        placed = index.join(state, "doc_id")
         leaders = (placed.groupBy("token")
                    .agg(F.min(F.struct("pos", "doc_id", "n", "room", "component_id")).alias("l"),
                         F.min("component_id").alias("low"), F.max("component_id").alias("high"))
@@ -226,19 +263,21 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
         pairs = (placed.alias("m").join(leaders.alias("l"), "token")
                  .where(f"l.component_id <> m.component_id and {_can_link(percent, 'l', 'm')}")
                  .groupBy(F.col("l.doc_id").alias("a"), F.col("m.doc_id").alias("b")).agg(F.count("*").alias("lists")))
-        if counted is not None:
-            pairs = pairs.join(counted.select("a", "b"), ["a", "b"], "left_anti")
+        if tried is not None:
+            pairs = pairs.join(tried, ["a", "b"], "left_anti")
         # Of the leaders of its lists, a set is compared with the one it meets most often.
-        pairs = pairs.groupBy("b").agg(F.max(F.struct("lists", F.expr("-a").alias("minus"))).alias("l")).select(
-            F.expr("-l.minus").alias("a"), "b")
-        found = _overlaps(pairs, texts.rows, percent)
+        pairs = materialized(pairs.groupBy("b").agg(F.max(F.struct("lists", F.expr("-a").alias("minus"))).alias("l")).select(
+            F.expr("-l.minus").alias("a"), "b"), "led_pairs")
+        found = _overlaps(_may_link(pairs, compared.rows, percent), docs, percent)
+        tried = pairs if tried is None else tried.unionByName(pairs)
         counted = found if counted is None else counted.unionByName(found)
         state = _led(members, counted)
+        placed = index.join(state, "doc_id")
 
     # What the leaders leave open: sets of different components that meet in a list.
     followed = counted.groupBy("b").agg(F.max(F.struct("shared", "a")).alias("l")).select(
         F.col("b").alias("doc_id"), F.col("l.a").alias("leader"), F.col("l.shared").alias("with_leader"))
-    places = Scratch(index.join(state, "doc_id").join(followed, "doc_id", "left"), "placed_index")
+    places = Scratch(placed.join(followed, "doc_id", "left"), "placed_index")
     kept.remove()
     placed = places.rows
     derived = ("x.leader = y.leader and (least(x.with_leader, y.with_leader)"
@@ -248,11 +287,11 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
             .join(placed.alias("y"), F.expr("x.token = y.token and x.other_block = y.block and x.component_id <> y.component_id"
                                             f" and {_can_link(percent, 'x', 'y')} and not coalesce({derived}, false)"))
             .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct())
-    done = counted.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    done = tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     rest = materialized(rest.join(done, ["a", "b"], "left_anti"), "open_pairs")
     places.remove()
-    counted = counted.unionByName(_overlaps(rest, texts.rows, percent))
-    texts.remove()
+    counted = counted.unionByName(_overlaps(_may_link(rest, compared.rows, percent), docs, percent))
+    compared.remove()
     state = _components(members, counted)
 
     classes = (copies.join(state.withColumnRenamed("doc_id", "first"), "first", "left")
